@@ -342,3 +342,23 @@ def approx_distinct_guests_by_destination(spark: SparkSession, source_dir: str)
 
 def approx_booking_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.approx_booking_amount_quantiles(build_layers(spark, source_dir).silver_bookings)
+
+
+# ---- publishing -------------------------------------------------------------------------
+
+DEFAULT_SCHEMA = "rental"
+
+
+def full_refresh(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Publish all seven layer tables into `schema`; returns rows stored per table."""
+    from lodgepole.plans import refresh
+
+    return refresh.full_refresh(spark, source_dir, schema)
+
+
+def table_annotations(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Refresh `schema`, then list the comment and tags stored on each layer table."""
+    from lodgepole.plans import refresh
+
+    refresh.full_refresh(spark, source_dir, schema)
+    return refresh.table_annotations(spark, schema)
