@@ -1,0 +1,168 @@
+"""Incremental maintenance of the performance table as bookings and reviews arrive in loads.
+
+State is a pair of partial-aggregate tables kept in the target schema's storage:
+
+* booking partials: per (load_id, property_id, booking_id) the row count and amount sum of
+  the load's valid bookings, before any listing join;
+* review partials: per (load_id, property_id, review_id) the row count, rating sum and
+  rated count of the load's live reviews.
+
+A load only aggregates its own rows and writes its own `load_id` partition with Spark's
+dynamic partition overwrite, so applying a load twice, or again after a stop in the middle
+of writing it, leaves exactly one copy.  The performance table is then folded from the
+partials: they are merged per (property, booking) and (property, review), multiplied by the
+listing rows of each property (the silver join) and passed to the same builder the batch
+refresh uses.  Listings and destinations are loaded whole, once.  Because every partial is
+a sum, the result does not depend on how rows were split into loads.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+from lodgepole.functions.values import is_live, valid_checkout
+from lodgepole.plans import layers, performance
+from lodgepole.sources import catalog, schemas
+from lodgepole.sources.tables import conform
+
+BOOKING_PARTIALS = "booking_partials"
+REVIEW_PARTIALS = "review_partials"
+_BOOKING_PARTIALS_SCHEMA = "property_id bigint, booking_id bigint, rows bigint, amount_sum double, amounts bigint, load_id string"
+_REVIEW_PARTIALS_SCHEMA = "property_id bigint, review_id bigint, rows bigint, rating_sum double, rated bigint, load_id string"
+
+
+def booking_partials(bookings: DataFrame) -> DataFrame:
+    """Per (property_id, booking_id) of valid bookings: rows, amount sum, amounts present."""
+    return (
+        bookings.where(valid_checkout() & F.col("property_id").isNotNull())
+        .groupBy("property_id", "booking_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("total_amount").alias("amount_sum"),
+            F.count("total_amount").alias("amounts"),
+        )
+    )
+
+
+def review_partials(reviews: DataFrame) -> DataFrame:
+    """Per (property_id, review_id) of live reviews: rows, rating sum, ratings present."""
+    return (
+        reviews.where(is_live() & F.col("property_id").isNotNull())
+        .groupBy("property_id", "review_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("rating").alias("rating_sum"),
+            F.count("rating").alias("rated"),
+        )
+    )
+
+
+def listing_rows(properties: DataFrame) -> DataFrame:
+    """Listing rows per non-NULL property_id: how often the silver join repeats a booking."""
+    return (
+        properties.where(F.col("property_id").isNotNull())
+        .groupBy("property_id")
+        .agg(F.count(F.lit(1)).alias("listing_rows"))
+    )
+
+
+def booking_side_from_partials(partials: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per-property silver booking aggregates rebuilt from booking partials and listings."""
+    merged = partials.groupBy("property_id", "booking_id").agg(
+        F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum"), F.sum("amounts").alias("amounts")
+    )
+    per_property = merged.groupBy("property_id").agg(
+        F.count("booking_id").alias("booking_count"),
+        F.sum(F.when(F.col("amounts") > 0, F.col("amount_sum"))).alias("_raw_amount"),
+    )
+    return per_property.join(listing_rows(properties), "property_id", "inner").select(
+        "property_id",
+        "booking_count",
+        (F.col("_raw_amount") * F.col("listing_rows")).alias("amount_sum"),
+    )
+
+
+def review_side_from_partials(partials: DataFrame) -> DataFrame:
+    """Per-property live review aggregates rebuilt from review partials."""
+    merged = partials.groupBy("property_id", "review_id").agg(
+        F.sum("rows").alias("rows"), F.sum("rating_sum").alias("rating_sum"), F.sum("rated").alias("rated")
+    )
+    return merged.groupBy("property_id").agg(
+        F.sum("rows").alias("review_rows"),
+        F.count("review_id").alias("review_count"),
+        F.sum("rated").alias("rated_rows"),
+        F.sum(F.when(F.col("rated") > 0, F.col("rating_sum"))).alias("rating_sum"),
+    )
+
+
+def write_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:
+    """Replace one partition of a partitioned Parquet folder with `df` (idempotent)."""
+    (
+        df.withColumn(partition_col, F.lit(value))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+@dataclass
+class IncrementalPerformance:
+    """Performance table maintained load by load in `schema`."""
+
+    spark: SparkSession
+    schema: str
+
+    @property
+    def root(self) -> str:
+        return catalog.ensure_schema(self.spark, self.schema) + "/_incremental"
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def load_dimensions(self, listings: DataFrame, destinations: DataFrame) -> None:
+        """Publish the listing tables once; later loads only bring bookings and reviews."""
+        bronze = layers.bronze_properties(listings)
+        catalog.materialize(self.spark, bronze, self.schema, "bronze_properties")
+        stored = catalog.read_published(self.spark, self.schema, "bronze_properties")
+        catalog.materialize(
+            self.spark, layers.silver_properties(stored, conform(destinations, "destinations")), self.schema,
+            "silver_properties",
+        )
+
+    def apply_load(self, load_id: str, bookings: DataFrame, reviews: DataFrame) -> None:
+        """Fold one load of bookings and reviews into the state; rerunning a load is a no-op."""
+        self.apply_bookings(load_id, bookings)
+        self.apply_reviews(load_id, reviews)
+
+    def apply_bookings(self, load_id: str, bookings: DataFrame) -> None:
+        write_partition(booking_partials(conform(bookings, "bookings")), self._path(BOOKING_PARTIALS), "load_id", load_id)
+
+    def apply_reviews(self, load_id: str, reviews: DataFrame) -> None:
+        write_partition(review_partials(conform(reviews, "reviews")), self._path(REVIEW_PARTIALS), "load_id", load_id)
+
+    def _partials(self, name: str, empty_schema: str) -> DataFrame:
+        """Stored partials, or an empty frame before the first load has written any."""
+        try:
+            return self.spark.read.parquet(self._path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], empty_schema)
+
+    def performance(self) -> DataFrame:
+        """The performance table over every applied load."""
+        properties = catalog.read_published(self.spark, self.schema, "bronze_properties")
+        silver_props = catalog.read_published(self.spark, self.schema, "silver_properties")
+        bookings = booking_side_from_partials(self._partials(BOOKING_PARTIALS, _BOOKING_PARTIALS_SCHEMA), properties)
+        reviews = review_side_from_partials(self._partials(REVIEW_PARTIALS, _REVIEW_PARTIALS_SCHEMA))
+        return performance.performance_from_sides(silver_props, bookings, reviews).select(
+            *schemas.PERFORMANCE_COLUMNS
+        )
+
+    def publish(self) -> DataFrame:
+        """Publish the current performance table and return it as stored."""
+        catalog.materialize(self.spark, self.performance(), self.schema, "gold_property_performance")
+        return catalog.read_published(self.spark, self.schema, "gold_property_performance")

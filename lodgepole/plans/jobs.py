@@ -362,3 +362,20 @@ def table_annotations(spark: SparkSession, source_dir: str, schema: str = DEFAUL
 
     refresh.full_refresh(spark, source_dir, schema)
     return refresh.table_annotations(spark, schema)
+
+
+# ---- current state ----------------------------------------------------------------------
+
+
+def bookings_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of every booking."""
+    from lodgepole.plans import current_state
+
+    return current_state.bookings_current_state(load_sources(spark, source_dir).bookings)
+
+
+def reviews_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of every review."""
+    from lodgepole.plans import current_state
+
+    return current_state.reviews_current_state(load_sources(spark, source_dir).reviews)

@@ -104,19 +104,41 @@ def gold_property_performance(
     """
     if revenue not in (AS_JOINED, PER_BOOKING):
         raise ValueError(f"revenue must be {AS_JOINED!r} or {PER_BOOKING!r}, not {revenue!r}")
-    groups = performance_groups(silver_properties_df)
-    bookings = booking_side(silver_bookings_df).select("property_id", "booking_count", "amount_sum")
-    reviews = review_side(reviews_df).where(F.col("property_id").isNotNull())
-    joined = groups.join(bookings, "property_id", "left").join(reviews, "property_id", "left")
-
-    if revenue == AS_JOINED:
-        total = F.col("amount_sum") * F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1)) * F.col(
-            "_listing_rows"
-        )
-    else:
+    per_booking = None
+    if revenue == PER_BOOKING:
         if bookings_df is None:
             raise ValueError("revenue='per_booking' needs the bronze bookings DataFrame")
-        joined = joined.join(per_booking_amounts(bookings_df), "property_id", "left")
+        per_booking = per_booking_amounts(bookings_df)
+    return performance_from_sides(
+        silver_properties_df,
+        booking_side(silver_bookings_df),
+        review_side(reviews_df).where(F.col("property_id").isNotNull()),
+        per_booking,
+    )
+
+
+def performance_from_sides(
+    silver_properties_df: DataFrame,
+    bookings: DataFrame,
+    reviews: DataFrame,
+    per_booking: DataFrame | None = None,
+) -> DataFrame:
+    """The performance table from per-property booking and review aggregates.
+
+    `bookings` has property_id, booking_count and amount_sum (over silver booking rows);
+    `reviews` has property_id, review_rows, review_count, rated_rows and rating_sum.  With
+    `per_booking` (property_id, per_booking_amount) the revenue is that amount instead of
+    the stored, review-multiplied form.
+    """
+    groups = performance_groups(silver_properties_df)
+    joined = groups.join(bookings.select("property_id", "booking_count", "amount_sum"), "property_id", "left").join(
+        reviews.select("property_id", "review_rows", "review_count", "rated_rows", "rating_sum"), "property_id", "left"
+    )
+    if per_booking is None:
+        live_rows = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
+        total = F.col("amount_sum") * live_rows * F.col("_listing_rows")
+    else:
+        joined = joined.join(per_booking, "property_id", "left")
         total = F.col("per_booking_amount")
 
     return joined.select(
