@@ -379,3 +379,13 @@ def reviews_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     from lodgepole.plans import current_state
 
     return current_state.reviews_current_state(load_sources(spark, source_dir).reviews)
+
+
+# ---- learned model ----------------------------------------------------------------------
+
+
+def learned_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-linear price model fitted on silver listings, scored on every complete listing."""
+    from lodgepole.plans import learned
+
+    return learned.learned_price_model(build_layers(spark, source_dir).silver_properties)
