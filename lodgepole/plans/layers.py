@@ -14,6 +14,7 @@ from lodgepole.functions.values import nights, valid_checkout
 from lodgepole.operators.quality import Expectation, expect_or_drop
 from lodgepole.sources import schemas
 from lodgepole.sources.tables import conform
+from lodgepole.plans.sqltext import SILVER_BOOKINGS_CTE, SILVER_PROPERTIES_CTE
 
 VALID_CHECKOUT = "valid_checkout"
 VALID_CHECKOUT_RULE = "check_out > check_in; failing rows are dropped"
@@ -87,3 +88,22 @@ def silver_properties(bronze_properties_df: DataFrame, destinations: DataFrame)
     has_audit = schemas.INGESTED_AT in bronze_properties_df.columns
     cols = [c for c in schemas.SILVER_PROPERTY_COLUMNS if has_audit or c != schemas.INGESTED_AT]
     return joined.select(*cols)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the layer tables, without their run-time column.
+
+BRONZE_BOOKINGS_SQL = (
+    "SELECT booking_id, user_id, property_id, check_in, check_out, guests_count, total_amount, status, "
+    "created_at, updated_at FROM bookings"
+)
+BRONZE_PROPERTIES_SQL = (
+    "SELECT property_id, host_id, destination_id, title, description, base_price, property_type, max_guests, "
+    "bedrooms, bathrooms, property_latitude, property_longitude, created_at FROM listings"
+)
+BRONZE_REVIEWS_SQL = (
+    "SELECT review_id, booking_id, property_id, user_id, rating, comment, is_deleted, created_at, updated_at "
+    "FROM reviews"
+)
+SILVER_BOOKINGS_SQL = "WITH " + SILVER_BOOKINGS_CTE + "\nSELECT * FROM silver_bookings"
+SILVER_PROPERTIES_SQL = "WITH " + SILVER_PROPERTIES_CTE + "\nSELECT * FROM silver_properties"
