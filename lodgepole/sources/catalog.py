@@ -84,8 +84,14 @@ def materialize(
 
 
 def read_published(spark: SparkSession, schema: str, name: str) -> DataFrame:
-    """Read one published table of a schema."""
-    return spark.table(f"{_check_name(schema)}.{_check_name(name)}")
+    """Read the current version of one published table of a schema.
+
+    The table is refreshed first: another session (a stream's micro-batch, another job)
+    may have published a newer version since this session last listed its files.
+    """
+    fq = f"{_check_name(schema)}.{_check_name(name)}"
+    spark.catalog.refreshTable(fq)
+    return spark.table(fq)
 
 
 def table_tags(spark: SparkSession, schema: str, name: str, keys: list[str] | None = None) -> dict[str, str]:

@@ -31,8 +31,12 @@ def stream_table(
 
 
 def source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of one source table stored as `<source_dir>/<name>.parquet` files."""
-    return stream_table(spark, source_dir, name, f"{name}.parquet", max_files_per_trigger)
+    """Stream of one source table whose files in `source_dir` are named `<name>*.parquet`.
+
+    New files of the table (for example bookings-0002.parquet) dropped into the folder are
+    picked up by the next run; files already processed are skipped by the checkpoint.
+    """
+    return stream_table(spark, source_dir, name, f"{name}*.parquet", max_files_per_trigger)
 
 
 def stream_schema(source_dir: str, prefix: str = "rental_stream") -> str:
