@@ -20,8 +20,12 @@ def valid_checkout(check_in: str = "check_in", check_out: str = "check_out") ->
 
 
 def is_live(is_deleted: str = "is_deleted") -> Column:
-    """A review counts only when its soft-delete flag is exactly false; NULL is not false."""
-    return F.coalesce(~F.col(is_deleted), F.lit(False))
+    """A review counts only when its soft-delete flag is exactly false; NULL is not false.
+
+    Written as an equality so Parquet scans can skip row groups on it; the comparison is
+    NULL for a NULL flag, which a filter or count_if treats as not live.
+    """
+    return F.col(is_deleted) == F.lit(False)
 
 
 def normalized_status(status: str = "status") -> Column:
