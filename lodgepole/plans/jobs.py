@@ -298,7 +298,10 @@ def segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_inflation_check(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = build_layers(spark, source_dir)
-    return reports.revenue_inflation_check(lay.performance, lay.performance_per_booking)
+    revenues = performance.revenue_forms(
+        lay.silver_properties, lay.silver_bookings, lay.sources.reviews, lay.sources.bookings
+    )
+    return reports.revenue_inflation_check(revenues)
 
 
 # ---- activity ---------------------------------------------------------------------------

@@ -117,6 +117,33 @@ def gold_property_performance(
     )
 
 
+def revenue_forms(
+    silver_properties_df: DataFrame,
+    silver_bookings_df: DataFrame,
+    reviews_df: DataFrame,
+    bookings_df: DataFrame,
+) -> DataFrame:
+    """Both revenue forms of every listing group in one pass.
+
+    Columns: the ten group keys, as_joined_revenue (the stored form) and
+    per_booking_revenue (each valid booking row once).
+    """
+    groups = performance_groups(silver_properties_df)
+    bookings = booking_side(silver_bookings_df).select("property_id", "amount_sum")
+    review_rows = review_side(reviews_df).where(F.col("property_id").isNotNull()).select("property_id", "review_rows")
+    joined = (
+        groups.join(bookings, "property_id", "left")
+        .join(review_rows, "property_id", "left")
+        .join(per_booking_amounts(bookings_df), "property_id", "left")
+    )
+    live_rows = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
+    return joined.select(
+        *schemas.PERFORMANCE_KEYS,
+        F.coalesce(F.col("amount_sum") * live_rows * F.col("_listing_rows"), F.lit(0.0)).alias("as_joined_revenue"),
+        F.coalesce(F.col("per_booking_amount"), F.lit(0.0)).alias("per_booking_revenue"),
+    )
+
+
 def performance_from_sides(
     silver_properties_df: DataFrame,
     bookings: DataFrame,

@@ -72,20 +72,22 @@ def unknown_destination_properties(listings: DataFrame, destinations: DataFrame,
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values seen in more than one row, with their row count and distinct full rows.
 
-    Rows are first counted per (key, full row), which Spark combines map-side, then per
-    key; NULL fields compare equal, as grouping does.
+    Repeated keys are found first from the key column alone; only the rows of those keys
+    (a small share of a table) are then shuffled whole and counted per distinct full row,
+    NULL fields comparing equal as grouping does.  Every step combines map-side.
     """
-    per_row = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy(key)
-        .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("occurrences") > 1)
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.col(key).cast("bigint").alias("key_value"),
-            F.col("occurrences").cast("bigint").alias("occurrences"),
-            F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
-        )
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = (
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    )
+    candidates = keyed.join(repeated.select(key), key, "left_semi")
+    per_row = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = per_row.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return repeated.join(versions, key, "inner").select(
+        F.lit(table_name).alias("table_name"),
+        F.col(key).cast("bigint").alias("key_value"),
+        F.col("occurrences").cast("bigint").alias("occurrences"),
+        F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
     )
 
 

@@ -195,17 +195,13 @@ def segment_report(pred: DataFrame) -> DataFrame:
     )
 
 
-def revenue_inflation_check(perf: DataFrame, perf_per_booking: DataFrame) -> DataFrame:
-    """Stored revenue beside per-booking revenue for each listing group, and their ratio."""
-    keys = [c for c in perf.columns if c not in ("booking_count", "total_revenue", "avg_review_rating", "review_count")]
-    left = perf.select(*keys, F.col("total_revenue").alias("as_joined_revenue"))
-    right = perf_per_booking.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col("total_revenue").alias("per_booking_revenue"))
-    on = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        on = cond if on is None else on & cond
-    joined = left.join(right, on, "inner")
-    return joined.select(
+def revenue_inflation_check(revenues: DataFrame) -> DataFrame:
+    """Stored revenue beside per-booking revenue for each listing group, and their ratio.
+
+    `revenues` holds both forms per group (see performance.revenue_forms), so the two
+    performance tables never have to be built separately and matched on ten keys.
+    """
+    return revenues.select(
         "property_id",
         "title",
         "as_joined_revenue",
