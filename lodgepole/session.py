@@ -3,7 +3,8 @@
 The jobs rely on adaptive query execution: joins whose inputs turn out small at run time
 become broadcast joins (the size check happens on real shuffle sizes, with the sort-merge
 join as the fallback), skewed join partitions are split, and small shuffle partitions are
-coalesced.  Everything else is left to Spark's defaults or to the cluster's settings.
+coalesced.  Streaming state is kept in RocksDB so large distinct-id state spills to local
+disk.  Everything else is left to Spark's defaults or to the cluster's settings.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (distinct ids of running totals) lives on local disk, not the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

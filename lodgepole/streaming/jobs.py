@@ -6,10 +6,13 @@ and destinations are tables fixed for the run.
 
 * Bronze ingest appends through Spark's file sink, whose commit log makes every file land
   exactly once across restarts.
-* The other jobs use foreachBatch.  Each micro-batch writes only its own `batch_id`
-  partition with dynamic partition overwrite, so a batch replayed after a failure replaces
-  its earlier attempt instead of adding to it.  Running totals are partial aggregates per
-  batch, summed when read; late rows are never dropped.
+* Silver enrichment writes each micro-batch into its own `batch_id` partition with dynamic
+  partition overwrite, so a batch replayed after a failure replaces its earlier attempt.
+* Running totals are stateful streaming aggregations: the state store keeps the sums and
+  the distinct ids, and each micro-batch (update mode) republishes only the groups it
+  changed.  No watermark is set, so late rows are never dropped.
+* The current-state and price tables are upserted or recomputed from checkpointed state
+  after each micro-batch through foreachBatch; replays are idempotent.
 """
 
 from __future__ import annotations
@@ -136,108 +139,130 @@ def stream_latest_bookings(
     return catalog.read_published(spark, schema, table)
 
 
-def stream_property_bookings(
-    spark: SparkSession, source_dir: str, schema: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Running per-property booking rows, distinct bookings, amount and nights.
+def merge_changed_groups(schema: str, table: str, keys: list[str]):
+    """foreachBatch handler: replace the groups an update-mode batch reports, keep the rest.
 
-    Each batch stores per (property, booking) partial sums of its valid bookings; the totals
-    merge them and apply the listing join's repetition, so arrival order does not matter.
+    Update mode emits only groups whose totals changed, with their full new totals, so the
+    published table is the previous version minus those keys plus the batch.  Replaying a
+    batch writes the same totals again, so it is idempotent.
     """
-    schema = _resolve(source_dir, schema)
-    listings = read_source(spark, source_dir, "listings")
-    path = data_path(spark, schema, "property_booking_partials")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partials = (
-            batch.where(valid_checkout() & F.col("property_id").isNotNull())
-            .groupBy("property_id", "booking_id")
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.sum("total_amount").alias("amount_sum"),
-                F.count("total_amount").alias("amounts"),
-                F.sum(nights()).alias("nights_sum"),
-            )
-        )
-        write_partition(partials, path, BATCH, str(batch_id))
+        session = batch.sparkSession
+        changed = batch.persist()
+        try:
+            if catalog.table_exists(session, schema, table):
+                previous = catalog.read_published(session, schema, table)
+                merged = previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+            else:
+                merged = changed
+            catalog.materialize(session, merged, schema, table)
+        finally:
+            changed.unpersist()
+
+    return process
+
 
+def _run_update(aggregated: DataFrame, schema: str, table: str, keys: list[str], checkpoint: str) -> None:
     query = (
-        source_stream(spark, source_dir, "bookings", max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{checkpoint_root(spark, schema)}/property_bookings")
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(merge_changed_groups(schema, table, keys))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .queryName(f"{schema}_property_bookings")
+        .queryName(f"{schema}_{table}")
         .start()
     )
     run_to_end(query)
-    return property_booking_totals(spark.read.parquet(path), listings)
 
 
-def property_booking_totals(partials: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per-property silver booking totals from (property, booking) partial sums."""
-    merged = partials.groupBy("property_id", "booking_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("amount_sum").alias("amount_sum"),
-        F.sum("amounts").alias("amounts"),
-        F.sum("nights_sum").alias("nights_sum"),
+def stream_property_bookings(
+    spark: SparkSession, source_dir: str, schema: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Running per-property booking rows, distinct bookings, amount and nights.
+
+    Two stateful streaming aggregations over the valid bookings joined to the (static)
+    listing row counts: running sums per property, and distinct (property, booking) pairs
+    deduplicated in the state store and counted per property.  Each micro-batch emits only
+    the properties it changed; they replace their rows in two published totals tables.
+    Nothing is dropped for lateness and arrival order does not matter.
+    """
+    schema = _resolve(source_dir, schema)
+    root = checkpoint_root(spark, schema)
+    repeats = incremental.listing_rows(read_source(spark, source_dir, "listings"))
+    valid = (
+        source_stream(spark, source_dir, "bookings", max_files_per_trigger)
+        .where(valid_checkout() & F.col("property_id").isNotNull())
+        .join(repeats, "property_id", "inner")
+    )
+    sums = valid.groupBy("property_id").agg(
+        F.sum("listing_rows").cast("bigint").alias("booking_rows"),
+        F.sum(F.col("total_amount") * F.col("listing_rows")).alias("amount_sum"),
+        F.sum(nights() * F.col("listing_rows")).cast("bigint").alias("nights_sum"),
     )
-    per_property = merged.groupBy("property_id").agg(
-        F.sum("rows").alias("_rows"),
-        F.count("booking_id").alias("booking_count"),
-        F.sum(F.when(F.col("amounts") > 0, F.col("amount_sum"))).alias("_amount"),
-        F.sum("nights_sum").alias("_nights"),
+    distinct = (
+        valid.where(F.col("booking_id").isNotNull())
+        .select("property_id", "booking_id")
+        .dropDuplicates(["property_id", "booking_id"])
+        .groupBy("property_id")
+        .agg(F.count(F.lit(1)).alias("booking_count"))
     )
-    repeats = incremental.listing_rows(conform(listings, "listings"))
-    return per_property.join(repeats, "property_id", "inner").select(
+    _run_update(sums, schema, "property_booking_sums", ["property_id"], f"{root}/property_booking_sums")
+    _run_update(distinct, schema, "property_booking_counts", ["property_id"], f"{root}/property_booking_counts")
+    return property_booking_totals(spark, schema)
+
+
+def property_booking_totals(spark: SparkSession, schema: str) -> DataFrame:
+    """The running per-property totals of `stream_property_bookings` as currently published."""
+    sums = catalog.read_published(spark, schema, "property_booking_sums")
+    counts = catalog.read_published(spark, schema, "property_booking_counts")
+    return sums.join(counts, "property_id", "left").select(
         "property_id",
-        (F.col("_rows") * F.col("listing_rows")).cast("bigint").alias("booking_rows"),
-        "booking_count",
-        (F.col("_amount") * F.col("listing_rows")).alias("amount_sum"),
-        (F.col("_nights") * F.col("listing_rows")).cast("bigint").alias("nights_sum"),
+        "booking_rows",
+        F.coalesce(F.col("booking_count"), F.lit(0)).cast("bigint").alias("booking_count"),
+        "amount_sum",
+        "nights_sum",
     )
 
 
 def stream_daily_bookings(
     spark: SparkSession, source_dir: str, schema: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Bookings created per UTC day; a late row still counts in its own day."""
-    schema = _resolve(source_dir, schema)
-    path = data_path(spark, schema, "daily_booking_partials")
+    """Bookings created per UTC day; a late row still updates its own day's totals.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        partials = (
-            batch.where(F.col("created_at").isNotNull())
-            .withColumn("created_date", utc_date("created_at"))
-            .groupBy("created_date", "booking_id")
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.sum("total_amount").alias("amount_sum"),
-                F.count("total_amount").alias("amounts"),
-            )
-        )
-        write_partition(partials, path, BATCH, str(batch_id))
-
-    query = (
+    Running sums per day and distinct (day, booking) pairs are kept in the streaming state
+    store; each micro-batch republishes only the days it changed.
+    """
+    schema = _resolve(source_dir, schema)
+    root = checkpoint_root(spark, schema)
+    dated = (
         source_stream(spark, source_dir, "bookings", max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{checkpoint_root(spark, schema)}/daily_bookings")
-        .trigger(availableNow=True)
-        .queryName(f"{schema}_daily_bookings")
-        .start()
+        .where(F.col("created_at").isNotNull())
+        .withColumn("created_date", utc_date("created_at"))
     )
-    run_to_end(query)
-    return daily_booking_totals(spark.read.parquet(path))
-
-
-def daily_booking_totals(partials: DataFrame) -> DataFrame:
-    """Per created date: rows, distinct bookings and amount from per-batch partials."""
-    merged = partials.groupBy("created_date", "booking_id").agg(
-        F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum"), F.sum("amounts").alias("amounts")
+    sums = dated.groupBy("created_date").agg(
+        F.count(F.lit(1)).alias("booking_rows"), F.sum("total_amount").alias("amount_sum")
+    )
+    distinct = (
+        dated.where(F.col("booking_id").isNotNull())
+        .select("created_date", "booking_id")
+        .dropDuplicates(["created_date", "booking_id"])
+        .groupBy("created_date")
+        .agg(F.count(F.lit(1)).alias("booking_count"))
     )
-    return merged.groupBy("created_date").agg(
-        F.sum("rows").cast("bigint").alias("booking_rows"),
-        F.count("booking_id").alias("booking_count"),
-        F.sum(F.when(F.col("amounts") > 0, F.col("amount_sum"))).alias("amount_sum"),
+    _run_update(sums, schema, "daily_booking_sums", ["created_date"], f"{root}/daily_booking_sums")
+    _run_update(distinct, schema, "daily_booking_counts", ["created_date"], f"{root}/daily_booking_counts")
+    return daily_booking_totals(spark, schema)
+
+
+def daily_booking_totals(spark: SparkSession, schema: str) -> DataFrame:
+    """The running per-day totals of `stream_daily_bookings` as currently published."""
+    sums = catalog.read_published(spark, schema, "daily_booking_sums")
+    counts = catalog.read_published(spark, schema, "daily_booking_counts")
+    return sums.join(counts, "created_date", "left").select(
+        "created_date",
+        "booking_rows",
+        F.coalesce(F.col("booking_count"), F.lit(0)).cast("bigint").alias("booking_count"),
+        "amount_sum",
     )
 
 
