@@ -276,3 +276,64 @@ SELECT hc.host_id, hc.property_count, COALESCE(hb.booking_count, 0) AS booking_c
        COALESCE(hb.revenue, 0) AS revenue, hr.avg_rating
 FROM hc LEFT JOIN hb ON hc.host_id = hb.host_id LEFT JOIN hr ON hc.host_id = hr.host_id"""
 )
+
+
+def segment_price_drift(silver_bookings_df: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Per segment and check-in month: realised nightly rate against the listed segment mean.
+
+    Realised rate = amount / nights over silver booking rows with an amount; the ratio to
+    the segment's mean listed price shows where list prices lag or lead what guests pay.
+    Segments whose key is NULL have no benchmark and get a NULL ratio.
+    """
+    paid = F.col("total_amount").isNotNull()
+    monthly = (
+        silver_bookings_df.withColumn("month", month_start(F.col("check_in")))
+        .groupBy("property_type", "destination_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("booking_rows"),
+            F.coalesce(F.sum(F.when(paid, F.col("nights_stayed"))), F.lit(0)).cast("bigint").alias("paid_nights"),
+            F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("amount_sum"),
+        )
+    )
+    listed = benchmarks.select("property_type", "destination_id", "avg_price_by_segment")
+    rate = F.when(F.col("paid_nights") > 0, F.col("amount_sum") / F.col("paid_nights"))
+    return (
+        monthly.join(listed, ["property_type", "destination_id"], "left")
+        .withColumn("realised_nightly_rate", rate)
+        .select(
+            "property_type",
+            "destination_id",
+            "month",
+            "booking_rows",
+            "paid_nights",
+            "realised_nightly_rate",
+            "avg_price_by_segment",
+            F.when(F.col("avg_price_by_segment") > 0, F.col("realised_nightly_rate") / F.col("avg_price_by_segment"))
+            .alias("rate_to_list_ratio"),
+        )
+    )
+
+
+SEGMENT_PRICE_DRIFT_SQL = (
+    "WITH "
+    + ",\n".join([SILVER_PROPERTIES_CTE, SILVER_BOOKINGS_CTE])
+    + """,
+listed AS (
+  SELECT property_type, destination_id, AVG(base_price) AS avg_price_by_segment
+  FROM silver_properties GROUP BY property_type, destination_id
+),
+monthly AS (
+  SELECT property_type, destination_id, CAST(date_trunc('month', check_in) AS DATE) AS month,
+         COUNT(*) AS booking_rows,
+         COALESCE(SUM(nights_stayed) FILTER (WHERE total_amount IS NOT NULL), 0) AS paid_nights,
+         COALESCE(SUM(total_amount), 0) AS amount_sum
+  FROM silver_bookings GROUP BY 1, 2, 3
+)
+SELECT m.property_type, m.destination_id, m.month, m.booking_rows, m.paid_nights,
+       CASE WHEN m.paid_nights > 0 THEN m.amount_sum / m.paid_nights END AS realised_nightly_rate,
+       l.avg_price_by_segment,
+       CASE WHEN l.avg_price_by_segment > 0 AND m.paid_nights > 0
+            THEN (m.amount_sum / m.paid_nights) / l.avg_price_by_segment END AS rate_to_list_ratio
+FROM monthly m
+LEFT JOIN listed l ON m.property_type = l.property_type AND m.destination_id = l.destination_id"""
+)

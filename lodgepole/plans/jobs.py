@@ -392,3 +392,14 @@ def learned_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from lodgepole.plans import learned
 
     return learned.learned_price_model(build_layers(spark, source_dir).silver_properties)
+
+
+def segment_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Realised nightly rate per segment and check-in month against the listed segment mean."""
+    lay = build_layers(spark, source_dir)
+    return activity.segment_price_drift(lay.silver_bookings, prediction.segment_benchmarks(lay.silver_properties))
+
+
+def listing_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Property ids whose listing rows disagree, with the attributes that differ."""
+    return quality.listing_version_conflicts(load_sources(spark, source_dir).listings)

@@ -7,7 +7,7 @@ reviews attributed to a different property than their booking, and status spelli
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -309,3 +309,47 @@ SELECT 'valid_checkout' AS expectation,
 FROM bookings b JOIN listings l ON b.property_id = l.property_id"""
 
 LIVE_REVIEWS_SQL = "SELECT * FROM reviews WHERE is_deleted = false"
+
+
+def listing_version_conflicts(listings: DataFrame) -> DataFrame:
+    """Property ids whose listing rows disagree, and on which attributes.
+
+    Repeated listing rows multiply a property's stored revenue and put it in more than one
+    group; this lists every non-NULL property_id with more than one distinct row, with its
+    row count, distinct full rows, and distinct type, destination and price values (NULL
+    counted as a value).  Only the rows of repeated ids are shuffled whole.
+    """
+    keyed = listings.where(F.col("property_id").isNotNull())
+    repeated = keyed.groupBy("property_id").agg(F.count(F.lit(1)).alias("listing_rows")).where("listing_rows > 1")
+    rows = keyed.join(repeated.select("property_id"), "property_id", "left_semi")
+    versions = rows.groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def distinct_values(column: str) -> Column:
+        return F.size(F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit("\u0000null"))))
+
+    per_id = versions.groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        distinct_values("property_type").cast("bigint").alias("property_types"),
+        distinct_values("destination_id").cast("bigint").alias("destination_ids"),
+        distinct_values("base_price").cast("bigint").alias("base_prices"),
+    )
+    return (
+        repeated.join(per_id, "property_id", "inner")
+        .where(F.col("distinct_rows") > 1)
+        .select("property_id", "listing_rows", "distinct_rows", "property_types", "destination_ids", "base_prices")
+    )
+
+
+LISTING_VERSION_CONFLICTS_SQL = """
+SELECT property_id, COUNT(*) AS listing_rows,
+       COUNT(DISTINCT (property_id, host_id, destination_id, title, description, base_price, property_type,
+                       max_guests, bedrooms, bathrooms, property_latitude, property_longitude, created_at))
+         AS distinct_rows,
+       COUNT(DISTINCT COALESCE(property_type, chr(0) || 'null')) AS property_types,
+       COUNT(DISTINCT COALESCE(CAST(destination_id AS VARCHAR), chr(0) || 'null')) AS destination_ids,
+       COUNT(DISTINCT COALESCE(CAST(base_price AS VARCHAR), chr(0) || 'null')) AS base_prices
+FROM listings WHERE property_id IS NOT NULL
+GROUP BY property_id
+HAVING COUNT(*) > 1
+   AND COUNT(DISTINCT (property_id, host_id, destination_id, title, description, base_price, property_type,
+                       max_guests, bedrooms, bathrooms, property_latitude, property_longitude, created_at)) > 1"""
