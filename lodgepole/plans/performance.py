@@ -1,7 +1,7 @@
 """Gold per-property performance: bookings, revenue, mean live rating and review count.
 
-The stored revenue follows the table's original definition, which joins bookings and
-live reviews to each listing row before summing.  Every booking amount is therefore
+The stored revenue is defined by joining bookings and live reviews to each listing row
+before summing.  Every booking amount is therefore
 counted once per live review row of its property and once per repeated listing row
 ("as_joined").  Materialising that join would cost bookings x reviews rows for a busy
 property, so this module aggregates each side to one row per property first and applies
