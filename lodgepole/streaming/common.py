@@ -16,13 +16,17 @@ def stream_table(
     name: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read the Parquet files of source table `name` arriving in `folder` as a stream.
 
     The declared source schema is applied, so a file missing a column fails the batch.
-    `file_glob` picks the table's files when several tables share one folder.
+    `file_glob` picks the table's files when several tables share one folder; `recursive`
+    also reads files in subfolders (for example one subfolder per load).
     """
     reader = spark.readStream.schema(schemas.SOURCES[name])
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

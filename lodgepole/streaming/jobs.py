@@ -22,13 +22,14 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgepole.functions.values import is_live, nights, valid_checkout
-from lodgepole.plans import current_state, incremental, layers, performance, prediction
+from lodgepole.functions.values import nights, valid_checkout
+from lodgepole.plans import current_state, layers, prediction
 from lodgepole.plans.activity import utc_date
-from lodgepole.plans.incremental import write_partition
 from lodgepole.sources import catalog, schemas
+from lodgepole.sources.catalog import write_partition
 from lodgepole.sources.tables import read_source
 from lodgepole.streaming.common import checkpoint_root, data_path, run_to_end, source_stream, stream_schema
+from lodgepole.streaming.totals import PerformanceTotals, run_update
 
 BATCH = "batch_id"
 
@@ -139,46 +140,6 @@ def stream_latest_bookings(
     return catalog.read_published(spark, schema, table)
 
 
-def merge_changed_groups(schema: str, table: str, keys: list[str], after=None):
-    """foreachBatch handler: replace the groups an update-mode batch reports, keep the rest.
-
-    Update mode emits only groups whose totals changed, with their full new totals, so the
-    published table is the previous version minus those keys plus the batch.  Replaying a
-    batch writes the same totals again, so it is idempotent.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed = batch.persist()
-        try:
-            if catalog.table_exists(session, schema, table):
-                previous = catalog.read_published(session, schema, table)
-                merged = previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-            else:
-                merged = changed
-            catalog.materialize(session, merged, schema, table)
-        finally:
-            changed.unpersist()
-        if after is not None:
-            after()
-
-    return process
-
-
-def _run_update(
-    aggregated: DataFrame, schema: str, table: str, keys: list[str], checkpoint: str, after=None
-) -> None:
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(merge_changed_groups(schema, table, keys, after))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .queryName(f"{schema}_{table}")
-        .start()
-    )
-    run_to_end(query)
-
-
 def stream_property_bookings(
     spark: SparkSession, source_dir: str, schema: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -192,7 +153,7 @@ def stream_property_bookings(
     """
     schema = _resolve(source_dir, schema)
     root = checkpoint_root(spark, schema)
-    repeats = incremental.listing_rows(read_source(spark, source_dir, "listings"))
+    repeats = layers.listing_rows(read_source(spark, source_dir, "listings"))
     valid = (
         source_stream(spark, source_dir, "bookings", max_files_per_trigger)
         .where(valid_checkout() & F.col("property_id").isNotNull())
@@ -210,8 +171,8 @@ def stream_property_bookings(
         .groupBy("property_id")
         .agg(F.count(F.lit(1)).alias("booking_count"))
     )
-    _run_update(sums, schema, "property_booking_sums", ["property_id"], f"{root}/property_booking_sums")
-    _run_update(distinct, schema, "property_booking_counts", ["property_id"], f"{root}/property_booking_counts")
+    run_update(sums, schema, "property_booking_sums", ["property_id"], f"{root}/property_booking_sums")
+    run_update(distinct, schema, "property_booking_counts", ["property_id"], f"{root}/property_booking_counts")
     return property_booking_totals(spark, schema)
 
 
@@ -253,8 +214,8 @@ def stream_daily_bookings(
         .groupBy("created_date")
         .agg(F.count(F.lit(1)).alias("booking_count"))
     )
-    _run_update(sums, schema, "daily_booking_sums", ["created_date"], f"{root}/daily_booking_sums")
-    _run_update(distinct, schema, "daily_booking_counts", ["created_date"], f"{root}/daily_booking_counts")
+    run_update(sums, schema, "daily_booking_sums", ["created_date"], f"{root}/daily_booking_sums")
+    run_update(distinct, schema, "daily_booking_counts", ["created_date"], f"{root}/daily_booking_counts")
     return daily_booking_totals(spark, schema)
 
 
@@ -272,81 +233,33 @@ def daily_booking_totals(spark: SparkSession, schema: str) -> DataFrame:
 
 _PUBLISH_LOCK = threading.Lock()
 
-# Per-property totals kept by the price stream, with their schemas.
-_PRICE_TOTALS = {
-    "price_booking_sums": "property_id bigint, amount_sum double",
-    "price_booking_ids": "property_id bigint, booking_count bigint",
-    "price_review_sums": "property_id bigint, review_rows bigint, rated_rows bigint, rating_sum double",
-    "price_review_ids": "property_id bigint, review_count bigint",
-}
-
 
 def stream_price_prediction(
     spark: SparkSession, source_dir: str, schema: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the price prediction table current while bookings and reviews stream in.
 
-    Four stateful aggregations keep the per-property inputs of the performance table:
-    booking amount sums (repeated by the listing join) and distinct booking ids from the
-    valid bookings, and live review rows, rating sums and distinct review ids from the
-    reviews.  After every micro-batch the changed properties are merged into their totals
-    tables and the prediction is recomputed from those per-property tables (never from the
-    raw rows), so every row of a segment touched by a late booking or review reflects it.
-    Publishing is serialised and each publish reads the totals at write time, so the last
-    publish is never stale.
+    The per-property inputs of the performance table are kept as running totals in the
+    state store (see `lodgepole.streaming.totals`).  After every micro-batch the changed
+    properties are merged into their totals tables and the prediction is recomputed from
+    those per-property tables, never from the raw rows, so every row of a segment touched
+    by a late booking or review reflects it.  Publishing is serialised and each publish
+    reads the totals at write time, so the last publish is never stale.
     """
     schema = _resolve(source_dir, schema)
-    root = checkpoint_root(spark, schema)
-    listings = read_source(spark, source_dir, "listings")
-    catalog.materialize(spark, layers.bronze_properties(listings), schema, "bronze_properties")
-    bronze = catalog.read_published(spark, schema, "bronze_properties")
-    silver = layers.silver_properties(bronze, read_source(spark, source_dir, "destinations"))
-    catalog.materialize(spark, silver, schema, "silver_properties")
-    repeats = incremental.listing_rows(listings)
-
-    def stored(name: str) -> DataFrame:
-        if catalog.table_exists(spark, schema, name):
-            return catalog.read_published(spark, schema, name)
-        return spark.createDataFrame([], _PRICE_TOTALS[name])
+    totals = PerformanceTotals(spark, schema, checkpoint_root(spark, schema), prefix="price_")
+    totals.load_listings(read_source(spark, source_dir, "listings"), read_source(spark, source_dir, "destinations"))
 
     def publish() -> None:
         with _PUBLISH_LOCK:
-            booking_side = stored("price_booking_sums").join(stored("price_booking_ids"), "property_id", "left")
-            review_side = stored("price_review_sums").join(stored("price_review_ids"), "property_id", "left")
             properties = catalog.read_published(spark, schema, "silver_properties")
-            perf = performance.performance_from_sides(properties, booking_side, review_side)
-            pred = prediction.gold_price_prediction(perf, properties)
+            pred = prediction.gold_price_prediction(totals.performance(), properties)
             catalog.materialize(spark, pred, schema, "gold_price_prediction")
 
-    bookings = (
-        source_stream(spark, source_dir, "bookings", max_files_per_trigger)
-        .where(valid_checkout() & F.col("property_id").isNotNull())
-        .join(repeats, "property_id", "inner")
-    )
-    reviews = source_stream(spark, source_dir, "reviews", max_files_per_trigger).where(
-        is_live() & F.col("property_id").isNotNull()
+    totals.run(
+        source_stream(spark, source_dir, "bookings", max_files_per_trigger),
+        source_stream(spark, source_dir, "reviews", max_files_per_trigger),
+        after=publish,
     )
-    aggregations = {
-        "price_booking_sums": bookings.groupBy("property_id").agg(
-            F.sum(F.col("total_amount") * F.col("listing_rows")).alias("amount_sum")
-        ),
-        "price_booking_ids": bookings.where(F.col("booking_id").isNotNull())
-        .select("property_id", "booking_id")
-        .dropDuplicates(["property_id", "booking_id"])
-        .groupBy("property_id")
-        .agg(F.count(F.lit(1)).alias("booking_count")),
-        "price_review_sums": reviews.groupBy("property_id").agg(
-            F.count(F.lit(1)).alias("review_rows"),
-            F.count("rating").alias("rated_rows"),
-            F.sum("rating").alias("rating_sum"),
-        ),
-        "price_review_ids": reviews.where(F.col("review_id").isNotNull())
-        .select("property_id", "review_id")
-        .dropDuplicates(["property_id", "review_id"])
-        .groupBy("property_id")
-        .agg(F.count(F.lit(1)).alias("review_count")),
-    }
-    for name, aggregated in aggregations.items():
-        _run_update(aggregated, schema, name, ["property_id"], f"{root}/{name}", after=publish)
     publish()
     return catalog.read_published(spark, schema, "gold_price_prediction")

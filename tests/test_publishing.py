@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 import golden
 from lodgepole.plans import current_state, jobs, quality, refresh
-from lodgepole.plans.incremental import IncrementalPerformance
 from lodgepole.sources import catalog, schemas
+from lodgepole.plans.jobs import Layers
 from lodgepole.sources.tables import load_sources
+from lodgepole.streaming.totals import IncrementalPerformance
 
 SMALL = "sf0.001"
 AUDIT = ("_ingested_at", "_computed_at")
@@ -102,15 +103,22 @@ def test_quarantine_and_silver_account_for_every_booking_row(spark):
 
 
 @pytest.mark.parametrize("cutoff", ["2023-06-01", "2025-01-01"])
-def test_incremental_loads_end_with_the_full_refresh_result(spark, cutoff):
+def test_incremental_loads_end_with_the_full_refresh_result(spark, scratch_dir, cutoff):
     src = load_sources(spark, data_dir("odd"))
     first = F.coalesce(F.col("created_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
-    state = IncrementalPerformance(spark, fresh_schema("t_incr"))
+    landing = os.path.join(scratch_dir, "landing")
+    state = IncrementalPerformance(spark, fresh_schema("t_incr"), landing)
     state.load_dimensions(src.listings, src.destinations)
-    state.apply_load("1", src.bookings.where(first), src.reviews.where(first))
-    state.publish()
-    state.apply_load("2", src.bookings.where(~first), src.reviews.where(~first))
-    state.apply_load("2", src.bookings.where(~first), src.reviews.where(~first))
+    src.bookings.where(first).write.parquet(f"{landing}/bookings/load_1")
+    src.reviews.where(first).write.parquet(f"{landing}/reviews/load_1")
+    state.apply_pending()
+    first_table = state.publish()
+    expected_first = Layers(dataclasses.replace(src, bookings=src.bookings.where(first), reviews=src.reviews.where(first)))
+    assert_frames_equal(first_table, expected_first.performance)
+    src.bookings.where(~first).write.parquet(f"{landing}/bookings/load_2")
+    src.reviews.where(~first).write.parquet(f"{landing}/reviews/load_2")
+    state.apply_pending()
+    state.apply_pending()
     assert_frames_equal(state.publish(), jobs.gold_property_performance(spark, data_dir("odd")))
 
 
