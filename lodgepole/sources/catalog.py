@@ -38,12 +38,35 @@ class TableInfo:
     tags: Mapping[str, str] = field(default_factory=dict)
 
 
+GENERATION = "lodgepole.generation"
+
+
 def ensure_schema(spark: SparkSession, schema: str) -> str:
     """Create the schema if needed and return its storage location."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(schema)}")
+    if not spark.catalog.databaseExists(_check_name(schema)):
+        generation = uuid.uuid4().hex[:12]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} WITH DBPROPERTIES ({_quote(GENERATION)} = {_quote(generation)})")
     return spark.catalog.getDatabase(schema).locationUri.rstrip("/")
 
 
+def schema_generation(spark: SparkSession, schema: str) -> str:
+    """Identifier of this catalog entry of the schema.
+
+    State kept in storage for a schema (stream checkpoints and sinks) lives under its
+    generation, so it is only resumed while the catalog still holds the tables it
+    published; a schema registered afresh (a new catalog over old storage) starts clean.
+    """
+    ensure_schema(spark, schema)
+    rows = spark.sql(f"DESCRIBE DATABASE EXTENDED {schema}").collect()
+    props = next((r[1] for r in rows if r[0] == "Properties"), "") or ""
+    marker = f"({GENERATION},"
+    if marker in props:
+        return props.split(marker, 1)[1].split(")", 1)[0]
+    generation = uuid.uuid4().hex[:12]
+    spark.sql(f"ALTER DATABASE {schema} SET DBPROPERTIES ({_quote(GENERATION)} = {_quote(generation)})")
+    return generation
+
+
 def table_exists(spark: SparkSession, schema: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{_check_name(schema)}.{_check_name(name)}")
 

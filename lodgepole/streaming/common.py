@@ -50,10 +50,14 @@ def stream_schema(source_dir: str, prefix: str = "rental_stream") -> str:
 
 
 def checkpoint_root(spark: SparkSession, schema: str) -> str:
-    """Where stream progress is kept: the session's spark.checkpoint.dir, else the schema's storage."""
+    """Where stream progress is kept: the session's spark.checkpoint.dir, else the schema's storage.
+
+    The path includes the schema's catalog generation, so checkpoints are resumed only
+    together with the tables they published.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     base = configured.rstrip("/") if configured else catalog.ensure_schema(spark, schema) + "/_checkpoints"
-    return f"{base}/{schema}"
+    return f"{base}/{schema}/g_{catalog.schema_generation(spark, schema)}"
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -65,5 +69,5 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def data_path(spark: SparkSession, schema: str, name: str) -> str:
-    """Storage folder of a streamed table inside the schema."""
-    return f"{catalog.ensure_schema(spark, schema)}/{name}"
+    """Storage folder of a streamed table inside the schema (per catalog generation)."""
+    return f"{catalog.ensure_schema(spark, schema)}/g_{catalog.schema_generation(spark, schema)}/{name}"
