@@ -235,16 +235,21 @@ _PUBLISH_LOCK = threading.Lock()
 
 
 def stream_price_prediction(
-    spark: SparkSession, source_dir: str, schema: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    schema: str | None = None,
+    max_files_per_trigger: int | None = None,
+    publish_each_batch: bool = False,
 ) -> DataFrame:
     """Keep the price prediction table current while bookings and reviews stream in.
 
     The per-property inputs of the performance table are kept as running totals in the
-    state store (see `lodgepole.streaming.totals`).  After every micro-batch the changed
-    properties are merged into their totals tables and the prediction is recomputed from
-    those per-property tables, never from the raw rows, so every row of a segment touched
-    by a late booking or review reflects it.  Publishing is serialised and each publish
-    reads the totals at write time, so the last publish is never stale.
+    state store (see `lodgepole.streaming.totals`); every micro-batch merges the properties
+    it changed into the totals tables.  The prediction is recomputed from those
+    per-property tables, never from the raw rows, once the run has folded in what arrived
+    (with `publish_each_batch`, after every micro-batch), so every row of a segment touched
+    by a late booking or review reflects it.  Publishing is serialised and reads the totals
+    at write time, so the last publish is never stale.
     """
     schema = _resolve(source_dir, schema)
     totals = PerformanceTotals(spark, schema, checkpoint_root(spark, schema), prefix="price_")
@@ -259,7 +264,7 @@ def stream_price_prediction(
     totals.run(
         source_stream(spark, source_dir, "bookings", max_files_per_trigger),
         source_stream(spark, source_dir, "reviews", max_files_per_trigger),
-        after=publish,
+        after=publish if publish_each_batch else None,
     )
     publish()
     return catalog.read_published(spark, schema, "gold_price_prediction")

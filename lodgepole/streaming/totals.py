@@ -1,11 +1,10 @@
 """Running per-property inputs of the performance table, kept in Spark's state store.
 
-Four stateful aggregations turn booking and review streams into per-property totals:
+Valid bookings (repeated by the listing join) and live reviews are unioned into one stream
+of per-property events, and two stateful aggregations turn it into per-property totals:
 
-* booking amount sums over valid bookings, repeated by the listing join;
-* distinct booking ids per property (dropDuplicates, then a count);
-* live review rows, rated rows and rating sums;
-* distinct live review ids per property.
+* sums: booking amounts, live review rows, rated rows and rating sums;
+* ids: distinct booking ids and distinct review ids (dropDuplicates, then counts).
 
 Each runs in update mode: a micro-batch emits only the properties it changed, and those
 rows replace their previous rows in a published totals table.  The performance table is
@@ -31,12 +30,12 @@ from lodgepole.streaming.common import checkpoint_root, run_to_end, stream_table
 
 # Totals tables and their schemas.
 TOTALS = {
-    "booking_amounts": "property_id bigint, amount_sum double",
-    "booking_ids": "property_id bigint, booking_count bigint",
-    "review_sums": "property_id bigint, review_rows bigint, rated_rows bigint, rating_sum double",
-    "review_ids": "property_id bigint, review_count bigint",
+    "sums": "property_id bigint, amount_sum double, review_rows bigint, rated_rows bigint, rating_sum double",
+    "ids": "property_id bigint, booking_count bigint, review_count bigint",
 }
 
+BOOKING, REVIEW = "b", "r"
+
 
 def merge_changed_groups(schema: str, table: str, keys: list[str], after: Callable[[], None] | None = None):
     """foreachBatch handler: replace the groups an update-mode batch reports, keep the rest.
@@ -108,32 +107,48 @@ class PerformanceTotals:
             return catalog.read_published(self.spark, self.schema, self.table(name))
         return self.spark.createDataFrame([], TOTALS[name])
 
-    def aggregations(self, bookings: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
-        """The four update-mode aggregations over booking and review streams."""
+    def events(self, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
+        """Valid bookings and live reviews as one stream of per-property events."""
         repeats = layers.listing_rows(catalog.read_published(self.spark, self.schema, "bronze_properties"))
-        valid = bookings.where(valid_checkout() & F.col("property_id").isNotNull()).join(
-            repeats, "property_id", "inner"
+        booked = (
+            bookings.where(valid_checkout() & F.col("property_id").isNotNull())
+            .join(repeats, "property_id", "inner")
+            .select(
+                "property_id",
+                F.lit(BOOKING).alias("kind"),
+                F.col("booking_id").alias("id"),
+                (F.col("total_amount") * F.col("listing_rows")).alias("amount"),
+                F.lit(None).cast("double").alias("rating"),
+            )
+        )
+        reviewed = reviews.where(is_live() & F.col("property_id").isNotNull()).select(
+            "property_id",
+            F.lit(REVIEW).alias("kind"),
+            F.col("review_id").alias("id"),
+            F.lit(None).cast("double").alias("amount"),
+            "rating",
         )
-        live = reviews.where(is_live() & F.col("property_id").isNotNull())
+        return booked.unionByName(reviewed)
+
+    def aggregations(self, bookings: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
+        """The two update-mode aggregations over the event stream."""
+        events = self.events(bookings, reviews)
+        review = F.col("kind") == REVIEW
         return {
-            "booking_amounts": valid.groupBy("property_id").agg(
-                F.sum(F.col("total_amount") * F.col("listing_rows")).alias("amount_sum")
+            "sums": events.groupBy("property_id").agg(
+                F.sum(F.when(F.col("kind") == BOOKING, F.col("amount"))).alias("amount_sum"),
+                F.count_if(review).alias("review_rows"),
+                F.count_if(review & F.col("rating").isNotNull()).alias("rated_rows"),
+                F.sum(F.when(review, F.col("rating"))).alias("rating_sum"),
             ),
-            "booking_ids": valid.where(F.col("booking_id").isNotNull())
-            .select("property_id", "booking_id")
-            .dropDuplicates(["property_id", "booking_id"])
+            "ids": events.where(F.col("id").isNotNull())
+            .select("property_id", "kind", "id")
+            .dropDuplicates(["property_id", "kind", "id"])
             .groupBy("property_id")
-            .agg(F.count(F.lit(1)).alias("booking_count")),
-            "review_sums": live.groupBy("property_id").agg(
-                F.count(F.lit(1)).alias("review_rows"),
-                F.count("rating").alias("rated_rows"),
-                F.sum("rating").alias("rating_sum"),
+            .agg(
+                F.count_if(F.col("kind") == BOOKING).alias("booking_count"),
+                F.count_if(review).alias("review_count"),
             ),
-            "review_ids": live.where(F.col("review_id").isNotNull())
-            .select("property_id", "review_id")
-            .dropDuplicates(["property_id", "review_id"])
-            .groupBy("property_id")
-            .agg(F.count(F.lit(1)).alias("review_count")),
         }
 
     def run(self, bookings: DataFrame, reviews: DataFrame, after: Callable[[], None] | None = None) -> None:
@@ -143,8 +158,9 @@ class PerformanceTotals:
 
     def performance(self) -> DataFrame:
         """The performance table over everything folded in so far."""
-        booking_side = self.stored("booking_amounts").join(self.stored("booking_ids"), "property_id", "left")
-        review_side = self.stored("review_sums").join(self.stored("review_ids"), "property_id", "left")
+        totals = self.stored("sums").join(self.stored("ids"), "property_id", "left")
+        booking_side = totals.select("property_id", "booking_count", "amount_sum")
+        review_side = totals.select("property_id", "review_rows", "review_count", "rated_rows", "rating_sum")
         properties = catalog.read_published(self.spark, self.schema, "silver_properties")
         return performance.performance_from_sides(properties, booking_side, review_side).select(
             *schemas.PERFORMANCE_COLUMNS

@@ -96,7 +96,8 @@ def test_daily_bookings_stream_credits_late_rows_to_their_day(spark, landing):
     assert_frames_equal(got, want)
 
 
-def test_price_prediction_stream_ends_at_the_batch_table(spark, landing):
-    _, got = run_twice(spark, landing, streams.stream_price_prediction)
+@pytest.mark.parametrize("each_batch", [False, True])
+def test_price_prediction_stream_ends_at_the_batch_table(spark, landing, each_batch):
+    _, got = run_twice(spark, landing, streams.stream_price_prediction, publish_each_batch=each_batch)
     assert_frames_equal(got, jobs.gold_price_prediction(spark, data_dir("odd")), drop=AUDIT)
     assert got.where(F.col("_computed_at").isNull()).count() == 0
