@@ -15,7 +15,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -107,21 +106,6 @@ def materialize(
     return path
 
 
-def write_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:
-    """Replace one partition of a partitioned Parquet folder with `df` (idempotent).
-
-    Spark's dynamic partition overwrite replaces only the partition being written, so
-    writing the same partition again after a failure leaves exactly one copy of it.
-    """
-    (
-        df.withColumn(partition_col, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def read_published(spark: SparkSession, schema: str, name: str) -> DataFrame:
     """Read the current version of one published table of a schema.
 

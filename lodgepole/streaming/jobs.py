@@ -6,8 +6,7 @@ and destinations are tables fixed for the run.
 
 * Bronze ingest appends through Spark's file sink, whose commit log makes every file land
   exactly once across restarts.
-* Silver enrichment writes each micro-batch into its own `batch_id` partition with dynamic
-  partition overwrite, so a batch replayed after a failure replaces its earlier attempt.
+* Silver enrichment is a stream-static join appended through the same file sink.
 * Running totals are stateful streaming aggregations: the state store keeps the sums and
   the distinct ids, and each micro-batch (update mode) republishes only the groups it
   changed.  No watermark is set, so late rows are never dropped.
@@ -26,14 +25,10 @@ from lodgepole.functions.values import nights, valid_checkout
 from lodgepole.plans import current_state, layers, prediction
 from lodgepole.plans.activity import utc_date
 from lodgepole.sources import catalog, schemas
-from lodgepole.sources.catalog import write_partition
 from lodgepole.sources.tables import read_source
 from lodgepole.streaming.common import checkpoint_root, data_path, run_to_end, source_stream, stream_schema
 from lodgepole.streaming.totals import PerformanceTotals, run_update
 
-BATCH = "batch_id"
-
-
 def _resolve(source_dir: str, schema: str | None) -> str:
     return schema or stream_schema(source_dir)
 
@@ -75,42 +70,41 @@ def stream_silver_bookings(
 ) -> DataFrame:
     """Enrich arriving bookings with their listings and drop invalid stays as they arrive.
 
-    Each batch also records its valid_checkout passed and failed pair counts; their sums
-    are the running totals (`expectation_totals`).
+    A stream-static join pairs each booking with its listing rows; kept pairs are appended
+    through the file sink (exactly once).  A second, stateful query keeps the running
+    valid_checkout passed and failed pair counts (`expectation_totals`).
     """
     schema = _resolve(source_dir, schema)
+    root = checkpoint_root(spark, schema)
     listings = read_source(spark, source_dir, "listings")
+    pairs = layers.enriched_bookings(source_stream(spark, source_dir, "bookings", max_files_per_trigger), listings)
+    rule = valid_checkout()
+    kept = pairs.where(rule).withColumn("nights_stayed", nights()).select(
+        *[c for c in schemas.SILVER_BOOKING_COLUMNS if c != schemas.INGESTED_AT]
+    )
     rows_path = data_path(spark, schema, "silver_bookings")
-    counts_path = data_path(spark, schema, "silver_bookings_expectations")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        expectation = layers.valid_checkout_expectation()
-        kept = layers.silver_bookings(batch, listings, expectation)
-        write_partition(kept, rows_path, BATCH, str(batch_id))
-        got = expectation.counts()
-        counts = batch.sparkSession.createDataFrame(
-            [(expectation.name, got["passed"], got["failed"])], "expectation string, passed_rows bigint, failed_rows bigint"
-        )
-        write_partition(counts, counts_path, BATCH, str(batch_id))
-
     query = (
-        source_stream(spark, source_dir, "bookings", max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{checkpoint_root(spark, schema)}/silver_bookings")
+        kept.writeStream.format("parquet")
+        .option("path", rows_path)
+        .option("checkpointLocation", f"{root}/silver_bookings")
         .trigger(availableNow=True)
         .queryName(f"{schema}_silver_bookings")
         .start()
     )
     run_to_end(query)
-    return spark.read.parquet(rows_path).drop(BATCH)
+    counts = pairs.groupBy(F.lit(layers.VALID_CHECKOUT).alias("expectation")).agg(
+        F.count_if(rule).alias("passed_rows"), F.count_if(~rule).alias("failed_rows")
+    )
+    run_update(counts, schema, EXPECTATIONS, ["expectation"], f"{root}/{EXPECTATIONS}")
+    return spark.read.parquet(rows_path)
+
+
+EXPECTATIONS = "silver_bookings_expectations"
 
 
 def expectation_totals(spark: SparkSession, schema: str) -> DataFrame:
     """Running valid_checkout totals of the streaming silver bookings in `schema`."""
-    counts = spark.read.parquet(data_path(spark, schema, "silver_bookings_expectations"))
-    return counts.groupBy("expectation").agg(
-        F.sum("passed_rows").alias("passed_rows"), F.sum("failed_rows").alias("failed_rows")
-    )
+    return catalog.read_published(spark, schema, EXPECTATIONS)
 
 
 def stream_latest_bookings(
