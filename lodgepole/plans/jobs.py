@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgepole.functions.pricing import DOCUMENTED_RULES
 from lodgepole.operators.quality import expectation_counts as _expectation_counts
 from lodgepole.operators.quality import live_reviews as _live_reviews
-from lodgepole.plans import activity, layers, performance, prediction, quality, reports
+from lodgepole.plans import activity, current_state, layers, learned, performance, prediction, quality, refresh, reports
 from lodgepole.functions.values import valid_checkout
 from lodgepole.sources.tables import Sources, load_sources
 
@@ -354,15 +354,11 @@ DEFAULT_SCHEMA = "rental"
 
 def full_refresh(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Publish all seven layer tables into `schema`; returns rows stored per table."""
-    from lodgepole.plans import refresh
-
     return refresh.full_refresh(spark, source_dir, schema)
 
 
 def table_annotations(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Refresh `schema`, then list the comment and tags stored on each layer table."""
-    from lodgepole.plans import refresh
-
     refresh.full_refresh(spark, source_dir, schema)
     return refresh.table_annotations(spark, schema)
 
@@ -372,15 +368,11 @@ def table_annotations(spark: SparkSession, source_dir: str, schema: str = DEFAUL
 
 def bookings_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of every booking."""
-    from lodgepole.plans import current_state
-
     return current_state.bookings_current_state(load_sources(spark, source_dir).bookings)
 
 
 def reviews_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of every review."""
-    from lodgepole.plans import current_state
-
     return current_state.reviews_current_state(load_sources(spark, source_dir).reviews)
 
 
@@ -389,8 +381,6 @@ def reviews_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def learned_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-linear price model fitted on silver listings, scored on every complete listing."""
-    from lodgepole.plans import learned
-
     return learned.learned_price_model(build_layers(spark, source_dir).silver_properties)
 
 
