@@ -20,6 +20,7 @@ from lodgepole.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
+    """Every job taking (spark, source_dir) and returning a DataFrame, by name."""
     found = {}
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -32,6 +33,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the refresh, a job, or the job list."""
     parser = argparse.ArgumentParser(prog="lodgepole")
     sub = parser.add_subparsers(dest="command", required=True)
     ref = sub.add_parser("refresh", help="publish the seven layer tables into a schema")

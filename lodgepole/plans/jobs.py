@@ -76,6 +76,7 @@ class Layers:
 
 
 def build_layers(spark: SparkSession, source_dir: str) -> Layers:
+    """The layer DataFrames over the source tables in `source_dir`."""
     return Layers(load_sources(spark, source_dir))
 
 
@@ -196,44 +197,53 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings whose property_id matches no listing; the refresh loses them silently."""
     src = load_sources(spark, source_dir)
     return quality.orphan_bookings(src.bookings, src.listings)
 
 
 def orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews whose property_id matches no listing; they never reach a rating."""
     src = load_sources(spark, source_dir)
     return quality.orphan_reviews(src.reviews, src.listings)
 
 
 def unknown_destination_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings dropped from silver for a missing or unknown destination, with their valid bookings."""
     src = load_sources(spark, source_dir)
     return quality.unknown_destination_properties(src.listings, src.destinations, src.bookings)
 
 
 def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated booking, listing and review keys, exact repeats told from conflicting versions."""
     src = load_sources(spark, source_dir)
     return quality.duplicate_keys_report(src.bookings, src.listings, src.reviews)
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every declared column of the four source tables."""
     src = load_sources(spark, source_dir)
     return quality.null_profile(src.bookings, src.listings, src.reviews, src.destinations)
 
 
 def review_booking_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews whose property differs from that of the booking they cite."""
     src = load_sources(spark, source_dir)
     return quality.review_booking_mismatch(src.reviews, src.bookings)
 
 
 def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booking rows, distinct bookings and amount per status exactly as stored."""
     return quality.status_breakdown(load_sources(spark, source_dir).bookings)
 
 
 def cancellation_rate_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of silver bookings per property type whose status is a cancellation."""
     return quality.cancellation_rate_by_type(build_layers(spark, source_dir).silver_bookings)
 
 
 def rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live review rows per distinct rating value and their share."""
     return quality.rating_distribution(load_sources(spark, source_dir).reviews)
 
 
@@ -241,62 +251,77 @@ def rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_properties_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest-revenue properties for the revenue leaderboard."""
     return reports.top_properties_by_revenue(build_layers(spark, source_dir).performance)
 
 
 def revenue_by_property_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, bookings, listings, mean rating and mean price per property type."""
     return reports.revenue_by_property_type(build_layers(spark, source_dir).performance)
 
 
 def top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 destinations with the most bookings."""
     return reports.top_destinations(build_layers(spark, source_dir).performance)
 
 
 def recommendation_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Properties, mean listed and predicted price and mean gap per pricing label."""
     return reports.recommendation_distribution(build_layers(spark, source_dir).prediction)
 
 
 def high_demand_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 25 properties with a demand index above 1.5, busiest first."""
     return reports.high_demand_properties(build_layers(spark, source_dir).prediction)
 
 
 def kpi_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard figure: total stored revenue."""
     return reports.kpi_total_revenue(build_layers(spark, source_dir).performance)
 
 
 def kpi_property_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard figure: distinct properties in the performance table."""
     return reports.kpi_property_count(build_layers(spark, source_dir).performance)
 
 
 def kpi_average_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard figure: unweighted mean of per-property ratings."""
     return reports.kpi_average_rating(build_layers(spark, source_dir).performance)
 
 
 def revenue_by_type_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard series: unrounded revenue per property type, largest first."""
     return reports.revenue_by_type_series(build_layers(spark, source_dir).performance)
 
 
 def property_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard table: title, type, country, revenue, bookings and rating of every property."""
     return reports.property_listing(build_layers(spark, source_dir).performance)
 
 
 def destination_type_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, bookings and listings per destination and property type."""
     return reports.destination_type_revenue(build_layers(spark, source_dir).performance)
 
 
 def price_position_in_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each priced property's listed price against its segment's stored quartiles."""
     return reports.price_position_in_segment(build_layers(spark, source_dir).prediction)
 
 
 def pricing_model_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean absolute and signed gap between prediction and listed price per segment."""
     return reports.pricing_model_error(build_layers(spark, source_dir).prediction)
 
 
 def segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label counts and mean demand index per property type and destination."""
     return reports.segment_report(build_layers(spark, source_dir).prediction)
 
 
 def revenue_inflation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored revenue beside per-booking revenue per listing group."""
     lay = build_layers(spark, source_dir)
     revenues = performance.revenue_forms(
         lay.silver_properties, lay.silver_bookings, lay.sources.reviews, lay.sources.bookings
@@ -308,42 +333,51 @@ def revenue_inflation_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def property_booking_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per property: silver booking rows, distinct bookings, amount and nights."""
     return activity.property_booking_stats(build_layers(spark, source_dir).silver_bookings)
 
 
 def property_review_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per property: live review rows, distinct reviews, rated rows and mean rating."""
     return activity.property_review_stats(load_sources(spark, source_dir).reviews)
 
 
 def monthly_booking_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid booking rows, distinct bookings, nights and amount per check-in month."""
     src = load_sources(spark, source_dir)
     return activity.monthly_booking_trend(src.bookings, src.listings)
 
 
 def review_activity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live review rows, rated rows and mean rating per UTC month of creation."""
     return activity.review_activity_by_month(load_sources(spark, source_dir).reviews)
 
 
 def average_nightly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Realised nightly rate per property beside its listed price."""
     src = load_sources(spark, source_dir)
     return activity.average_nightly_rate(src.bookings, src.listings)
 
 
 def guest_booking_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per guest: distinct bookings and properties, nights and spend."""
     src = load_sources(spark, source_dir)
     return activity.guest_booking_summary(src.bookings, src.listings)
 
 
 def host_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per host: listings, distinct valid bookings, per-booking revenue and mean live rating."""
     lay = build_layers(spark, source_dir)
     return activity.host_performance(lay.silver_properties, lay.sources.bookings, lay.sources.reviews)
 
 
 def approx_distinct_guests_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct guests per destination (HyperLogLog++)."""
     return activity.approx_distinct_guests_by_destination(build_layers(spark, source_dir).silver_bookings)
 
 
 def approx_booking_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile booking amount per property type."""
     return activity.approx_booking_amount_quantiles(build_layers(spark, source_dir).silver_bookings)
 
 

@@ -67,6 +67,7 @@ def schema_generation(spark: SparkSession, schema: str) -> str:
 
 
 def table_exists(spark: SparkSession, schema: str, name: str) -> bool:
+    """Whether the catalog holds table `schema.name`."""
     return spark.catalog.tableExists(f"{_check_name(schema)}.{_check_name(name)}")
 
 
