@@ -1,8 +1,9 @@
 """Full refresh: recompute and publish the seven layer tables into one schema.
 
-Order: the three bronze tables, silver bookings, silver properties, gold performance,
-gold price prediction.  Each table is computed from the tables published before it in
-the same run and published atomically (see `lodgepole.sources.catalog`), with its comment
+Order: the three bronze tables, then silver bookings and silver properties, then gold
+performance, then gold price prediction; tables of the same level are published
+concurrently.  Each table is computed from the tables published before it in the same
+run and published atomically (see `lodgepole.sources.catalog`), with its comment
 and tags re-applied.  Source schemas are checked before anything is written, the
 valid_checkout pass and fail counts are appended to an expectation log, and bookings lost
 on the way to silver are published as a quarantine table.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -117,6 +119,16 @@ def full_refresh(
         return _run(spark, source_dir, schema, wanted, project, team, quarantine)
 
 
+# Dependency levels: every table reads only sources and tables of earlier levels, so the
+# tables of one level are published concurrently.
+LEVELS = [
+    ["bronze_bookings", "bronze_properties", "bronze_reviews"],
+    ["silver_bookings", "silver_properties"],
+    ["gold_property_performance"],
+    ["gold_price_prediction"],
+]
+
+
 def _run(spark, source_dir, schema, wanted, project, team, quarantine) -> DataFrame:
     quality.require_source_columns(quality.source_schema_check(spark, source_dir))
     run_id = uuid.uuid4().hex
@@ -130,10 +142,7 @@ def _run(spark, source_dir, schema, wanted, project, team, quarantine) -> DataFr
     def publish(name: str, df: DataFrame) -> None:
         catalog.materialize(spark, df, schema, name, infos[name], version=run_id)
 
-    counts: list[tuple[str, int]] = []
-    for name in LAYER_TABLES:
-        if name not in wanted:
-            continue
+    def build(name: str) -> int:
         if name == "bronze_bookings":
             publish(name, layers.bronze_bookings(read_source(spark, source_dir, "bookings"), run_at))
         elif name == "bronze_properties":
@@ -160,8 +169,19 @@ def _run(spark, source_dir, schema, wanted, project, team, quarantine) -> DataFr
                 stored("gold_property_performance"), stored("silver_properties"), computed_at=run_at
             )
             publish(name, pred)
-        counts.append((name, stored(name).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        return stored(name).count()
+
+    counts: dict[str, int] = {}
+    for level in LEVELS:
+        names = [n for n in level if n in wanted]
+        if not names:
+            continue
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            futures = {name: pool.submit(build, name) for name in names}
+            for name, future in futures.items():
+                counts[name] = future.result()
+    rows = [(name, counts[name]) for name in LAYER_TABLES if name in counts]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def _log_expectation(spark: SparkSession, schema: str, run_id: str, table: str, expectation) -> None:
