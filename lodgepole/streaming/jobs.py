@@ -27,7 +27,7 @@ from lodgepole.plans.activity import utc_date
 from lodgepole.sources import catalog, schemas
 from lodgepole.sources.tables import read_source
 from lodgepole.streaming.common import checkpoint_root, data_path, run_to_end, source_stream, stream_schema
-from lodgepole.streaming.totals import PerformanceTotals, run_update
+from lodgepole.streaming.totals import PerformanceTotals, run_all, start_update
 
 def _resolve(source_dir: str, schema: str | None) -> str:
     return schema or stream_schema(source_dir)
@@ -83,7 +83,7 @@ def stream_silver_bookings(
         *[c for c in schemas.SILVER_BOOKING_COLUMNS if c != schemas.INGESTED_AT]
     )
     rows_path = data_path(spark, schema, "silver_bookings")
-    query = (
+    rows = (
         kept.writeStream.format("parquet")
         .option("path", rows_path)
         .option("checkpointLocation", f"{root}/silver_bookings")
@@ -91,11 +91,10 @@ def stream_silver_bookings(
         .queryName(f"{schema}_silver_bookings")
         .start()
     )
-    run_to_end(query)
     counts = pairs.groupBy(F.lit(layers.VALID_CHECKOUT).alias("expectation")).agg(
         F.count_if(rule).alias("passed_rows"), F.count_if(~rule).alias("failed_rows")
     )
-    run_update(counts, schema, EXPECTATIONS, ["expectation"], f"{root}/{EXPECTATIONS}")
+    run_all([rows, start_update(counts, schema, EXPECTATIONS, ["expectation"], f"{root}/{EXPECTATIONS}")])
     return spark.read.parquet(rows_path)
 
 
@@ -165,8 +164,12 @@ def stream_property_bookings(
         .groupBy("property_id")
         .agg(F.count(F.lit(1)).alias("booking_count"))
     )
-    run_update(sums, schema, "property_booking_sums", ["property_id"], f"{root}/property_booking_sums")
-    run_update(distinct, schema, "property_booking_counts", ["property_id"], f"{root}/property_booking_counts")
+    run_all(
+        [
+            start_update(sums, schema, "property_booking_sums", ["property_id"], f"{root}/property_booking_sums"),
+            start_update(distinct, schema, "property_booking_counts", ["property_id"], f"{root}/property_booking_counts"),
+        ]
+    )
     return property_booking_totals(spark, schema)
 
 
@@ -208,8 +211,12 @@ def stream_daily_bookings(
         .groupBy("created_date")
         .agg(F.count(F.lit(1)).alias("booking_count"))
     )
-    run_update(sums, schema, "daily_booking_sums", ["created_date"], f"{root}/daily_booking_sums")
-    run_update(distinct, schema, "daily_booking_counts", ["created_date"], f"{root}/daily_booking_counts")
+    run_all(
+        [
+            start_update(sums, schema, "daily_booking_sums", ["created_date"], f"{root}/daily_booking_sums"),
+            start_update(distinct, schema, "daily_booking_counts", ["created_date"], f"{root}/daily_booking_counts"),
+        ]
+    )
     return daily_booking_totals(spark, schema)
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lodgepole.functions.values import is_live, valid_checkout
 from lodgepole.plans import layers, performance
@@ -63,16 +64,16 @@ def merge_changed_groups(schema: str, table: str, keys: list[str], after: Callab
     return process
 
 
-def run_update(
+def start_update(
     aggregated: DataFrame,
     schema: str,
     table: str,
     keys: list[str],
     checkpoint: str,
     after: Callable[[], None] | None = None,
-) -> None:
-    """Run an update-mode aggregation over the available input and merge its changes."""
-    query = (
+) -> StreamingQuery:
+    """Start an update-mode aggregation over the available input that merges its changes."""
+    return (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(merge_changed_groups(schema, table, keys, after))
         .option("checkpointLocation", checkpoint)
@@ -80,7 +81,12 @@ def run_update(
         .queryName(f"{schema}_{table}")
         .start()
     )
-    run_to_end(query)
+
+
+def run_all(queries: list[StreamingQuery]) -> None:
+    """Wait for independent queries started together; re-raise the first failure."""
+    for query in queries:
+        run_to_end(query)
 
 
 @dataclass
@@ -152,9 +158,15 @@ class PerformanceTotals:
         }
 
     def run(self, bookings: DataFrame, reviews: DataFrame, after: Callable[[], None] | None = None) -> None:
-        """Fold everything the two streams have available into the totals."""
-        for name, aggregated in self.aggregations(bookings, reviews).items():
-            run_update(aggregated, self.schema, self.table(name), ["property_id"], f"{self.checkpoints}/{self.table(name)}", after)
+        """Fold everything the two streams have available into the totals (both queries at once)."""
+        run_all(
+            [
+                start_update(
+                    aggregated, self.schema, self.table(name), ["property_id"], f"{self.checkpoints}/{self.table(name)}", after
+                )
+                for name, aggregated in self.aggregations(bookings, reviews).items()
+            ]
+        )
 
     def performance(self) -> DataFrame:
         """The performance table over everything folded in so far."""
