@@ -5,6 +5,16 @@ become broadcast joins (the size check happens on real shuffle sizes, with the s
 join as the fallback), skewed join partitions are split, and small shuffle partitions are
 coalesced.  Streaming state is kept in RocksDB so large distinct-id state spills to local
 disk.  Everything else is left to Spark's defaults or to the cluster's settings.
+
+Sizing for large inputs: the widest shuffles are the bookings-to-listings join of silver
+bookings and the (property, booking) partial aggregates; after column pruning they carry
+roughly a third of the bookings' bytes.  Set `spark.sql.shuffle.partitions` to about that
+shuffle size / 200 MB (for example 50,000 for a 10 TB shuffle) and let adaptive execution
+coalesce the many small shuffles of the per-property and per-segment steps.  Scans split
+files at `spark.sql.files.maxPartitionBytes` (128 MB by default), which suits Parquet
+row groups.  Nothing is broadcast unless Spark measures it below the broadcast threshold;
+the only broadcasts that stay small at any scale are the destination dimension (a fixed
+list of places) and the per-segment tables (one row per property type and destination).
 """
 
 from __future__ import annotations
