@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -80,6 +81,11 @@ def annotate(spark: SparkSession, schema: str, name: str, info: TableInfo) -> No
         spark.sql(f"ALTER TABLE {fq} SET TBLPROPERTIES ({props})")
 
 
+def _columns(struct: StructType) -> list[tuple[str, str]]:
+    """Names and types of a schema, ignoring nullability (Parquet stores every column nullable)."""
+    return [(f.name, f.dataType.simpleString()) for f in struct.fields]
+
+
 def materialize(
     spark: SparkSession,
     df: DataFrame,
@@ -95,8 +101,7 @@ def materialize(
     path = f"{root}/{name}/v_{version}"
     df.write.mode("errorifexists").parquet(path)
 
-    written_schema = spark.read.parquet(path).schema
-    if table_exists(spark, schema, name) and spark.table(fq).schema == written_schema:
+    if table_exists(spark, schema, name) and _columns(spark.table(fq).schema) == _columns(df.schema):
         spark.sql(f"ALTER TABLE {fq} SET LOCATION {_quote(path)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {fq}")
