@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgepole.functions.values import is_live, month_start, nights, valid_checkout
-from lodgepole.operators.percentiles import approx_group_stats
+from lodgepole.operators.percentiles import approx_group_stats, exact_group_stats
 from lodgepole.plans.performance import booking_side, mean_rating, review_side
 from lodgepole.plans.quality import listing_ids
 from lodgepole.plans.sqltext import LIVE_REVIEWS_CTE, SILVER_BOOKINGS_CTE, SILVER_PROPERTIES_CTE, VALID_BOOKINGS_CTE
@@ -337,3 +337,57 @@ SELECT m.property_type, m.destination_id, m.month, m.booking_rows, m.paid_nights
 FROM monthly m
 LEFT JOIN listed l ON m.property_type = l.property_type AND m.destination_id = l.destination_id"""
 )
+
+
+def review_response_latency(reviews: DataFrame, bookings: DataFrame, prompt_days: int = 14) -> DataFrame:
+    """Per UTC month of review creation: how many days after check-out guests write reviews.
+
+    Live reviews citing a booking are matched to that booking's latest check-out date among
+    its versions; days = UTC review date minus check-out.  Mean, exact median and 90th
+    percentile come from the distributed percentile operator; `prompt_share` is the share
+    written within `prompt_days` days.  Reviews dated before check-out count with negative
+    days, so data errors stay visible.
+    """
+    checkouts = (
+        bookings.where(F.col("booking_id").isNotNull())
+        .groupBy("booking_id")
+        .agg(F.max("check_out").alias("check_out"))
+        .where(F.col("check_out").isNotNull())
+    )
+    dated = (
+        reviews.where(is_live() & F.col("booking_id").isNotNull() & F.col("created_at").isNotNull())
+        .select("booking_id", utc_date("created_at").alias("review_date"))
+        .join(checkouts, "booking_id", "inner")
+        .select(
+            F.trunc("review_date", "month").alias("month"),
+            F.datediff("review_date", "check_out").cast("double").alias("days"),
+        )
+    )
+    stats = exact_group_stats(
+        dated, ["month"], "days", {"median_days": 0.5, "p90_days": 0.9}, mean_name="mean_days", rows_name="reviews"
+    )
+    prompt = dated.groupBy("month").agg(F.avg((F.col("days") <= prompt_days).cast("double")).alias("prompt_share"))
+    return stats.join(prompt, "month", "inner").select(
+        "month", F.col("reviews").cast("bigint").alias("reviews"), "mean_days", "median_days", "p90_days", "prompt_share"
+    )
+
+
+REVIEW_RESPONSE_LATENCY_SQL = (
+    "WITH "
+    + LIVE_REVIEWS_CTE
+    + """,
+checkouts AS (
+  SELECT booking_id, MAX(check_out) AS check_out FROM bookings
+  WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING MAX(check_out) IS NOT NULL
+),
+dated AS (
+  SELECT CAST(date_trunc('month', CAST(timezone('UTC', r.created_at) AS DATE)) AS DATE) AS month,
+         CAST(date_diff('day', c.check_out, CAST(timezone('UTC', r.created_at) AS DATE)) AS DOUBLE) AS days
+  FROM live_reviews r JOIN checkouts c ON r.booking_id = c.booking_id
+  WHERE r.created_at IS NOT NULL
+)
+SELECT month, COUNT(*) AS reviews, AVG(days) AS mean_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days,
+       AVG(CASE WHEN days <= 14 THEN 1.0 ELSE 0.0 END) AS prompt_share
+FROM dated GROUP BY month"""
+)

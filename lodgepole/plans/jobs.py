@@ -427,3 +427,9 @@ def segment_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 def listing_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Property ids whose listing rows disagree, with the attributes that differ."""
     return quality.listing_version_conflicts(load_sources(spark, source_dir).listings)
+
+
+def review_response_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from check-out to review per month of review creation."""
+    src = load_sources(spark, source_dir)
+    return activity.review_response_latency(src.reviews, src.bookings)
