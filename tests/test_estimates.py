@@ -84,3 +84,17 @@ def test_learned_job_scores_every_complete_listing(spark):
     silver = build_layers(spark, source).silver_properties
     assert out.count() == learned.complete_rows(silver).count()
     assert out.columns == ["property_id", "actual_price", "learned_price"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_learned_job_meets_its_quality_rule(spark, folder):
+    source = data_dir(folder)
+    out = jobs.learned_price_model(spark, source)
+    assert out.where(F.col("learned_price").isNull() | (F.col("learned_price") <= 0)).count() == 0
+    silver = build_layers(spark, source).silver_properties
+    baseline = learned.complete_rows(silver).join(
+        prediction.segment_benchmarks(silver), ["property_type", "destination_id"]
+    ).select(F.col("base_price").alias("actual_price"), "avg_price_by_segment")
+    model_error = learned.median_relative_error(out, "learned_price").collect()[0][0]
+    baseline_error = learned.median_relative_error(baseline, "avg_price_by_segment").collect()[0][0]
+    assert model_error <= baseline_error + 0.01
