@@ -391,3 +391,56 @@ SELECT month, COUNT(*) AS reviews, AVG(days) AS mean_days,
        AVG(CASE WHEN days <= 14 THEN 1.0 ELSE 0.0 END) AS prompt_share
 FROM dated GROUP BY month"""
 )
+
+
+def destination_occupancy(bookings: DataFrame, listings: DataFrame, silver_properties_df: DataFrame) -> DataFrame:
+    """Per destination and check-in month: booked nights against the nights on offer.
+
+    Nights of valid bookings are credited to their check-in month; the offer is the number
+    of distinct listed properties of the destination times the days of that month, so
+    occupancy shows seasonal peaks that segment prices do not react to.  A property listed
+    under two destinations counts for both.
+    """
+    places = (
+        silver_properties_df.select("property_id", "destination_id")
+        .where(F.col("property_id").isNotNull() & F.col("destination_id").isNotNull())
+        .distinct()
+    )
+    listed = places.groupBy("destination_id").agg(F.count(F.lit(1)).alias("listed_properties"))
+    monthly = (
+        valid_bookings(bookings, listings)
+        .join(places, "property_id", "inner")
+        .withColumn("month", month_start(F.col("check_in")))
+        .groupBy("destination_id", "month")
+        .agg(F.count(F.lit(1)).alias("booking_rows"), F.sum(nights()).cast("bigint").alias("booked_nights"))
+    )
+    days = F.dayofmonth(F.last_day(F.col("month")))
+    return monthly.join(listed, "destination_id", "inner").select(
+        "destination_id",
+        "month",
+        "booking_rows",
+        "booked_nights",
+        "listed_properties",
+        (F.col("booked_nights") / (F.col("listed_properties") * days)).alias("occupancy"),
+    )
+
+
+DESTINATION_OCCUPANCY_SQL = (
+    "WITH "
+    + ",\n".join([SILVER_PROPERTIES_CTE, VALID_BOOKINGS_CTE])
+    + """,
+places AS (
+  SELECT DISTINCT property_id, destination_id FROM silver_properties
+  WHERE property_id IS NOT NULL AND destination_id IS NOT NULL
+),
+listed AS (SELECT destination_id, COUNT(*) AS listed_properties FROM places GROUP BY destination_id),
+monthly AS (
+  SELECT p.destination_id, CAST(date_trunc('month', b.check_in) AS DATE) AS month,
+         COUNT(*) AS booking_rows, SUM(date_diff('day', b.check_in, b.check_out)) AS booked_nights
+  FROM valid_bookings b JOIN places p ON b.property_id = p.property_id
+  GROUP BY 1, 2
+)
+SELECT m.destination_id, m.month, m.booking_rows, m.booked_nights, l.listed_properties,
+       m.booked_nights / (l.listed_properties * day(last_day(m.month))) AS occupancy
+FROM monthly m JOIN listed l ON m.destination_id = l.destination_id"""
+)

@@ -433,3 +433,9 @@ def review_response_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from check-out to review per month of review creation."""
     src = load_sources(spark, source_dir)
     return activity.review_response_latency(src.reviews, src.bookings)
+
+
+def destination_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked nights per destination and check-in month against the nights on offer."""
+    lay = build_layers(spark, source_dir)
+    return activity.destination_occupancy(lay.sources.bookings, lay.sources.listings, lay.silver_properties)
