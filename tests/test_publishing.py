@@ -63,13 +63,16 @@ def test_second_refresh_stores_the_same_rows_and_keeps_tags(spark, refreshed):
     assert log.select("run_id").distinct().count() == 2
 
 
-def test_rerun_after_a_stopped_refresh_matches_an_uninterrupted_one(spark, refreshed):
+@pytest.mark.parametrize("written", [0, 3, 6])
+def test_rerun_after_a_stopped_refresh_matches_an_uninterrupted_one(spark, refreshed, written):
     schema = fresh_schema("t_restart")
     src = data_dir(SMALL)
-    refresh.full_refresh(spark, src, schema, tables=refresh.LAYER_TABLES[:3])
-    # Files of a version whose write stopped before the table was pointed at it.
+    if written:
+        refresh.full_refresh(spark, src, schema, tables=refresh.LAYER_TABLES[:written])
+    # Files of a version of the next table whose write stopped before the table was
+    # pointed at it.
     root = catalog.ensure_schema(spark, schema)
-    load_sources(spark, src).listings.write.parquet(f"{root}/silver_bookings/v_stopped")
+    load_sources(spark, src).listings.write.parquet(f"{root}/{refresh.LAYER_TABLES[written]}/v_stopped")
     counts = {r.table_name: r.row_count for r in refresh.full_refresh(spark, src, schema).collect()}
     assert counts == refreshed[1]
     for name in refresh.LAYER_TABLES:
