@@ -101,9 +101,13 @@ def materialize(
     path = f"{root}/{name}/v_{version}"
     df.write.mode("errorifexists").parquet(path)
 
-    if table_exists(spark, schema, name) and _columns(spark.table(fq).schema) == _columns(df.schema):
+    exists = table_exists(spark, schema, name)
+    if exists and spark.catalog.getTable(fq).tableType != "EXTERNAL":
+        raise ValueError(f"{fq} is a managed table not published by this library; refusing to replace it")
+    if exists and _columns(spark.table(fq).schema) == _columns(df.schema):
         spark.sql(f"ALTER TABLE {fq} SET LOCATION {_quote(path)}")
     else:
+        # Published tables are external, so dropping one removes only its catalog entry.
         spark.sql(f"DROP TABLE IF EXISTS {fq}")
         spark.catalog.createTable(fq, path=path, source="parquet")
     spark.sql(f"REFRESH TABLE {fq}")

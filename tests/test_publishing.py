@@ -165,3 +165,12 @@ def test_published_tables_use_declared_column_order(spark, refreshed):
     assert catalog.read_published(spark, schema, "silver_properties").columns == schemas.SILVER_PROPERTY_COLUMNS
     assert catalog.read_published(spark, schema, "gold_price_prediction").columns == schemas.PREDICTION_COLUMNS
     assert os.path.basename(catalog.ensure_schema(spark, schema)).startswith(schema)
+
+
+def test_publishing_never_replaces_a_managed_table(spark):
+    schema = fresh_schema("t_managed")
+    catalog.ensure_schema(spark, schema)
+    spark.range(3).write.saveAsTable(f"{schema}.kept")
+    with pytest.raises(ValueError, match="managed table"):
+        catalog.materialize(spark, spark.range(5), schema, "kept")
+    assert spark.table(f"{schema}.kept").count() == 3
