@@ -42,7 +42,7 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 def fit_price_model(silver_properties_df: DataFrame, max_iter: int = 100, reg_param: float = 0.001) -> PipelineModel:
     """Fit the log-price model on listings with a positive price and complete features."""
-    train = _features(complete_rows(silver_properties_df).where(F.col("base_price") > 0)).withColumn(
+    train = _features(training_rows(silver_properties_df)).withColumn(
         "_label", F.log(F.col("base_price"))
     )
     stages = [
@@ -64,8 +64,21 @@ def score_prices(model: PipelineModel, silver_properties_df: DataFrame) -> DataF
     )
 
 
+def training_rows(silver_properties_df: DataFrame) -> DataFrame:
+    """Listings the model learns from: complete features and a positive price."""
+    return complete_rows(silver_properties_df).where(F.col("base_price") > 0)
+
+
 def learned_price_model(silver_properties_df: DataFrame) -> DataFrame:
-    """Fit on the listings and score every listing with complete attributes."""
+    """Fit on the listings and score every listing with complete attributes.
+
+    With nothing to learn from (no complete listing with a positive price) there is no
+    model, and no listing gets a learned price.
+    """
+    if training_rows(silver_properties_df).isEmpty():
+        return silver_properties_df.sparkSession.createDataFrame(
+            [], "property_id bigint, actual_price double, learned_price double"
+        )
     return score_prices(fit_price_model(silver_properties_df), silver_properties_df)
 
 

@@ -6,8 +6,9 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+import golden
 from lodgepole.plans import activity, jobs, learned, prediction
-from lodgepole.plans.jobs import build_layers
+from lodgepole.plans.jobs import Layers, build_layers
 
 
 def rank_ok(values: list[float], v: float, q: float, tolerance: float = 0.01) -> bool:
@@ -98,3 +99,10 @@ def test_learned_job_meets_its_quality_rule(spark, folder):
     model_error = learned.median_relative_error(out, "learned_price").collect()[0][0]
     baseline_error = learned.median_relative_error(baseline, "avg_price_by_segment").collect()[0][0]
     assert model_error <= baseline_error + 0.01
+
+
+def test_learned_model_on_listings_without_prices(spark):
+    rows = [r[:5] + (None,) + r[6:] for r in golden.listing_rows()]
+    lay = Layers(golden.sources(spark, listings=rows))
+    out = learned.learned_price_model(lay.silver_properties)
+    assert out.count() == 0 and out.columns == ["property_id", "actual_price", "learned_price"]
