@@ -10,8 +10,10 @@ and destinations are tables fixed for the run.
 * Running totals are stateful streaming aggregations: the state store keeps the sums and
   the distinct ids, and each micro-batch (update mode) republishes only the groups it
   changed.  No watermark is set, so late rows are never dropped.
-* The current-state and price tables are upserted or recomputed from checkpointed state
-  after each micro-batch through foreachBatch; replays are idempotent.
+* The current state of bookings is merge-on-read: versions are appended through the file
+  sink and the latest version per key is taken when read.
+* The price table is recomputed from checkpointed per-property state; replays are
+  idempotent.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lodgepole.functions.values import nights, valid_checkout
@@ -109,28 +112,39 @@ def expectation_totals(spark: SparkSession, schema: str) -> DataFrame:
 def stream_latest_bookings(
     spark: SparkSession, source_dir: str, schema: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Upsert arriving booking versions so each booking_id shows its latest known version."""
-    schema = _resolve(source_dir, schema)
-    table = "bookings_current_state"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changes = batch.where(F.col(current_state.BOOKING_KEY).isNotNull())
-        if catalog.table_exists(session, schema, table):
-            current_state.upsert(session, schema, table, changes, current_state.BOOKING_KEY)
-        else:
-            current_state.publish_current_state(session, schema, table, current_state.bookings_current_state(changes))
+    """Keep every booking_id at its latest known version while booking versions stream in.
 
+    Merge on read: each micro-batch appends its versions through the file sink (exactly
+    once, cost of the batch only), and the current state is the latest version per
+    booking_id over that log (`current_bookings`), an aggregate that combines map-side.
+    An older version arriving after a newer one never wins, whatever the arrival order.
+    """
+    schema = _resolve(source_dir, schema)
+    path = data_path(spark, schema, BOOKING_VERSIONS)
     query = (
         source_stream(spark, source_dir, "bookings", max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{checkpoint_root(spark, schema)}/{table}")
+        .where(F.col(current_state.BOOKING_KEY).isNotNull())
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", f"{checkpoint_root(spark, schema)}/{BOOKING_VERSIONS}")
         .trigger(availableNow=True)
-        .queryName(f"{schema}_{table}")
+        .queryName(f"{schema}_{BOOKING_VERSIONS}")
         .start()
     )
     run_to_end(query)
-    return catalog.read_published(spark, schema, table)
+    return current_bookings(spark, schema)
+
+
+BOOKING_VERSIONS = "booking_versions"
+
+
+def current_bookings(spark: SparkSession, schema: str) -> DataFrame:
+    """The current state of every booking from the streamed version log of `schema`."""
+    try:
+        versions = spark.read.parquet(data_path(spark, schema, BOOKING_VERSIONS))
+    except AnalysisException:
+        versions = spark.createDataFrame([], schemas.BOOKINGS)
+    return current_state.bookings_current_state(versions)
 
 
 def stream_property_bookings(
