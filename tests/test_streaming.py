@@ -73,11 +73,13 @@ def test_silver_stream_and_its_running_expectation_totals(spark, landing):
 
 
 def test_latest_bookings_stream_holds_the_current_state(spark, landing):
-    _, got = run_twice(spark, landing, streams.stream_latest_bookings)
+    schema, got = run_twice(spark, landing, streams.stream_latest_bookings)
     want = jobs.bookings_current_state(spark, data_dir("odd"))
     ordering = ["booking_id", "updated_at", "created_at"]
     assert got.count() == want.count()
     assert_frames_equal(got.select(*ordering), want.select(*ordering))
+    compacted = streams.publish_current_bookings(spark, schema)
+    assert_frames_equal(compacted.select(*ordering), want.select(*ordering))
 
 
 def test_property_bookings_stream_equals_the_batch_stats(spark, landing):
