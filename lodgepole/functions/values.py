@@ -29,8 +29,8 @@ def is_live(is_deleted: str = "is_deleted") -> Column:
 
 
 def normalized_status(status: str = "status") -> Column:
-    """Status trimmed of blanks and lower-cased, so 'Cancelled ' equals 'cancelled'."""
-    return F.lower(F.trim(F.col(status)))
+    """Status without surrounding white space and in lower case, so 'Cancelled ' equals 'cancelled'."""
+    return F.lower(F.regexp_replace(F.col(status), r"^\s+|\s+$", ""))
 
 
 def month_start(ts: Column) -> Column:

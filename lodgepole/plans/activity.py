@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgepole.functions.values import is_live, month_start, nights, valid_checkout
+from lodgepole.functions.values import is_live, month_start, nights, normalized_status, valid_checkout
 from lodgepole.operators.percentiles import approx_group_stats, exact_group_stats
-from lodgepole.plans.performance import booking_side, mean_rating, review_side
+from lodgepole.plans.current_state import bookings_current_state
+from lodgepole.plans.performance import mean_rating, review_side
 from lodgepole.plans.quality import listing_ids
 from lodgepole.plans.sqltext import LIVE_REVIEWS_CTE, SILVER_BOOKINGS_CTE, SILVER_PROPERTIES_CTE, VALID_BOOKINGS_CTE
 
@@ -26,9 +27,12 @@ def valid_bookings(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     return bookings.where(valid_checkout()).join(listing_ids(listings), "property_id", "left_semi")
 
 
-def property_booking_stats(silver_bookings_df: DataFrame) -> DataFrame:
-    """Per property of silver bookings: rows, distinct bookings, amount sum and nights sum."""
-    return booking_side(silver_bookings_df).select(
+def property_booking_stats(bookings_per_property: DataFrame) -> DataFrame:
+    """Per property of silver bookings: rows, distinct bookings, amount sum and nights sum.
+
+    The input comes from `performance.booking_totals` or `performance.booking_side`.
+    """
+    return bookings_per_property.select(
         "property_id",
         F.col("booking_rows").cast("bigint"),
         "booking_count",
@@ -78,8 +82,9 @@ def average_nightly_rate(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """Per property: paid nights, amount, realised nightly rate and the listed base price.
 
     The base price is reported only when the property's listing rows agree on one value.
+    Bookings are summed per property before they meet the listings.
     """
-    valid = valid_bookings(bookings, listings)
+    valid = bookings.where(valid_checkout() & F.col("property_id").isNotNull())
     paid = F.col("total_amount").isNotNull()
     per_property = valid.groupBy("property_id").agg(
         F.coalesce(F.sum(F.when(paid, nights())), F.lit(0)).cast("bigint").alias("paid_nights"),
@@ -91,7 +96,7 @@ def average_nightly_rate(bookings: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(F.min("base_price").alias("_lo"), F.max("base_price").alias("_hi"))
         .select("property_id", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("base_price"))
     )
-    return per_property.join(prices, "property_id", "left").select(
+    return per_property.join(prices, "property_id").select(
         "property_id",
         "paid_nights",
         "amount_sum",
@@ -396,7 +401,8 @@ FROM dated GROUP BY month"""
 def destination_occupancy(bookings: DataFrame, listings: DataFrame, silver_properties_df: DataFrame) -> DataFrame:
     """Per destination and check-in month: booked nights against the nights on offer.
 
-    Nights of valid bookings are credited to their check-in month; the offer is the number
+    Only the latest version of each booking counts, and none that is cancelled.  Nights of
+    valid bookings are credited to their check-in month; the offer is the number
     of distinct listed properties of the destination times the days of that month, so
     occupancy shows seasonal peaks that segment prices do not react to.  A property listed
     under two destinations counts for both.
@@ -408,7 +414,8 @@ def destination_occupancy(bookings: DataFrame, listings: DataFrame, silver_prope
     )
     listed = places.groupBy("destination_id").agg(F.count(F.lit(1)).alias("listed_properties"))
     monthly = (
-        valid_bookings(bookings, listings)
+        valid_bookings(bookings_current_state(bookings), listings)
+        .where(F.coalesce(normalized_status() != "cancelled", F.lit(True)))
         .join(places, "property_id", "inner")
         .withColumn("month", month_start(F.col("check_in")))
         .groupBy("destination_id", "month")
@@ -423,24 +430,3 @@ def destination_occupancy(bookings: DataFrame, listings: DataFrame, silver_prope
         "listed_properties",
         (F.col("booked_nights") / (F.col("listed_properties") * days)).alias("occupancy"),
     )
-
-
-DESTINATION_OCCUPANCY_SQL = (
-    "WITH "
-    + ",\n".join([SILVER_PROPERTIES_CTE, VALID_BOOKINGS_CTE])
-    + """,
-places AS (
-  SELECT DISTINCT property_id, destination_id FROM silver_properties
-  WHERE property_id IS NOT NULL AND destination_id IS NOT NULL
-),
-listed AS (SELECT destination_id, COUNT(*) AS listed_properties FROM places GROUP BY destination_id),
-monthly AS (
-  SELECT p.destination_id, CAST(date_trunc('month', b.check_in) AS DATE) AS month,
-         COUNT(*) AS booking_rows, SUM(date_diff('day', b.check_in, b.check_out)) AS booked_nights
-  FROM valid_bookings b JOIN places p ON b.property_id = p.property_id
-  GROUP BY 1, 2
-)
-SELECT m.destination_id, m.month, m.booking_rows, m.booked_nights, l.listed_properties,
-       m.booked_nights / (l.listed_properties * day(last_day(m.month))) AS occupancy
-FROM monthly m JOIN listed l ON m.destination_id = l.destination_id"""
-)

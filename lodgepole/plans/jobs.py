@@ -46,17 +46,21 @@ class Layers:
     def silver_properties(self) -> DataFrame:
         return layers.silver_properties(self.sources.listings, self.sources.destinations)
 
+    @cached_property
+    def booking_totals(self) -> DataFrame:
+        return performance.booking_totals(self.sources.bookings, self.sources.listings)
+
     @cached_property
     def performance(self) -> DataFrame:
         return performance.gold_property_performance(
-            self.silver_properties, self.silver_bookings, self.sources.reviews
+            self.silver_properties, self.booking_totals, self.sources.reviews
         )
 
     @cached_property
     def performance_per_booking(self) -> DataFrame:
         return performance.gold_property_performance(
             self.silver_properties,
-            self.silver_bookings,
+            self.booking_totals,
             self.sources.reviews,
             revenue=performance.PER_BOOKING,
             bookings_df=self.sources.bookings,
@@ -324,7 +328,7 @@ def revenue_inflation_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored revenue beside per-booking revenue per listing group."""
     lay = build_layers(spark, source_dir)
     revenues = performance.revenue_forms(
-        lay.silver_properties, lay.silver_bookings, lay.sources.reviews, lay.sources.bookings
+        lay.silver_properties, lay.booking_totals, lay.sources.reviews, lay.sources.bookings
     )
     return reports.revenue_inflation_check(revenues)
 
@@ -334,7 +338,7 @@ def revenue_inflation_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def property_booking_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per property: silver booking rows, distinct bookings, amount and nights."""
-    return activity.property_booking_stats(build_layers(spark, source_dir).silver_bookings)
+    return activity.property_booking_stats(build_layers(spark, source_dir).booking_totals)
 
 
 def property_review_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _features(df: DataFrame) -> DataFrame:
         {
             "_type": F.coalesce(F.lower(F.trim(F.col("property_type"))), F.lit("")),
             "_place": F.col("destination_id").cast("string"),
-            "_rooms": F.least(F.col("bedrooms"), F.lit(8)).cast("string"),
+            "_rooms": F.col("bedrooms").cast("string"),
             "_baths": F.col("bathrooms").cast("double"),
             "_guests": F.col("max_guests").cast("double"),
         }
@@ -60,7 +60,7 @@ def score_prices(model: PipelineModel, silver_properties_df: DataFrame) -> DataF
     return scored.select(
         "property_id",
         F.col("base_price").alias("actual_price"),
-        F.round(F.exp(F.col("_log_price")), 2).alias("learned_price"),
+        F.exp(F.col("_log_price")).alias("learned_price"),
     )
 
 

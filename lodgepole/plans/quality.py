@@ -288,8 +288,8 @@ CANCELLATION_RATE_BY_TYPE_SQL = (
     + SILVER_BOOKINGS_CTE
     + """
 SELECT property_type, COUNT(*) AS booking_rows,
-       COUNT(*) FILTER (WHERE lower(trim(status)) = 'cancelled') AS cancelled_rows,
-       (COUNT(*) FILTER (WHERE lower(trim(status)) = 'cancelled'))::DOUBLE / COUNT(*) AS cancelled_share
+       COUNT(*) FILTER (WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'cancelled') AS cancelled_rows,
+       (COUNT(*) FILTER (WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'cancelled'))::DOUBLE / COUNT(*) AS cancelled_share
 FROM silver_bookings GROUP BY property_type"""
 )
 

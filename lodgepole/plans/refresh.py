@@ -161,7 +161,7 @@ def _run(spark, source_dir, schema, wanted, project, team, quarantine) -> DataFr
             publish(name, layers.silver_properties(stored("bronze_properties"), destinations))
         elif name == "gold_property_performance":
             perf = performance.gold_property_performance(
-                stored("silver_properties"), stored("silver_bookings"), stored("bronze_reviews")
+                stored("silver_properties"), performance.booking_side(stored("silver_bookings")), stored("bronze_reviews")
             )
             publish(name, perf)
         elif name == "gold_price_prediction":

@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgepole.functions.pricing import OPTIMALLY_PRICED, OVERPRICED, UNDERPRICED
-from lodgepole.plans.performance import PER_BOOKING_CTE, PERFORMANCE_CTE
-from lodgepole.plans.prediction import MODEL_CTES
-from lodgepole.plans.sqltext import SILVER_BOOKINGS_CTE, SILVER_PROPERTIES_CTE, round_half_away
 
 
 def top_properties_by_revenue(perf: DataFrame, n: int = 20) -> DataFrame:
@@ -210,134 +207,3 @@ def revenue_inflation_check(revenues: DataFrame) -> DataFrame:
             "inflation"
         ),
     )
-
-
-# ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
-
-_PERF_WITH = "WITH " + ",\n".join([SILVER_PROPERTIES_CTE, SILVER_BOOKINGS_CTE, PERFORMANCE_CTE])
-
-TOP_PROPERTIES_BY_REVENUE_SQL = (
-    _PERF_WITH
-    + f"""
-SELECT property_id, title, property_type, destination, country, booking_count,
-       {round_half_away("total_revenue", 2)} AS total_revenue, avg_review_rating, avg_base_price
-FROM perf
-ORDER BY 7 DESC NULLS LAST, property_id ASC NULLS LAST, title ASC NULLS LAST
-LIMIT 20"""
-)
-
-REVENUE_BY_PROPERTY_TYPE_SQL = (
-    _PERF_WITH
-    + f"""
-SELECT property_type, COUNT(*) AS num_properties, SUM(booking_count) AS total_bookings,
-       {round_half_away("SUM(total_revenue)", 2)} AS total_revenue,
-       {round_half_away("AVG(avg_review_rating)", 2)} AS avg_rating,
-       {round_half_away("AVG(avg_base_price)", 2)} AS avg_price
-FROM perf GROUP BY property_type
-ORDER BY 4 DESC NULLS LAST, property_type ASC NULLS LAST"""
-)
-
-TOP_DESTINATIONS_SQL = (
-    _PERF_WITH
-    + f"""
-SELECT destination, country, COUNT(*) AS num_properties, SUM(booking_count) AS total_bookings,
-       {round_half_away("SUM(total_revenue)", 2)} AS total_revenue,
-       {round_half_away("AVG(avg_review_rating)", 2)} AS avg_rating
-FROM perf GROUP BY destination, country
-ORDER BY total_bookings DESC NULLS LAST, destination ASC NULLS LAST, country ASC NULLS LAST
-LIMIT 15"""
-)
-
-KPI_TOTAL_REVENUE_SQL = _PERF_WITH + "\nSELECT SUM(total_revenue) AS total_revenue FROM perf"
-KPI_PROPERTY_COUNT_SQL = _PERF_WITH + "\nSELECT COUNT(DISTINCT property_id) AS property_count FROM perf"
-KPI_AVERAGE_RATING_SQL = _PERF_WITH + "\nSELECT AVG(avg_review_rating) AS avg_rating FROM perf"
-
-REVENUE_BY_TYPE_SERIES_SQL = (
-    _PERF_WITH
-    + """
-SELECT property_type, SUM(total_revenue) AS total_revenue FROM perf GROUP BY property_type
-ORDER BY total_revenue DESC NULLS LAST, property_type ASC NULLS LAST"""
-)
-
-PROPERTY_LISTING_SQL = (
-    _PERF_WITH
-    + "\nSELECT title, property_type, country, total_revenue, booking_count, avg_review_rating FROM perf"
-)
-
-DESTINATION_TYPE_REVENUE_SQL = (
-    _PERF_WITH
-    + """
-SELECT destination, country, property_type, COUNT(*) AS num_properties,
-       SUM(booking_count) AS total_bookings, SUM(total_revenue) AS total_revenue
-FROM perf GROUP BY destination, country, property_type"""
-)
-
-RECOMMENDATION_DISTRIBUTION_SQL = (
-    MODEL_CTES
-    + f"""
-SELECT pricing_recommendation, COUNT(*) AS property_count,
-       {round_half_away("AVG(avg_base_price)", 2)} AS avg_actual_price,
-       {round_half_away("AVG(predicted_optimal_price)", 2)} AS avg_predicted_price,
-       {round_half_away("AVG(predicted_optimal_price - avg_base_price)", 2)} AS avg_price_gap
-FROM labelled GROUP BY pricing_recommendation
-ORDER BY property_count DESC, pricing_recommendation ASC"""
-)
-
-HIGH_DEMAND_PROPERTIES_SQL = (
-    MODEL_CTES
-    + """
-SELECT property_id, title, property_type, destination, avg_base_price AS actual_price,
-       predicted_optimal_price, demand_index, avg_review_rating, pricing_recommendation
-FROM labelled WHERE demand_index > 1.5
-ORDER BY demand_index DESC NULLS LAST, property_id ASC NULLS LAST, title ASC NULLS LAST
-LIMIT 25"""
-)
-
-PRICE_POSITION_IN_SEGMENT_SQL = (
-    MODEL_CTES
-    + f"""
-, stored AS (
-  SELECT property_id, avg_base_price AS actual_price,
-         {round_half_away("p25_price", 2)} AS benchmark_p25_price,
-         {round_half_away("p75_price", 2)} AS benchmark_p75_price
-  FROM labelled
-)
-SELECT property_id, actual_price, benchmark_p25_price, benchmark_p75_price,
-       CASE WHEN actual_price IS NULL OR benchmark_p25_price IS NULL OR benchmark_p75_price IS NULL THEN NULL
-            WHEN actual_price < benchmark_p25_price THEN 'below_p25'
-            WHEN actual_price > benchmark_p75_price THEN 'above_p75'
-            ELSE 'within' END AS position
-FROM stored"""
-)
-
-PRICING_MODEL_ERROR_SQL = (
-    MODEL_CTES
-    + """
-SELECT property_type, destination,
-       COUNT(*) FILTER (WHERE avg_base_price IS NOT NULL AND predicted_optimal_price IS NOT NULL) AS priced_rows,
-       AVG(abs(predicted_optimal_price - avg_base_price)) AS mean_abs_gap,
-       AVG(predicted_optimal_price - avg_base_price) AS mean_gap
-FROM labelled GROUP BY property_type, destination"""
-)
-
-SEGMENT_REPORT_SQL = (
-    MODEL_CTES
-    + """
-SELECT property_type, destination, COUNT(*) AS property_count,
-       COUNT(*) FILTER (WHERE pricing_recommendation = 'UNDERPRICED') AS underpriced,
-       COUNT(*) FILTER (WHERE pricing_recommendation = 'OPTIMALLY PRICED') AS optimally_priced,
-       COUNT(*) FILTER (WHERE pricing_recommendation = 'OVERPRICED') AS overpriced,
-       AVG(demand_index) AS avg_demand_index
-FROM labelled GROUP BY property_type, destination"""
-)
-
-REVENUE_INFLATION_CHECK_SQL = (
-    "WITH "
-    + ",\n".join([SILVER_PROPERTIES_CTE, SILVER_BOOKINGS_CTE, PERFORMANCE_CTE, PER_BOOKING_CTE])
-    + """
-SELECT perf.property_id, perf.title, perf.total_revenue AS as_joined_revenue,
-       COALESCE(pb.amount, 0) AS per_booking_revenue,
-       CASE WHEN COALESCE(pb.amount, 0) <> 0 THEN perf.total_revenue / pb.amount END AS inflation
-FROM perf LEFT JOIN per_booking pb ON perf.property_id = pb.property_id"""
-)

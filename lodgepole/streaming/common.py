@@ -14,33 +14,32 @@ def stream_table(
     spark: SparkSession,
     folder: str,
     name: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
 ) -> DataFrame:
     """Read the Parquet files of source table `name` arriving in `folder` as a stream.
 
     The declared source schema is applied, so a file missing a column fails the batch.
-    `file_glob` picks the table's files when several tables share one folder; `recursive`
-    also reads files in subfolders (for example one subfolder per load).
+    `folder` may be a path pattern; `recursive` also reads files in subfolders (for example one subfolder per load).
     """
     reader = spark.readStream.schema(schemas.SOURCES[name])
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
 
 
 def source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of one source table whose files in `source_dir` are named `<name>*.parquet`.
+    """Stream of one source table: `<name>.parquet` and `<name>-*.parquet`, each a file or a folder.
 
-    New files of the table (for example bookings-0002.parquet) dropped into the folder are
-    picked up by the next run; files already processed are skipped by the checkpoint.
+    New files of the table (for example bookings-0002.parquet, or a part added to the folder)
+    are picked up by the next run; files already processed are skipped by the checkpoint.
+    A missing table is an error, not an empty stream.
     """
-    return stream_table(spark, source_dir, name, f"{name}*.parquet", max_files_per_trigger)
+    files = f"{source_dir.rstrip('/')}/{{{name},{name}-*}}.parquet"
+    spark.read.schema(schemas.SOURCES[name]).parquet(files)  # raises if nothing matches
+    return stream_table(spark, files, name, max_files_per_trigger)
 
 
 def stream_schema(source_dir: str, prefix: str = "rental_stream") -> str:

@@ -15,9 +15,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import golden
+import plain
 from lodgepole.functions.values import valid_checkout
 from lodgepole.operators.quality import expectation_counts
-from lodgepole.plans import layers, performance, prediction
+from lodgepole.plans import layers, prediction
 from lodgepole.plans.jobs import Layers
 from lodgepole.sources.tables import load_sources
 
@@ -64,12 +65,11 @@ def build(spark, ls, bs, rs):
     bs=st.lists(booking, max_size=14),
     rs=st.lists(review, max_size=14),
 )
-def test_pre_aggregated_performance_equals_the_direct_join(spark, tmp_path_factory, ls, bs, rs):
+def test_pre_aggregated_performance_equals_plain_counting(spark, ls, bs, rs):
     src = build(spark, ls, bs, rs)
-    folder = golden.write_sources(src, str(tmp_path_factory.mktemp("gen")))
     lay = Layers(src)
-    assert_matches_sql(lay.performance, folder, performance.PROPERTY_PERFORMANCE_SQL)
-    assert_matches_sql(lay.performance_per_booking, folder, performance.PROPERTY_PERFORMANCE_PER_BOOKING_SQL)
+    plain.assert_performance(lay.performance, src)
+    plain.assert_performance(lay.performance_per_booking, src, per_booking=True)
 
     scored = lay.scored.collect()
     for row in scored:

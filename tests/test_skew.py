@@ -14,7 +14,8 @@ from conftest import assert_matches_sql
 from pyspark.sql import functions as F
 
 import golden
-from lodgepole.plans import performance, prediction
+import plain
+from lodgepole.plans import prediction
 from lodgepole.plans.jobs import Layers
 from lodgepole.sources import schemas
 from lodgepole.sources.tables import Sources
@@ -79,10 +80,10 @@ def explained(df) -> str:
     return out.getvalue()
 
 
-def test_hot_property_results_equal_the_direct_join(skewed):
+def test_hot_property_results_equal_plain_counting(skewed):
     lay, folder = skewed
-    assert_matches_sql(lay.performance, folder, performance.PROPERTY_PERFORMANCE_SQL)
-    assert_matches_sql(lay.prediction, folder, prediction.PRICE_PREDICTION_SQL, drop=("_computed_at",))
+    plain.assert_performance(lay.performance, lay.sources)
+    plain.assert_prediction(lay.prediction)
     assert_matches_sql(prediction.segment_benchmarks(lay.silver_properties), folder, prediction.SEGMENT_BENCHMARKS_SQL)
 
 
@@ -90,3 +91,15 @@ def test_no_plan_gathers_rows_into_one_partition(skewed):
     lay, _ = skewed
     for df in (lay.performance, lay.performance_per_booking, lay.silver_bookings):
         assert "SinglePartition" not in explained(df)
+
+
+def test_no_raw_booking_crosses_a_join(skewed, spark):
+    lay, _ = skewed
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lay.booking_totals._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    below = plan[plan.index("Join Inner") :].split("\n")[1]
+    assert "Aggregate [property_id" in below

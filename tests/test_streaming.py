@@ -103,3 +103,16 @@ def test_price_prediction_stream_ends_at_the_batch_table(spark, landing, each_ba
     _, got = run_twice(spark, landing, streams.stream_price_prediction, publish_each_batch=each_batch)
     assert_frames_equal(got, jobs.gold_price_prediction(spark, data_dir("odd")), drop=AUDIT)
     assert got.where(F.col("_computed_at").isNull()).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    rows = spark.read.parquet(data_dir("sf0.001") + "/bookings.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "bookings.parquet"))
+    rows.limit(2).write.parquet(str(tmp_path / "bookings_old.parquet"))  # another table
+    got = streams.stream_bronze_bookings(spark, str(tmp_path))
+    assert got.count() == rows.count()
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        streams.stream_bronze_bookings(spark, str(tmp_path))
