@@ -106,31 +106,32 @@ class SequenceFile:
         self.size += len(ids) // self.dtype.itemsize
         self.total += len(ids) // self.dtype.itemsize
         if self.size >= self.length * BATCH:
-            self.flush(self.length * BATCH)
-
-    def flush(self, step: int) -> None:
-        """Write full batches of `step` ids; a step of one sequence also writes the rest, padded."""
-        ids = np.frombuffer(b"".join(self.waiting), self.dtype)
-        whole = len(ids) // step * step
-        for k in range(0, whole, self.length * BATCH):
-            self.write(ids[k : min(k + self.length * BATCH, whole)], self.length)
+            self.flush()
+
+    def flush(self, last: bool = False) -> None:
+        """Write full batches; the last one holds what is left, padded to whole sequences.
+
+        All other batches are full, so an offset alone tells where its id is.
+        """
+        ids, full = np.frombuffer(b"".join(self.waiting), self.dtype), self.length * BATCH
+        whole = len(ids) // full * full
+        for k in range(0, whole, full):
+            self.write(ids[k : k + full], full)
         rest = ids[whole:]
-        if step == self.length and len(rest):
-            self.write(np.pad(rest, (0, self.length - len(rest))), len(rest))
+        if last and len(rest):
+            self.write(np.pad(rest, (0, -len(rest) % self.length)), len(rest))
             rest = rest[:0]
         self.waiting, self.size = [rest.tobytes()], len(rest)
 
     def write(self, ids: np.ndarray, real: int) -> None:
-        mask = np.ones(len(ids), bool)
-        mask[len(ids) - self.length + real :] = False
         columns = [
             pa.FixedSizeListArray.from_arrays(pa.array(values), type=field.type)
-            for values, field in zip((ids, mask), self.schema, strict=True)
+            for values, field in zip((ids, np.arange(len(ids)) < real), self.schema, strict=True)
         ]
         self.writer.write_batch(pa.record_batch(columns, schema=self.schema))
 
     def close(self) -> None:
-        self.flush(self.length)
+        self.flush(last=True)
         self.writer.close()
         self.sink.close()
 
