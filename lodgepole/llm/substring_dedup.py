@@ -34,6 +34,7 @@ BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 BLOCK = pa.schema(
     [
         ("bucket", pa.int32()),
+        ("block", pa.int64()),
         ("doc_ids", pa.binary()),
         ("firsts", pa.binary()),
         ("steps", pa.binary()),
@@ -41,7 +42,7 @@ BLOCK = pa.schema(
         ("repeated", pa.bool_()),
     ]
 )
-BLOCK_DDL = "bucket int, doc_ids binary, firsts binary, steps binary, hashes binary, repeated boolean"
+BLOCK_DDL = "bucket int, block long, doc_ids binary, firsts binary, steps binary, hashes binary, repeated boolean"
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -105,9 +106,10 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """`doc_id` and `starts` (packed word positions) of windows that also start earlier in the corpus.
+    """Windows that also start earlier in the corpus, packed by block of documents.
 
-    A document has a row for each bucket that holds such windows of it.
+    `doc_ids` and `counts` name the documents and how many of the word positions in `starts`
+    are theirs.  There is a row for each block and bucket, whatever they hold.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -117,7 +119,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             hashes, starts, firsts = window_hashes([text or "" for text in batch["text"].to_pylist()], window)
             unique = np.zeros(len(hashes), bool)
             unique[np.unique(hashes, return_index=True)[1]] = True
-            common = (batch["doc_id"].to_numpy().astype("<i8").tobytes(), firsts.astype("<i8").tobytes())
+            common = (batch["doc_id"][0].as_py(), batch["doc_id"].to_numpy().astype("<i8").tobytes(), firsts.astype("<i8").tobytes())
             rows = []
             target = (hashes % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(target, kind="stable")
@@ -133,58 +135,66 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pa.record_batch([pa.array([x], kind) for x, kind in zip(row, BLOCK.types, strict=True)], schema=BLOCK)
 
     def compare(table: pa.Table) -> pa.Table:
-        hashes, owners, places, marked = [], [], [], []
+        hashes, origins, owners, places, marked = [], [], [], [], []
         for row in table.to_pylist():
             firsts, at = np.frombuffer(row["firsts"], "<i8"), unpack(row["steps"])
             # Texts without words share their first word number with the next text.
             text = np.searchsorted(firsts, at, side="right") - 1
-            owner, place = np.frombuffer(row["doc_ids"], "<i8")[text], (at - firsts[text]).astype(np.int32)
+            entry = np.full(len(at), row["block"]), np.frombuffer(row["doc_ids"], "<i8")[text], at - firsts[text]
             if row["repeated"]:
-                marked.append((owner, place))
+                marked.append(entry)
             else:
                 hashes.append(np.frombuffer(row["hashes"], "<u8"))
-                owners.append(owner)
-                places.append(place)
+                for parts, part in zip((origins, owners, places), entry, strict=True):
+                    parts.append(part)
         if hashes:
-            found, owner, place = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
+            found, origin, owner, place = map(np.concatenate, (hashes, origins, owners, places))
             ordered = np.sort(found)
             twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
             if len(twice):
                 several = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, found), len(twice) - 1)] == found)
                 several = several[np.lexsort((place[several], owner[several], found[several]))]
                 later = several[1:][found[several[1:]] == found[several[:-1]]]
-                marked.append((owner[later], place[later]))
-        if not marked:
-            return pa.table({"doc_id": pa.array([], pa.int64()), "starts": pa.array([], pa.binary())})
-        owner, place = (np.concatenate(part) for part in zip(*marked, strict=True))
-        order = np.lexsort((place, owner))
-        owner, place = owner[order], place[order]
-        begins = np.flatnonzero(np.diff(owner, prepend=owner[0] - 1))
-        starts = [pack(part) for part in np.split(place, begins[1:])]
-        return pa.table({"doc_id": owner[begins], "starts": pa.array(starts, pa.binary())})
+                marked.append((origin[later], owner[later], place[later]))
+        rows = []
+        if marked:
+            origin, owner, place = map(np.concatenate, zip(*marked, strict=True))
+            order = np.lexsort((place, owner, origin))
+            origin, owner, place = origin[order], owner[order], place[order].astype("<i4")
+            edges = np.flatnonzero(np.diff(origin, prepend=origin[0] - 1, append=origin[-1] + 1)).tolist() if len(origin) else []
+            for a, b in zip(edges, edges[1:], strict=False):
+                ids, counts = np.unique(owner[a:b], return_counts=True)
+                rows.append((int(origin[a]), ids.tobytes(), counts.astype("<i4").tobytes(), place[a:b].tobytes()))
+        columns = zip(*rows, strict=True) if rows else ((), (), (), ())
+        types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
+        return pa.table(arrays, names=["block", "doc_ids", "counts", "starts"])
 
     blocks = docs.select("doc_id", "text").mapInArrow(hash_blocks, BLOCK_DDL)
-    return blocks.groupBy("bucket").applyInArrow(compare, "doc_id long, starts binary")
+    return blocks.groupBy("bucket").applyInArrow(
+        compare, "block long, doc_ids binary, counts binary, starts binary"
+    )
 
 
 def removal_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """`doc_id` and `spans`, the maximal word intervals [from, to) to remove, of documents with any."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = []
-            for parts in batch["starts"].to_pylist():
-                starts = np.sort(np.concatenate([unpack(part) for part in parts]))
-                apart = np.flatnonzero(np.diff(starts) > window)
-                begins = starts[np.concatenate([[0], apart + 1])]
-                ends = starts[np.concatenate([apart, [len(starts) - 1]])] + window
-                merged.append(np.stack([begins, ends], axis=1).tolist())
-            yield pa.record_batch(
-                [batch["doc_id"], pa.array(merged, pa.list_(pa.list_(pa.int32())))], names=["doc_id", "spans"]
-            )
-
-    grouped = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    return grouped.mapInArrow(merge, "doc_id long, spans array<array<int>>")
+    def merge(table: pa.Table) -> pa.Table:
+        def joined(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+        owner, starts = np.repeat(joined("doc_ids", "<i8"), joined("counts", "<i4")), joined("starts", "<i4")
+        order = np.lexsort((starts, owner))
+        owner, starts = owner[order], starts[order]
+        # An interval ends where the next window starts beyond it or belongs to another document.
+        last = np.append((np.diff(starts) > window) | (np.diff(owner) != 0), True)
+        first = np.concatenate([[True], last[:-1]])
+        spans = np.stack([starts[first], starts[last] + window], axis=1)
+        ids, begins = np.unique(owner[first], return_index=True)
+        listed = pa.array([part.tolist() for part in np.split(spans, begins[1:])], pa.list_(pa.list_(pa.int32())))
+        return pa.table({"doc_id": ids, "spans": listed})
+
+    return repeated_windows(docs, window).groupBy("block").applyInArrow(merge, "doc_id long, spans array<array<int>>")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
