@@ -11,6 +11,7 @@ of lost or repeated attempts are never in the index and can be removed by age.
 
 from __future__ import annotations
 
+import functools
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -88,6 +89,12 @@ class WordMemo:
         ]
 
 
+@functools.lru_cache(maxsize=1)
+def word_memo(tokenizer_file: str) -> WordMemo:
+    """One memo per Python worker, kept from task to task."""
+    return WordMemo(tokenizer_file)
+
+
 class SequenceFile:
     """Writes a stream of ids as sequences of one Arrow file."""
 
@@ -151,7 +158,7 @@ def write_token_files(
         memo, out, part = None, None, TaskContext.get().partitionId()
         for batch in batches:
             if memo is None:
-                memo, path = WordMemo(tokenizer_file), f"{folder}/ids/{part:06}-{uuid.uuid4().hex}.arrow"
+                memo, path = word_memo(tokenizer_file), f"{folder}/ids/{part:06}-{uuid.uuid4().hex}.arrow"
                 out, end = SequenceFile(path, memo.dtype, length), np.array([end_id], memo.dtype).tobytes()
             for k in range(0, len(batch), 256):
                 some = batch.slice(k, 256)
