@@ -23,7 +23,7 @@ from lodgepole.operators.lineage import reuse
 
 WINDOW = 20
 #: Bytes of text hashed at a time.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 #: Most documents with repeats whose intervals are broadcast; beyond it texts are joined by shuffle.
 BROADCAST_ROWS = 500_000
 
