@@ -3,7 +3,8 @@
 Texts fall into words that no piece crosses.  Each distinct word is encoded once: its substrings
 of bounded length are joined to the piece table, which gives the lattice of pieces inside the
 word, and a fold over the lattice picks the segmentation.  The fold applies the merges of a BPE
-model in rank order, so the ids equal the library's; characters without a piece become bytes.
+model once in rank order, so the ids equal the library's; characters without a piece become bytes.
+One pass is enough because no merge makes room for one of lower rank, which `load_pieces` checks.
 
 Documents are put together in blocks of neighbouring ids, each of which needs a word only once.
 """
@@ -11,26 +12,36 @@ Documents are put together in blocks of neighbouring ids, each of which needs a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Line ends stand alone; other words take the spaces before them.
-WORD = "\n| *[^ \n]+| +"
+from lodgepole.llm.text import let
+
+#: Letters, with all of the scripts beyond Latin and none of the general punctuation.
+LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u1fff\u2c00-\ud7ff\uf900-\U0010ffff"
+#: Line ends and digits stand alone; runs of letters and of other signs take the spaces before them.
+WORD = f"\n|[0-9]| *[{LETTERS}]+| *[^{LETTERS}0-9 \n]+| +"
 #: Longest word encoded by the fold, whose state is one bit per character boundary.
 FOLD_CHARS = 60
 #: Neighbouring document ids in a block.
 BLOCK = 4096
 SPACE = "▁"
+#: Models give all longer runs of spaces one rank, so words with such a run need more than one pass.
+INDENT = "   "
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """The pieces of a model: (id, piece, rank), lowest rank merged first, and the id of byte 0."""
+    """The pieces of a model: (id, piece, rank), lowest rank merged first, and the id of byte 0.
+
+    Pieces have plain spaces where the model writes its own space sign.
+    """
 
     rows: list[tuple[int, str, float]]
     byte_zero: int
@@ -46,80 +57,92 @@ def load_pieces(model_file: str) -> Pieces:
 
     model = SentencePieceProcessor(model_file=model_file)
     ids = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    rows = [(i, model.id_to_piece(i), -model.get_score(i)) for i in ids]
-    if any("\n" in piece or SPACE in piece.lstrip(SPACE) for _, piece, _ in rows):
+    rows = [(i, model.id_to_piece(i).replace(SPACE, " "), -model.get_score(i)) for i in ids]
+    if not all(re.fullmatch(WORD, piece) for _, piece, _ in rows):
         raise ValueError("the model has pieces that cross words")
+    ranks = {piece: rank for _, piece, rank in rows}
+    lead = len(model.encode("\n"))
+    for piece in ranks:
+        if INDENT not in piece and merges_to_one(piece, ranks) != (len(model.encode("\n" + piece)) == lead + 1):
+            raise ValueError(f"the merges of {piece!r} are not in rank order")
     return Pieces(rows, model.piece_to_id("<0x00>"))
 
 
+def merges_to_one(piece: str, ranks: dict[str, float]) -> bool:
+    """Whether one pass over the merges inside a piece, in rank order, leaves the whole piece."""
+    spans = [(a, b) for a in range(len(piece)) for b in range(a + 2, len(piece) + 1) if piece[a:b] in ranks]
+    cuts = set(range(len(piece) + 1))
+    for a, b in sorted(spans, key=lambda span: (ranks[piece[slice(*span)]], span)):
+        inner = cuts.intersection(range(a + 1, b))
+        if a in cuts and b in cuts and len(inner) == 1:
+            cuts -= inner
+    return len(cuts) == 2
+
+
 def text_words(text: Column) -> Column:
     """The words of a text as the model sees it: one space is put before it, if it is not empty."""
-    return F.when(F.length(text) > 0, F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(WORD), F.lit(0)))
+    spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE), F.lit(" ")))
+    return F.when(F.length(text) > 0, F.regexp_extract_all(spaced, F.lit(WORD), F.lit(0)))
 
 
 def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Every `word` with its `edges`: begin, end, rank and id of each piece found in it."""
+    """Every `word` with its `edges`: rank, begin, end and id of each piece found in it.
+
+    Characters without a piece have an edge without id.  Substrings are taken only up to the
+    length of the longest piece that starts with the same three characters.
+    """
     spark = words.sparkSession
-    table = F.broadcast(spark.createDataFrame(pieces.rows, "id int, piece string, rank double"))  # a fixed vocabulary
-    begins = words.select(
-        "word", F.translate("word", " ", SPACE).alias("symbols"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin")
-    )
-    longest = F.least(F.lit(pieces.longest), F.length("word") - F.col("begin"))
-    parts = begins.select("word", "begin", "symbols", F.explode(F.sequence(F.lit(1), longest)).alias("size"))
+    # Both tables are as large as the vocabulary, whatever the corpus.
+    table = F.broadcast(spark.createDataFrame(pieces.rows, "id int, piece string, rank double"))
+    reach: dict[str, int] = {}
+    for _, piece, _ in pieces.rows:
+        reach[piece[:3]] = max(reach.get(piece[:3], 2), len(piece))
+    longest = F.broadcast(spark.createDataFrame(list(reach.items()), "start string, reach int"))
+
+    rests = F.transform(F.sequence(F.lit(1), F.length("word")), lambda k: F.substring("word", k, F.lit(pieces.longest)))
+    begins = words.select("word", F.posexplode(rests).alias("begin", "rest"))
+    begins = begins.withColumn("start", F.substring("rest", 1, 3)).join(longest, "start", "left")
+    sizes = F.sequence(F.lit(1), F.least(F.coalesce("reach", F.lit(2)), F.length("rest")))
+    parts = begins.select("word", "begin", "rest", F.explode(sizes).alias("size"))
     spans = parts.select(
-        "word", "begin", (F.col("begin") + F.col("size")).alias("end"), F.substring("symbols", F.col("begin") + 1, F.col("size")).alias("piece")
+        "word", "begin", (F.col("begin") + F.col("size")).alias("end"), F.substring("rest", F.lit(1), F.col("size")).alias("piece")
     )
     edges = spans.join(table, "piece", "left").where("id is not null or end = begin + 1")
     return edges.groupBy("word").agg(F.collect_list(F.struct("rank", "begin", "end", "id")).alias("edges"))
 
 
+def bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def merged(edges: Column, size: Column) -> Column:
     """The boundaries left after all merges, as a bit set.
 
-    All boundaries are set at first.  Each step takes the edge of lowest rank, then leftmost,
-    that spans exactly two symbols, and clears the boundary between them.
+    All boundaries are set at first.  Edges come by rank, then from the left; one that spans
+    exactly two symbols clears the boundary between them.
     """
-    one = F.lit(1).cast("long")
-
-    def bit(place: Column) -> Column:
-        return F.call_function("shiftleft", one, place)
-
-    masks = F.transform(
-        F.filter(edges, lambda e: e["end"] - e["begin"] > 1),
-        lambda e: F.struct(
-            e["rank"].alias("rank"),
-            e["begin"].alias("begin"),
-            bit(e["begin"]).bitwiseOR(bit(e["end"])).alias("outer"),
-            (bit(e["end"]) - bit(e["begin"] + 1)).alias("inner"),
-        ),
-    )
 
-    def step(cuts: Column, candidates: Column) -> Column:
-        best = F.array_min(
-            F.filter(
-                candidates,
-                lambda e: (cuts.bitwiseAND(e["outer"]) == e["outer"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1),
-            )
-        )
-        return F.coalesce(cuts.bitwiseAND(F.bitwise_not(best["inner"])), cuts)
+    def step(cuts: Column, e: Column) -> Column:
+        outer, inner = bit(e["begin"]).bitwiseOR(bit(e["end"])), bit(e["end"]) - bit(e["begin"] + 1)
+        fits = (cuts.bitwiseAND(outer) == outer) & (F.bit_count(cuts.bitwiseAND(inner)) == 1)
+        return F.when(fits, cuts.bitwiseAND(F.bitwise_not(inner))).otherwise(cuts)
 
-    start = bit(size + 1) - one
-    return F.get(
-        F.transform(F.array(masks), lambda m: F.aggregate(F.sequence(F.lit(1), size), start, lambda cuts, _: step(cuts, m))), F.lit(0)
-    )
+    merges = F.sort_array(F.filter(edges, lambda e: e["end"] - e["begin"] > 1))
+    return F.aggregate(merges, bit(size + 1) - F.lit(1).cast("long"), step)
 
 
-def encode_words(words: DataFrame, pieces: Pieces, model_file: str) -> DataFrame:
-    """Distinct words (`word`) with their `ids`.
+def foldable(word: Column) -> Column:
+    """Whether a word is encoded by the fold, as all but very long and indented ones are."""
+    return (F.length(word) <= FOLD_CHARS) & ~word.startswith(INDENT)
 
-    Words of over 60 characters are rare and go to the library itself.
-    """
-    short = lattice(words.where(F.length("word") <= FOLD_CHARS), pieces).withColumn("cuts", merged(F.col("edges"), F.length("word")))
 
-    def kept(e: Column) -> Column:
-        inside = F.call_function("shiftleft", F.lit(1).cast("long"), e["end"]) - F.call_function("shiftleft", F.lit(1).cast("long"), e["begin"] + 1)
-        ends = [F.call_function("shiftright", F.col("cuts"), e[side]).bitwiseAND(F.lit(1).cast("long")) == 1 for side in ("begin", "end")]
-        return ends[0] & ends[1] & (F.col("cuts").bitwiseAND(inside) == 0)
+def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """Distinct foldable words (`word`) with their `ids`."""
+    short = lattice(words, pieces)
+
+    def kept(e: Column, cuts: Column) -> Column:
+        # Of the boundaries from begin to end, only these two are left.
+        return cuts.bitwiseAND(bit(e["end"] + 1) - bit(e["begin"])) == bit(e["begin"]).bitwiseOR(bit(e["end"]))
 
     def ids(e: Column) -> Column:
         code = F.hex(F.encode(F.substring("word", e["begin"] + 1, F.lit(1)), "UTF-8"))
@@ -129,29 +152,34 @@ def encode_words(words: DataFrame, pieces: Pieces, model_file: str) -> DataFrame
         )
         return F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(octets)
 
-    chosen = F.array_sort(
-        F.transform(F.filter("edges", kept), lambda e: F.struct(e["begin"].alias("begin"), ids(e).alias("ids")))
-    )
-    encoded = short.select("word", F.flatten(F.transform(chosen, lambda e: e["ids"])).alias("ids"))
+    path = let(merged(F.col("edges"), F.length("word")), lambda cuts: F.filter("edges", lambda e: kept(e, cuts)))
+    chosen = F.sort_array(F.transform(path, lambda e: F.struct(e["begin"].alias("begin"), ids(e).alias("ids"))))
+    return short.select("word", F.flatten(F.transform(chosen, lambda e: e["ids"])).alias("ids"))
 
-    def by_library(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=model_file)
-        lead = len(model.encode("\n"))  # a line end keeps apart what follows it
-        for batch in batches:
-            found = [model.encode("\n" + word)[lead:] for word in batch["word"].to_pylist()]
-            yield pa.record_batch([batch["word"], pa.array(found, pa.list_(pa.int32()))], names=["word", "ids"])
+class Book(dict):
+    """The ids of words, as bytes.  It asks the library for those that `encode_words` leaves out."""
+
+    def __init__(self, known: Iterable[tuple[str, bytes]], model_file: str) -> None:
+        super().__init__(known)
+        self.model_file, self.model = model_file, None
+
+    def __missing__(self, word: str) -> bytes:
+        if self.model is None:
+            from sentencepiece import SentencePieceProcessor
 
-    return encoded.union(words.where(F.length("word") > FOLD_CHARS).mapInArrow(by_library, "word string, ids array<int>"))
+            self.model = SentencePieceProcessor(model_file=self.model_file)
+        lead = len(self.model.encode("\n"))  # a line end keeps apart what follows it
+        self[word] = np.array(self.model.encode("\n" + word)[lead:], "<i4").tobytes()
+        return self[word]
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """`doc_id` and the `ids` of its whole text; NULL and empty texts have none."""
     pieces = load_pieces(model_file)
     tagged = docs.select(F.floor(F.col("doc_id") / BLOCK).alias("block"), "doc_id", "text")
-    uses = tagged.select("block", F.explode(text_words(F.col("text"))).alias("word")).distinct()
-    encoded = encode_words(uses.select("word").distinct(), pieces, model_file)
+    uses = tagged.select("block", F.explode(text_words(F.col("text"))).alias("word")).where(foldable(F.col("word"))).distinct()
+    encoded = encode_words(uses.select("word").distinct(), pieces)
     known = uses.join(encoded, "word").select(F.col("block").alias("used_in"), "word", "ids")
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
@@ -159,9 +187,9 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy() - (ids.offsets[0].as_py() if len(ids) else 0)
         stored = flat.astype("<i4").tobytes()
         spans = map(slice, (offsets[:-1] * 4).tolist(), (offsets[1:] * 4).tolist())
-        book = dict(zip(words["word"].to_pylist(), map(stored.__getitem__, spans), strict=True))
+        book = Book(zip(words["word"].to_pylist(), map(stored.__getitem__, spans), strict=True), model_file)
         split = re.compile(WORD).findall
-        found = [b"".join(map(book.__getitem__, split(" " + text))) if text else b"" for text in texts["text"].to_pylist()]
+        found = [b"".join(map(book.__getitem__, split(" " + text.replace(SPACE, " ")))) if text else b"" for text in texts["text"].to_pylist()]
         ends = pa.array([0, *pc.cumulative_sum(pa.array([len(x) // 4 for x in found], pa.int32())).to_pylist()], pa.int32())
         values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(found))])
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(ends, values)})
@@ -172,7 +200,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """`doc_id` and the `text` that `ids` stand for; the inverse of `encode`, with NULL texts empty."""
     pieces = load_pieces(model_file)
-    by_id = {i: piece.replace(SPACE, " ").encode() for i, piece, _ in pieces.rows}
+    by_id = {i: piece.encode() for i, piece, _ in pieces.rows}
     by_id |= {pieces.byte_zero + value: bytes([value]) for value in range(256)}
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -201,13 +201,17 @@ def test_url_rules(spark):
     assert {found[i].verdict for i in range(6, 46)} == {"block"} and {found[i].verdict for i in range(46, 86)} == {"allow"}
 
 
-def test_subword_ids_equal_the_library(docs):
+def test_subword_ids_equal_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
+    odd = ["      if x[10]:\n    return 'ab²...'", "▁a▁▁b \u2581", "», «da» 。」 don't", "aaaaaaaa ((((((( ======= 1,024.50", "\t\x00\r\n\n", "Ünïcödé naïve", "x" * 70 + "      y"]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, text) for i, text in enumerate(odd)], "doc_id long, text string"))
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=file)
     encoded = subword_lattice.encode(docs, file)
     found = by_id(encoded)
-    assert all(list(found[i * 3].ids) == model.encode(text or "") for i, text in enumerate(TEXTS))
+    texts = {i * 3: text or "" for i, text in enumerate(TEXTS)} | {1000 + i: text for i, text in enumerate(odd)}
+    assert {i: list(row.ids) for i, row in found.items()} == {i: model.encode(text) for i, text in texts.items()}
     back = by_id(subword_lattice.decode(encoded, file))
-    assert all(back[i * 3].text == (text or "") for i, text in enumerate(TEXTS))
+    assert {i: row.text for i, row in back.items()} == {i: text.replace("▁", " ") for i, text in texts.items()}
+    assert subword_lattice.encode(docs.limit(0), file).count() == 0
