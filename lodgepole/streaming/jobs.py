@@ -117,6 +117,7 @@ def stream_latest_bookings(
     once, cost of the batch only), and the current state is the latest version per
     booking_id over that log (`current_bookings`), an aggregate that combines map-side.
     An older version arriving after a newer one never wins, whatever the arrival order.
+    Each run ends by publishing that state as the table `bookings_current_state`.
     """
     schema = _resolve(source_dir, schema)
     path = data_path(spark, schema, BOOKING_VERSIONS)
@@ -131,7 +132,7 @@ def stream_latest_bookings(
         .start()
     )
     run_to_end(query)
-    return current_bookings(spark, schema)
+    return publish_current_bookings(spark, schema)
 
 
 BOOKING_VERSIONS = "booking_versions"

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lodgepole.plans import jobs
+from lodgepole.sources import catalog
 from lodgepole.streaming import jobs as streams
 
 AUDIT = ("_ingested_at", "_computed_at")
@@ -79,8 +80,8 @@ def test_latest_bookings_stream_holds_the_current_state(spark, landing):
     ordering = ["booking_id", "updated_at", "created_at"]
     assert got.count() == want.count()
     assert_frames_equal(got.select(*ordering), want.select(*ordering))
-    compacted = streams.publish_current_bookings(spark, schema)
-    assert_frames_equal(compacted.select(*ordering), want.select(*ordering))
+    stored = catalog.read_published(spark, schema, "bookings_current_state")
+    assert_frames_equal(stored.select(*ordering), want.select(*ordering))
 
 
 def test_property_bookings_stream_equals_the_batch_stats(spark, landing):
