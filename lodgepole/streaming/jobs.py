@@ -147,8 +147,7 @@ def current_bookings(spark: SparkSession, schema: str) -> DataFrame:
 def publish_current_bookings(spark: SparkSession, schema: str) -> DataFrame:
     """Compaction: publish the current booking state as the table `bookings_current_state`.
 
-    Run on a schedule for readers that want a stored table; the streamed version log stays
-    the source of truth.
+    For readers that want a stored table; the streamed version log stays the source of truth.
     """
     catalog.materialize(spark, current_bookings(spark, schema), schema, "bookings_current_state")
     return catalog.read_published(spark, schema, "bookings_current_state")
