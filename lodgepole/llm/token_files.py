@@ -74,8 +74,8 @@ class WordMemo:
             self.ids.clear()
         split, new = [], set()
         for text in texts:
-            # Equal counts: every white space character is a space or line end between two words.
-            if "\0" not in text and text.count(" ") + text.count("\n") + 1 == len(text.split()):
+            # Equal lists: every white space character is a single space or line end between two words.
+            if "\0" not in text and text.replace("\n", " ").split(" ") == text.split():
                 split.append(text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0"))
                 new.update(split[-1])
             else:

@@ -113,6 +113,16 @@ def test_token_files_round_trip(spark, docs):
     assert {len(row.ids) for row in stored.collect()} == {64}
 
 
+def test_word_memo_equals_the_tokenizer_on_any_white_space():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, memo = Tokenizer.from_file(file), token_files.WordMemo(file)
+    texts = [" a\tb", "name\tage\n\n\nann\t7", "a  b\tc", "a b\nc", " a", "a ", "a\u00a0b  c", "", " "]
+    found = [np.frombuffer(ids, memo.dtype).tolist() for ids in memo.encode(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     found = by_id(simhash.near_duplicates(docs))
     prints = []
