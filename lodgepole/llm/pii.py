@@ -1,10 +1,14 @@
 """Surrogates for personal data and secrets in texts.
 
 Detected are e-mail addresses, phone numbers with a country code, IPv4 addresses, payment card
-numbers with a valid check digit, quoted secrets after words such as `token =`, and names after a
-title such as `Mrs.`.  Each gets a replacement drawn with a secret key: of the same type and
-format, for names also of the same gender and script.  The same entity gets the same surrogate
-everywhere, even where it is written with other separators.
+numbers with a valid check digit, quoted secrets after words such as `token =`, and names after a title
+such as `Mrs.`.  Each gets a replacement drawn with a secret key: of the same type and format, for
+names also of the same gender and script.  The same entity gets the same surrogate everywhere,
+even where it is written with other separators.
+
+Names of a document are linked by surname: `Mrs. Anna Smith`, `Dr. Smith` and `Anna Smith` are one
+person.  Once a title gives a name away, its words are replaced in the whole document, also where
+they stand without a title.
 
 Distinct entities keep distinct surrogates: all of the corpus are checked against each other and
 against the entities themselves, and those that collide draw again.
@@ -15,7 +19,9 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +47,14 @@ SYLLABLES = {
     "cyrillic": ("бар", "вел", "гор", "дан", "жар", "зим", "кор", "лад", "мир", "нов", "пол", "рад", "сел", "тор", "хол", "яр"),
 }
 
+#: A word of a name, with hyphens and apostrophes but without a contraction such as `'s`.
+UPPER = "[" + "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isupper() and c.isalpha()) + "]"
+NAME_WORD = rf"{UPPER}[^\W\d_]*(?:-[^\W\d_]+|['’](?!(?:s|d|ll|re|ve)\b)[^\W\d_]+)*"
+#: Words in lower case inside names; they do not tell people apart.
+PARTICLES = ("van", "von", "de", "der", "den", "del", "della", "di", "da", "dos", "du", "la", "le", "ter", "ten", "bin", "al")
+PARTICLE = rf"(?:(?:v[ao]n\ de[rn]|de\ la|{'|'.join(PARTICLES)})\ )?"
+INITIALS = rf"(?:{UPPER}\.\ ?)*"
+
 ENTITY = re.compile(
     rf"""
     (?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
@@ -48,7 +62,7 @@ ENTITY = re.compile(
     | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
     | (?P<card>(?<!\w)(?:\d{{13,19}}|\d{{4}}(?P<gap>[ -])\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,4}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})(?!\w))
     | (?:(?:api_?key|key|passw(?:or)?d|secret|token)["']?\s?[:=]\s?["'])(?P<secret>[^\s"']{{8,200}})(?=["'])
-    | (?<!\w)(?P<title>{"|".join(TITLES)})\.?\ (?P<name>[^\W\d_]+(?:\ [^\W\d_]+)?)
+    | (?<!\w)(?P<title>{"|".join(TITLES)})\.?\ (?P<name>{INITIALS}{PARTICLE}{NAME_WORD}(?:\ {INITIALS}{PARTICLE}{NAME_WORD})*)
     """,
     re.VERBOSE,
 )
@@ -64,12 +78,91 @@ def luhn_valid(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+@dataclass(eq=False)
+class Person:
+    """Someone whom titled names of a document mean: gender (`f`, `m` or `?`), given names and surname."""
+
+    gender: str
+    given: list[str]
+    surname: str
+
+    def fits(self, given: list[str]) -> bool:
+        """Whether the given names agree as far as both are known; an initial agrees with its name."""
+        return all(a == b or ("." in a + b and a[0] == b[0]) for a, b in zip(self.given, given, strict=False))
+
+    @property
+    def identity(self) -> str:
+        return " ".join([self.gender, *self.given, self.surname])
+
+
+def name_words(name: str) -> list[str]:
+    return [word for word in name.split() if word not in PARTICLES]
+
+
+def linked(names: list[tuple[str, str]]) -> list[Person]:
+    """The person behind each titled name (gender and name): the last one of that surname who fits."""
+    people: dict[str, list[Person]] = {}
+    found = []
+    for gender, name in names:
+        *given, surname = name_words(name)
+        same = people.setdefault(surname, [])
+        fitting = (p for p in reversed(same) if (p.gender == gender or "?" in (p.gender, gender)) and p.fits(given))
+        person = next(fitting, None)
+        if person is None:
+            person = Person(gender, given, surname)
+        else:
+            same.remove(person)
+            person.gender = gender if person.gender == "?" else person.gender
+            person.given = max(person.given, given, key=lambda words: (len(words), len("".join(words))))
+        same.append(person)
+        found.append(person)
+    return found
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Begin, end, kind and identity of every entity in a text, from left to right.
 
     The identity is what two spellings of one entity share: digits of numbers, lower case of
-    addresses, and the name with its gender.
+    addresses, and the gender and fullest name of a person in the text.
     """
+    found = list(titled_entities(text))
+    people = linked([tuple(value.split(" ", 1)) for _, _, kind, value in found if kind == "name"])
+    if not people:
+        yield from found
+        return
+    # Who has a word in their name, the last one mentioned at the end; at first the one mentioned first.
+    known: dict[str, dict[Person, None]] = {}
+
+    def mention(person: Person) -> None:
+        for word in (*person.given, person.surname):
+            if len(word) > 1 and "." not in word:
+                known.setdefault(word, {}).pop(person, None)
+                known[word][person] = None
+
+    for person in reversed(people):
+        mention(person)
+    some = "|".join(map(re.escape, sorted(known, key=len, reverse=True)))
+    if not some:
+        some = r"(?!)"
+    untitled = re.compile(rf"(?<!\w)(?:{some})(?!\w)(?:\s+(?:(?:{'|'.join(PARTICLES)})\s+)*(?:{some})(?!\w))*")
+    named, last = iter(people), 0
+    for begin, end, kind, value in [*found, (len(text), len(text), "", "")]:
+        for match in untitled.finditer(text, last, begin):
+            *given, word = name_words(match[0])
+            latest = list(reversed(known[word]))
+            person = next((p for p in latest if p.surname == word and p.fits(given)), latest[0])
+            yield *match.span(), "name", person.identity
+        if kind == "name":
+            person = next(named)
+            mention(person)
+            value = person.identity
+        if kind:
+            yield begin, end, kind, value
+        last = end
+
+
+def titled_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """The entities that a text shows by themselves; names only after titles, with the title's gender."""
     if not HINTS.search(text):
         return
     for match in ENTITY.finditer(text):
@@ -85,12 +178,6 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         elif kind == "email":
             value = value.lower()
         elif kind == "name":
-            parts = value.split(" ")
-            if not parts[0][0].isupper():
-                continue
-            if len(parts) == 2 and not parts[1][0].isupper():
-                end -= len(parts[1]) + 1
-                value = parts[0]
             gender = "f" if match["title"] in FEMALE else "m" if match["title"] in MALE else "?"
             value = f"{gender} {value}"
         yield begin, end, kind, value
@@ -138,12 +225,20 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
     return same_classes(value, stream)
 
 
-def in_format(written: str, kind: str, identity: str) -> str:
-    """An identity written like the text it replaces, with the same separators."""
+def in_format(written: str, kind: str, value: str, identity: str) -> str:
+    """An identity written like the text it replaces, with the same separators.
+
+    `value` is the identity replaced: it tells which parts of a name are written.
+    """
     if kind in ("card", "phone"):
         digits = iter(identity)
         return "".join(next(digits) if c.isdigit() else c for c in written)
-    return identity.partition(" ")[2] if kind == "name" else identity
+    if kind == "name":
+        (_, *given, surname), words = identity.split(" "), name_words(written)
+        if words[-1] != value.rpartition(" ")[2]:
+            return " ".join(given) or surname
+        return " ".join([*given, surname]) if len(words) > 1 else surname
+    return identity
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -209,7 +304,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
                 parts, last, count = [], 0, 0
                 for begin, end, kind, value in entities(text or ""):
                     made = surrogate(key, kind, value, attempts.get((kind, value), 0))
-                    parts += [text[last:begin], in_format(text[begin:end], kind, made)]
+                    parts += [text[last:begin], in_format(text[begin:end], kind, value, made)]
                     last, count = end, count + 1
                 texts.append("".join(parts) + text[last:] if parts else text)
                 counts.append(count)

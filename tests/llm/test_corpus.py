@@ -192,6 +192,20 @@ def test_surrogates_are_consistent_and_typed(spark):
     assert "Smith" not in found[2].text and re.search("г-жа [А-Я][а-я]+ left", found[2].text) and "4111111111111112" in found[2].text
 
 
+def test_names_are_linked_within_a_document(spark):
+    # Invented people.
+    texts = [
+        "Mrs. Anna Smith spoke. Mrs. Smith and Dr. Smith agreed; later Anna Smith left.",
+        "Mr. Jean-Luc Picard, Mr. O'Brien's dog and Mr. John Ronald Reuel Stone.",
+    ]
+    assert [value for *_, value in pii.entities(texts[0])] == ["f Anna Smith"] * 4
+    assert [value for *_, value in pii.entities(texts[1])] == ["m Jean-Luc Picard", "m O'Brien", "m John Ronald Reuel Stone"]
+    found = by_id(pii.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "test key"))
+    given, surname = re.match(r"Mrs\. (\w+) (\w+) spoke", found[0].text).groups()
+    assert found[0].text == f"Mrs. {given} {surname} spoke. Mrs. {surname} and Dr. {surname} agreed; later {given} {surname} left."
+    assert re.fullmatch(r"Mr\. \w+ \w+, Mr\. \w+'s dog and Mr\. \w+ \w+\.", found[1].text)
+
+
 def test_colliding_surrogates_are_redrawn(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda key, kind, value, attempt=0: "same" if attempt == 0 else f"{value}{attempt}")
     found = spark.createDataFrame([(i, "email", f"u{i}") for i in range(4)], "doc_id long, kind string, value string")
