@@ -1,7 +1,7 @@
 """Surrogates for personal data and secrets in texts.
 
 Detected are e-mail addresses, phone numbers with a country code, IPv4 addresses, payment card
-numbers with a valid check digit, quoted secrets after words such as `token =`, and names after a title
+numbers with a valid check digit, secrets after words such as `token =`, and names after a title
 such as `Mrs.`.  Each gets a replacement drawn with a secret key: of the same type and format, for
 names also of the same gender and script.  The same entity gets the same surrogate everywhere,
 even where it is written with other separators.
@@ -61,13 +61,14 @@ ENTITY = re.compile(
     | (?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}(?!\d))
     | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
     | (?P<card>(?<!\w)(?:\d{{13,19}}|\d{{4}}(?P<gap>[ -])\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,4}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})(?!\w))
-    | (?:(?:api_?key|key|passw(?:or)?d|secret|token)["']?\s?[:=]\s?["'])(?P<secret>[^\s"']{{8,200}})(?=["'])
+    | (?i:key|passw(?:or)?d|secret|token)["']?\s?[ \t]*[:=](?:\s?[ \t]*(?P<quote>["'])|[ \t]*)
+      (?P<secret>(?(quote)[^\s"']{{8,}}(?=["'])|[^\s"']\S{{7,}}))
     | (?<!\w)(?P<title>{"|".join(TITLES)})\.?\ (?P<name>{INITIALS}{PARTICLE}{NAME_WORD}(?:\ {INITIALS}{PARTICLE}{NAME_WORD})*)
     """,
     re.VERBOSE,
 )
 #: Characters of which every entity has at least one; texts without them are not searched.
-HINTS = re.compile("[@+0-9\"']|" + "|".join(TITLES))
+HINTS = re.compile("[@+0-9\"'=:]|" + "|".join(TITLES))
 
 #: Most documents with redrawn surrogates for which these are broadcast.
 BROADCAST_ROWS = 100_000
@@ -177,6 +178,12 @@ def titled_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
             value = re.sub(r"\D", "", value)
         elif kind == "email":
             value = value.lower()
+        elif kind == "secret":
+            # Punctuation after an unquoted value belongs to the text around it.
+            value = value.rstrip(".,;:!?)]}>\"'")
+            end = begin + len(value)
+            if not value:
+                continue
         elif kind == "name":
             gender = "f" if match["title"] in FEMALE else "m" if match["title"] in MALE else "?"
             value = f"{gender} {value}"

@@ -206,6 +206,13 @@ def test_names_are_linked_within_a_document(spark):
     assert re.fullmatch(r"Mr\. \w+ \w+, Mr\. \w+'s dog and Mr\. \w+ \w+\.", found[1].text)
 
 
+def test_secrets_of_any_length_case_and_quoting():
+    # Invented secrets.
+    long = "aB3x" * 75
+    texts = [f'token = "{long}"', 'API_KEY = "abcd1234efgh"', "password=correcthorse\nnext line"]
+    assert [[value for *_, value in pii.entities(text)] for text in texts] == [[long], ["abcd1234efgh"], ["correcthorse"]]
+
+
 def test_colliding_surrogates_are_redrawn(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda key, kind, value, attempt=0: "same" if attempt == 0 else f"{value}{attempt}")
     found = spark.createDataFrame([(i, "email", f"u{i}") for i in range(4)], "doc_id long, kind string, value string")
