@@ -1,10 +1,11 @@
 """Licence notices in documents: fixed phrases and a set-similarity join with notice templates.
 
-A line of a document matches a template if it holds at least `threshold` of the template's
-distinct words.  Template words are ordered by the number of documents that hold them, rarest
-first.  A matching line must hold one of a template's first words in this order (the prefix), be
-long enough, and have enough words left after that first common one; only pairs that pass all
-three are counted exactly.
+A block of consecutive words, which may run across line ends, matches a template if it holds at
+least `threshold` of the template's distinct words and the word that tells it from similar ones.
+Blocks are twice as long as the template, so words put into a notice do not hide it.  Template
+words are ordered by the number of documents that hold them, rarest first.  A matching block must
+hold one of a template's first words in this order (the prefix), so only the blocks around those
+are compared.
 
 Everything is DataFrame operations.  The templates are constants of this module, so their tables
 are small and broadcast.
@@ -21,6 +22,8 @@ from lodgepole.operators.lineage import reuse
 #: Everything in ASCII that is neither a letter nor a digit separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 THRESHOLD = 0.8
+#: Length of a block, as a multiple of the template's.
+BLOCK = 2
 
 #: Phrases whose every place is reported, with their labels.
 PHRASES = {
@@ -29,20 +32,20 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Notices as projects print them, by label.
+#: Notices as projects print them: label, text, and a word without which it is another notice.
 TEMPLATES = [
-    ("agpl", "GNU Affero General Public License"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("agpl", "GNU Affero General Public License", "affero"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", ""),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "sa"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", ""),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License", ""),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", ""),
+    ("unlicense", "This is free and unencumbered software released into the public domain", ""),
 ]
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,11 +56,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-def template_table(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> list[tuple[int, str, list[str], int]]:
-    """Every template's number, label, distinct words (rarest in `docs` first) and least common words."""
+def template_table(docs: DataFrame, templates: list[tuple[str, str, str]], threshold: float) -> list[tuple[str, str, list[str], int, int]]:
+    """Every template's label, telling word, distinct words (rarest in `docs` first), least common words and block length."""
     spark = docs.sparkSession
-    tokens = spark.createDataFrame(list(enumerate(templates)), "template int, notice struct<label: string, text: string>").select(
-        "template", "notice.label", F.array_distinct(words(lower_ascii(F.col("notice.text")), SEPARATORS)).alias("words")
+    tokens = spark.createDataFrame(list(enumerate(templates)), "template int, notice struct<label: string, text: string, telling: string>").select(
+        "template", "notice.label", "notice.telling", words(lower_ascii(F.col("notice.text")), SEPARATORS).alias("words")
     )
     rows = tokens.orderBy("template").collect()
     known = F.array(*[F.lit(word) for word in sorted({word for row in rows for word in row.words})])
@@ -65,31 +68,38 @@ def template_table(docs: DataFrame, templates: list[tuple[str, str]], threshold:
     frequency = {row.word: row["count"] for row in held.groupBy("word").count().collect()}
     found = []
     for row in rows:
-        ordered = sorted(row.words, key=lambda word: (frequency.get(word, 0), word))
-        found.append((row.template, row.label, ordered, -int(-len(ordered) * threshold // 1)))
+        ordered = sorted(set(row.words), key=lambda word: (frequency.get(word, 0), word))
+        found.append((row.label, row.telling, ordered, -int(-len(ordered) * threshold // 1), BLOCK * len(row.words)))
     return found
 
 
-def matching_lines(lines: DataFrame, templates: list[tuple[int, str, list[str], int]]) -> DataFrame:
-    """Lines (`doc_id`, `line`, `words`) that match a template: with the best one's `label` and `containment`."""
-    table = lines.sparkSession.createDataFrame(templates, "template int, label string, ordered array<string>, least int")
-    prefixes = table.select(
-        *("template", "label", "ordered", "least"),
-        F.posexplode(F.slice("ordered", F.lit(1), F.size("ordered") - F.col("least") + 1)).alias("place", "word"),
+def matching_blocks(places: DataFrame, table: list[tuple[str, str, list[str], int, int]]) -> DataFrame:
+    """`doc_id`, `label` and `containment` of the blocks that match a template.
+
+    `places` holds prefix words (`word`) with the words `before` and `after` them in the text.
+    """
+    templates = places.sparkSession.createDataFrame(table, "label string, telling string, ordered array<string>, least int, length int")
+    prefixes = templates.withColumn("word", F.explode(F.slice("ordered", F.lit(1), F.size("ordered") - F.col("least") + 1)))
+    # All words that share a block with the prefix word.
+    reach = F.col("length") - 1
+    left = F.slice("before", F.greatest(F.size("before") - reach, F.lit(0)) + 1, reach)
+    near = F.concat(left, F.array("word"), F.slice("after", F.lit(1), reach))
+    candidates = (
+        places.join(F.broadcast(prefixes), "word")
+        .withColumn("near", near)
+        .where(F.size(F.array_intersect("ordered", "near")) >= F.col("least"))
     )
-    candidates = lines.withColumn("word", F.explode("words")).join(F.broadcast(prefixes), "word")
-    long_enough = F.size("words") >= F.col("least")
-    # The first common word in template order stands at `place`, so at most the rest can match.
-    first = F.col("place") == F.array_position("ordered", F.get(F.array_intersect("ordered", "words"), F.lit(0))) - 1
-    enough_left = F.size("ordered") - F.col("place") >= F.col("least")
-    common = F.size(F.array_intersect("ordered", "words"))
+
+    def common(start: Column) -> Column:
+        block = F.slice("near", start, F.col("length"))
+        told = (F.col("telling") == "") | F.array_contains(block, F.col("telling"))
+        return F.when(told, F.size(F.array_intersect("ordered", block))).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - reach, F.lit(1)))
     return (
-        candidates.where(long_enough & enough_left & first)
-        .withColumn("common", common)
+        candidates.withColumn("common", F.array_max(F.transform(starts, common)))
         .where(F.col("common") >= F.col("least"))
-        .withColumn("containment", F.col("common") / F.size("ordered"))
-        .groupBy("doc_id", "line")
-        .agg(F.max_by("label", F.struct("containment", "common")).alias("label"), F.max("containment").alias("containment"))
+        .select("doc_id", "label", (F.col("common") / F.size("ordered")).alias("containment"))
     )
 
 
@@ -106,7 +116,7 @@ def phrase_places(items: Column) -> Column:
     return F.when(F.size(items) > 0, F.concat(*[found(phrase.split(), label) for phrase, label in PHRASES.items()]))
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document with its licence phrases and the labels of matching notices.
 
     `n_base` counts the phrases, `first_word` and `last_word` are their smallest and largest
@@ -114,28 +124,35 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     and else the best containment.  NULL and empty texts have no words and no labels.
     """
     table = template_table(docs, templates, threshold)
-    prefix = sorted({word for _, _, ordered, least in table for word in ordered[: len(ordered) - least + 1]})
-    text, known = F.col("text"), F.array(*map(F.lit, prefix))
+    prefix = sorted({word for _, _, ordered, least, _ in table for word in ordered[: len(ordered) - least + 1]})
+    text, reach = F.col("text"), max(length for *_, length in table) - 1
     # Only a text with "license" can hold a phrase, and only one with a prefix word a notice.
     places = F.when(text.rlike("(?i)license"), let(words(lower_ascii(text), SEPARATORS), phrase_places))
-    lines = F.when(
-        F.arrays_overlap(words(F.lower(text), SEPARATORS), known),
-        F.filter(
-            F.transform(
-                F.split(text, "\n"),
-                lambda line, i: F.struct(i.alias("line"), F.array_distinct(words(lower_ascii(line), SEPARATORS)).alias("words")),
+
+    def around(items: Column) -> Column:
+        """The prefix words of a text with the words before and after them."""
+        indexed = F.transform(items, lambda word, i: F.struct(word.alias("word"), i.alias("i")))
+        return F.transform(
+            F.filter(indexed, lambda x: x["word"].isin(prefix)),
+            lambda x: F.struct(
+                x["word"].alias("word"),
+                F.slice(items, F.greatest(x["i"] - reach, F.lit(0)) + 1, F.least(x["i"], F.lit(reach))).alias("before"),
+                F.slice(items, x["i"] + 2, F.lit(reach)).alias("after"),
             ),
-            lambda line: F.arrays_overlap(line["words"], known),
-        ),
+        )
+
+    near = F.when(
+        F.arrays_overlap(words(F.lower(text), SEPARATORS), F.array(*map(F.lit, prefix))),
+        let(words(lower_ascii(text), SEPARATORS), around),
     )
     scanned = docs.select(
         "doc_id",
         F.size(words(text, SEPARATORS)).cast("long").alias("n_words"),
         F.coalesce(places, F.array().cast("array<struct<start: bigint, label: string>>")).alias("places"),
-        lines.alias("lines"),
+        near.alias("near"),
     )
     scanned = reuse(scanned)
-    matches = matching_lines(scanned.select("doc_id", F.inline("lines")), table)
+    matches = matching_blocks(scanned.select("doc_id", F.inline("near")), table)
     # Labels are few, so the set of a document stays small.
     notices = matches.groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("best"))
     starts, base = F.col("places.start"), F.col("places.label")

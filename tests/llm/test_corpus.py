@@ -163,6 +163,19 @@ def test_license_notices(spark):
     assert found[2].base_labels == "" and found[2].score == 1.0 and found[4].score == 0.0
 
 
+def test_license_notices_across_lines_and_near_equal_ones(spark):
+    texts = [
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "GNU General Public License",
+        "under the GNU Affero\nGeneral Public License",
+        "Licensed under the Creative Commons licence:\nCC BY-SA 4.0",
+        "Released under the BSD License",
+    ]
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert [found[i].labels for i in range(5)] == ["bsd", "gpl", "agpl,gpl", "cc-by-sa", ""]
+    assert found[0].score == 1.0
+
+
 def test_short_items_inside_long_documents(spark, docs):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     longer = [(1000, TEXTS[-1] + " " + item.title() + " end"), (1001, item[:40]), (1002, None)]
