@@ -85,7 +85,8 @@ def spanning_links(left: np.ndarray, right: np.ndarray | None, radius: int) -> n
         rows = bits[i : min(i + 16, len(left)), None]
         for j in range(first or i, len(bits), 4096):
             a, b = np.nonzero(np.bitwise_count(rows ^ bits[None, j : j + 4096]) <= radius)
-            if len(a) > (16 if right is None and j == i else 0):
+            # Rows of a single tile also meet themselves.
+            if len(a) > (len(rows) if right is None and j == i else 0):
                 unite(parent, a + i, b + j)
     return find(parent, np.arange(len(bits)))
 

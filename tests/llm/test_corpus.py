@@ -142,6 +142,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_few_fingerprints_of_equal_bit_count_are_linked():
+    for n in (2, 18):
+        apart = [0b1111111 << 3 * i for i in range(2, n)]
+        bits = np.array([*apart, 0b01 << 62, 0b10 << 62], "<u8")
+        roots = simhash.spanning_links(bits, None, 2)
+        assert roots[-1] == roots[-2]
+
+
 def test_repeated_passages_equal_brute_force(docs):
     found, seen = by_id(substring_dedup.without_repeats(docs)), set()
     for i, text in enumerate(TEXTS):
