@@ -2,7 +2,7 @@
 
 Listed rules name a host and a path prefix and always win.  For all other URLs, FP-growth mines
 combinations of URL tokens that mostly occur on bad pages; a URL that holds all tokens of such a
-combination is blocked.  Mined rules are matched through an inverted index from token to rule.
+combination is blocked.  Mined rules are matched through an index from their rarest token.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ LISTED = [
     ("block", "com", "/de/"),
 ]
 
-#: Bad pages that a mined combination needs: a share of all labelled pages, and a number.
-MIN_SUPPORT, MIN_PAGES = 0.001, 25
+#: Bad pages that a mined combination needs.
+MIN_PAGES = 25
 #: Share of bad pages among those with the combination, and its most tokens.
 MIN_CONFIDENCE, MAX_TOKENS = 0.7, 4
-BAD = "is bad"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -67,40 +66,44 @@ def url_tokens(url: Column) -> Column:
     )
 
 
-def mine_rules(
-    labelled: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    min_pages: int = MIN_PAGES,
-    min_confidence: float = MIN_CONFIDENCE,
-    max_tokens: int = MAX_TOKENS,
-) -> DataFrame:
-    """`rule_id`, `tokens` and `confidence` of token combinations that mark bad pages.
+def holding(pages: DataFrame, rules: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Pairs of a page and a rule all of whose `tokens` are in the page's `found`, with both sides' other columns.
 
-    `labelled` holds `url` and the boolean `bad`; rows with a NULL label are left out.  Without
-    labelled pages there are no rules.
+    Pages and rules meet at the rule's `rarest` token only, so common tokens make no pairs.
     """
-    baskets = labelled.where("bad is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
-    )
-    baskets = reuse(baskets)
-    support = min(1.0, max(min_support, min_pages / max(baskets.count(), 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", BAD) & (F.size("antecedent") <= max_tokens))
-    return rules.select(F.monotonically_increasing_id().alias("rule_id"), F.col("antecedent").alias("tokens"), "confidence")
+    met = pages.withColumn("rarest", F.explode("found")).join(broadcast_if_small(rules, max_rows), "rarest")
+    return met.where(F.size(F.array_except("tokens", "found")) == 0)
 
 
-def mined_matches(pages: DataFrame, rules: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def mine_rules(
+    labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE, max_tokens: int = MAX_TOKENS
+) -> DataFrame:
+    """`rule_id`, `tokens`, their `rarest` one and `confidence` of token combinations that mark bad pages.
+
+    `labelled` holds `url` and the boolean `bad`; rows with a NULL label are left out.  A
+    combination needs `min_pages` bad pages, however many pages there are.  Combinations are mined
+    from the bad pages; all labelled pages count for their confidence.
+    """
+    judged = reuse(labelled.where("bad is not null").select("bad", url_tokens(F.col("url")).alias("found")))
+    bad = judged.where("bad").select(F.col("found").alias("items"))
+    # Half a page less, as the share is multiplied by the number of pages and rounded up again.
+    support = min(1.0, (min_pages - 0.5) / max(bad.count(), 1))
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(bad).freqItemsets.where((F.col("freq") >= min_pages) & (F.size("items") <= max_tokens))
+    sets = reuse(sets.select(F.monotonically_increasing_id().alias("rule_id"), F.col("items").alias("tokens"), "freq"))
+
+    each = sets.select("rule_id", F.explode("tokens").alias("token"))
+    counts = judged.select(F.explode("found").alias("token")).join(F.broadcast(each.select("token").distinct()), "token").groupBy("token").count()
+    rarest = each.join(counts, "token").groupBy("rule_id").agg(F.min_by("token", F.struct("count", "token")).alias("rarest"))
+    sets = reuse(sets.join(rarest, "rule_id"))
+    good = holding(judged.where("not bad"), sets).groupBy("rule_id").agg(F.count("*").alias("good"))
+    confidence = F.col("freq") / (F.col("freq") + F.coalesce("good", F.lit(0)))
+    return sets.join(good, "rule_id", "left").select("rule_id", "tokens", "rarest", confidence.alias("confidence")).where(F.col("confidence") >= min_confidence)
+
+
+def mined_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """`page_id` of the pages whose URL holds all tokens of a rule, with the best `confidence`."""
-    index = reuse(rules.select("rule_id", "confidence", F.size("tokens").alias("size"), F.explode("tokens").alias("token")))
-    tokens = pages.select("page_id", F.explode(url_tokens(F.col("url"))).alias("token"))
-    return (
-        tokens.join(broadcast_if_small(index, max_rows), "token")
-        .groupBy("page_id", "rule_id", "size", "confidence")
-        .count()
-        .where("count = size")
-        .groupBy("page_id")
-        .agg(F.max("confidence").alias("confidence"))
-    )
+    tokens = pages.select("page_id", url_tokens(F.col("url")).alias("found"))
+    return holding(tokens, rules).groupBy("page_id").agg(F.max("confidence").alias("confidence"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame) -> DataFrame:

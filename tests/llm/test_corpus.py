@@ -253,6 +253,14 @@ def test_url_rules(spark):
     assert {found[i].verdict for i in range(6, 46)} == {"block"} and {found[i].verdict for i in range(46, 86)} == {"allow"}
 
 
+def test_support_of_mined_rules_does_not_grow_with_the_table(spark):
+    good = spark.range(40_000).select(F.concat(F.lit("https://good"), F.col("id") % 5000, F.lit(".net/read")).alias("url"), F.lit(False).alias("bad"))
+    bad = spark.range(30).select(F.concat(F.lit("https://bad.net/read/"), "id").alias("url"), F.lit(True).alias("bad"))
+    rules = {tuple(sorted(r.tokens)): r.confidence for r in url_filter.mine_rules(good.union(bad)).collect()}
+    assert rules[("host:bad",)] == 1.0 and ("host:net",) not in rules
+    assert url_filter.mine_rules(bad.limit(24)).count() == url_filter.mine_rules(bad.limit(0)).count() == 0
+
+
 def test_subword_ids_equal_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
