@@ -87,8 +87,8 @@ def text_rules(text: Column, known: dict[str, Column] | None = None) -> list[Rul
 
     Rejected are texts of under 20 words, with over 30 % of their words in repeated passages,
     with more than one symbol to ten words, with over 30 % of their characters in repeated
-    lines, or with over 40 % of their letters A-Z in upper case.  `known` names columns that
-    already hold `n_words`, `n_symbols` or `n_repeat_words`.
+    lines, or with over 40 % of their letters, of any script, in upper case.  `known` names
+    columns that already hold `n_words`, `n_symbols` or `n_repeat_words`.
     """
     known = known or {}
     n_words = known.get("n_words", F.size(words(text)))
@@ -99,7 +99,7 @@ def text_rules(text: Column, known: dict[str, Column] | None = None) -> list[Rul
         Rule("repeated_passages", 100 * repeated > 30 * n_words),
         Rule("symbols", 10 * known.get("n_symbols", n_symbols(text)) > n_words),
         Rule("repeated_lines", 10 * F.length(distinct_lines) < 7 * F.length(text)),
-        Rule("upper_case", 10 * F.regexp_count(text, F.lit("[A-Z]")) > 4 * F.regexp_count(text, F.lit("[A-Za-z]"))),
+        Rule("upper_case", 10 * F.regexp_count(text, F.lit(r"\p{Lu}")) > 4 * F.regexp_count(text, F.lit(r"\p{L}"))),
     ]
 
 

@@ -75,6 +75,13 @@ def test_quality_counts_and_verdict(docs):
     assert found[4 * 3].kept and not found[11 * 3].kept
 
 
+def test_upper_case_counts_letters_of_all_scripts(spark):
+    russian = " ".join(f"слово{i} и" for i in range(30))
+    texts = [f"{russian} NATO", russian.upper(), f"{PROSE} NATO", PROSE.upper()]
+    rows = by_id(quality_rules.quality_report(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert [rows[i].rejected_by for i in range(4)] == [None, "upper_case", None, "upper_case"]
+
+
 def test_cascade_verdict_does_not_depend_on_the_order(docs):
     rules = quality_rules.text_rules(F.col("text"))
     verdicts = [by_id(quality_rules.cascade(docs, some)) for some in (rules, rules[::-1])]
