@@ -1,7 +1,8 @@
 """Benchmark items inside training documents, by MinHash containment.
 
 An item counts as contained if a document holds at least `threshold` of its distinct five-word
-shingles, however long the document is.  Items are partitioned by size.  Each partition has its
+shingles, however long the document is.  An item of fewer words is contained where its words stand
+in a row.  Items are partitioned by size.  Each partition has its
 own sketch length k: the k smallest shingle hashes of an item always include one that the
 document holds too, if the item is contained, so the search over sketches misses nothing.  The
 documents it finds are then verified by exact shingle containment.
@@ -11,6 +12,8 @@ Everything is DataFrame operations; the sketches are broadcast only while they a
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +27,18 @@ THRESHOLD = 0.8
 BROADCAST_ROWS = 1_000_000
 
 
-def shingle_hashes(text: Column, shingle: int = SHINGLE) -> Column:
-    """Distinct hashes of the word shingles of a text in lower case; a shorter text is one shingle."""
-    return F.array_distinct(let(words(F.lower(text)), lambda w: windows(w, shingle)))
+def shingle_hashes(text: Column, shingle: int = SHINGLE, shorter: Iterable[int] = ()) -> Column:
+    """Distinct hashes of the word shingles of a text in lower case; a shorter text is one shingle.
+
+    Runs of the `shorter` lengths are added; they hash like a text of those words alone.
+    """
+    return F.array_distinct(let(words(F.lower(text)), lambda w: F.concat(*[windows(w, n) for n in (shingle, *shorter)])))
+
+
+def short_lengths(items: DataFrame, shingle: int) -> list[int]:
+    """The numbers of words, below a shingle's, that texts of `items` have."""
+    sizes = items.select(F.size(words(F.col("text"))).alias("size")).where(F.col("size").between(1, shingle - 1))
+    return sorted(row.size for row in sizes.distinct().collect())
 
 
 def sketches(items: DataFrame, threshold: float) -> DataFrame:
@@ -54,14 +66,15 @@ def contained_items(
     items = reuse(items.groupBy("item_id").agg(F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("hashes")))
     sketch = broadcast_if_small(reuse(sketches(items, threshold)), BROADCAST_ROWS)
 
-    hashed = docs.select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle)).alias("hash"))
+    shorter = short_lengths(benchmark, shingle)
+    hashed = docs.select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle, shorter)).alias("hash"))
     found = reuse(hashed.join(sketch, "hash").select("doc_id", "item_id").distinct())
 
     # Exact containment, for the found documents only: their text is read again.
     some = broadcast_if_small(reuse(found.select("doc_id").distinct()), BROADCAST_ROWS)
     texts = docs.select("doc_id", "text").join(some, "doc_id", "left_semi")
     shingles = items.select("item_id", F.size("hashes").alias("n_shingles"), F.explode("hashes").alias("hash"))
-    held = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle)).alias("hash"))
+    held = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle, shorter)).alias("hash"))
     return (
         held.join(broadcast_if_small(reuse(shingles), BROADCAST_ROWS), "hash")
         .groupBy("doc_id", "item_id", "n_shingles")

@@ -191,6 +191,13 @@ def test_license_notices_across_lines_and_near_equal_ones(spark):
     assert found[0].score == 1.0
 
 
+def test_items_below_a_shingle_are_found_as_runs(spark):
+    docs = spark.createDataFrame([(1, PROSE + " Blue whale song " + PROSE), (2, "blue song whale"), (3, "whale"), (4, PROSE)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue whale song"), (2, "Whale")], "item_id long, text string")
+    pairs = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()}
+    assert pairs == {(1, 1), (1, 2), (2, 2), (3, 2)}
+
+
 def test_short_items_inside_long_documents(spark, docs):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     longer = [(1000, TEXTS[-1] + " " + item.title() + " end"), (1001, item[:40]), (1002, None)]
