@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgepole.llm import (
+    collocations,
     decontamination,
     license_scan,
+    mixing,
     pii,
     quality_rules,
     sharding,
@@ -108,3 +110,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return subword_lattice.encode(read(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often every document occurs in a mix of the sources by weight."""
+    return mixing.mix_sources(read(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.mine_phrases(read(spark, folder, "documents"))
