@@ -1,7 +1,8 @@
 """Phrases whose words occur together more often than apart.
 
-Phrases are counted in three streams: words, pairs and triples.  A phrase can only be frequent if
-its parts are, so each stream counts what the one before leaves.  Frequent phrases are then merged
+Phrases come in three streams: words, pairs and triples.  A phrase can only be frequent if its
+parts are.  So hashes of pairs are counted where both words are frequent, hashes of triples where
+both pairs are, and only phrases with a frequent hash are counted word by word.  They are then merged
 with the streams of their parts, once in the order of their first words (prefix order) and once in
 the order of their last words (suffix order): sorted streams that advance together give the counts
 of both parts, and of longer phrases around them, without a table in memory.
@@ -23,7 +24,7 @@ from lodgepole.operators.lineage import reuse
 MIN_COUNT = 10
 TOP = 2000
 #: Texts are counted together up to this many bytes before counts leave the task.
-SLICE_BYTES = 24_000_000
+SLICE_BYTES = 4_000_000
 #: Bits of the sieve that keeps phrases with a rare part from being counted (16 MB at any size of
 #: the corpus).  A phrase that slips through is counted and dropped later, so results stay exact.
 SIEVE_BITS = 27
@@ -55,13 +56,16 @@ def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     yield texts.slice(start)
 
 
-def hashes(words: pa.Array) -> np.ndarray:
-    """XXH64 of every word, as Spark computes it."""
-    return np.array([xxhash.xxh64_intdigest(w, 42) for w in words.to_pylist()], np.uint64)
-
-
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first << np.uint64(1)) ^ second
+def phrase_hashes(texts_words: tuple[np.ndarray, pa.Array], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of the `length` words from every place on, and whether they lie in one piece."""
+    codes, words = texts_words
+    hashed = np.array([xxhash.xxh64_intdigest(w, 42) for w in words.to_pylist()], np.uint64)[codes]
+    n = max(len(codes) - length + 1, 0)
+    found, inside = hashed[:n], codes[:n] >= 0
+    for k in range(1, length):
+        found = (found << np.uint64(1)) ^ hashed[k : k + n]
+        inside = inside & (codes[k : k + n] >= 0)
+    return found, inside
 
 
 def passes(sieve: np.ndarray, hashed: np.ndarray) -> np.ndarray:
@@ -69,49 +73,82 @@ def passes(sieve: np.ndarray, hashed: np.ndarray) -> np.ndarray:
     return (sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def count_phrases(texts: pa.Array, length: int, sieve: np.ndarray | None) -> tuple[list[pa.Array], np.ndarray]:
-    """The words and counts of all phrases of `length` words whose parts pass the sieve."""
-    codes, words = coded_words(texts)
-    shifted = [codes[k : len(codes) - length + 1 + k] for k in range(length)]
-    inside = np.logical_and.reduce([part >= 0 for part in shifted])
-    if length == 2:
-        frequent = passes(sieve, hashes(words))
-        inside &= frequent[shifted[0]] & frequent[shifted[1]]
-    if length == 3:
-        hashed = hashes(words)
-        pairs = passes(sieve, pair_hash(hashed[codes[:-1]], hashed[codes[1:]]))
-        inside &= pairs[:-1] & pairs[1:]
-    parts = [part[inside].astype(np.int64) for part in shifted]
+def count_hashes(texts: pa.Array, length: int, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the phrases of `length` words whose two parts, one word shorter, pass the sieve."""
+    coded = coded_words(texts)
+    parts = passes(sieve, phrase_hashes(coded, length - 1)[0])
+    hashed, inside = phrase_hashes(coded, length)
+    return np.unique(hashed[inside & parts[:-1] & parts[1:]], return_counts=True)
+
+
+def count_phrases(texts: pa.Array, length: int, sieve: np.ndarray | None = None) -> tuple[list[pa.Array], np.ndarray]:
+    """The words and counts of all phrases of `length` words that pass the sieve, if there is one."""
+    codes, words = coded = coded_words(texts)
+    hashed, inside = phrase_hashes(coded, length)
+    if sieve is not None:
+        inside &= passes(sieve, hashed)
+    parts = [codes[k : k + len(inside)][inside].astype(np.int64) for k in range(length)]
     keys = parts[0]
-    for part in parts[1:-1]:
+    for part in parts[1:]:
         # Numbers of the phrases so far stay small enough to combine with one more word.
-        keys = np.unique(keys * len(words) + part, return_inverse=True)[1]
-    if length > 1:
-        keys = keys * len(words) + parts[-1]
+        keys = np.unique(keys, return_inverse=True)[1] * len(words) + part
     _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-    return [words.take(pa.array(part[firsts])) for part in parts], counts
+    return [words.take(pa.array(part[firsts])).cast(pa.string()) for part in parts], counts
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """`lang`, `w1` and `n`, its occurrences, of a table with `lang` and `text`."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, some in by_language(batches):
+            (words,), counts = count_phrases(some, 1)
+            yield from rows_of([pa.repeat(lang, len(counts)), words, pa.array(counts, pa.int64())], ["lang", "w1", "n"])
+
+    return texts.mapInArrow(count, "lang string, w1 string, n long").groupBy("lang", "w1").agg(F.sum("n").alias("n"))
+
 
+def frequent_hashes(texts: DataFrame, length: int, sieve, min_count: int) -> DataFrame:
+    """`h`, the hashes of phrases of `length` words that occur often enough in all languages together."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in held_back(batches):
+            for some in slices(table["text"].combine_chunks(), SLICE_BYTES):
+                hashed, counts = count_hashes(some, length, sieve.value)
+                yield from rows_of([pa.array(hashed.view(np.int64)), pa.array(counts, pa.int64())], ["h", "n"])
+
+    counted = texts.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= min_count).select("h")
 
-def count_stream(docs: DataFrame, length: int, sieve=None) -> DataFrame:
-    """`lang`, words `w1` to `w<length>` and `n`, their occurrences, of a table with `lang` and `text`."""
-    names = [f"w{k + 1}" for k in range(length)]
+
+def count_frequent(texts: DataFrame, pairs, triples, min_count: int) -> DataFrame:
+    """`lang`, `w1`, `w2`, `w3` (NULL for pairs) and `n` of all frequent phrases, given their sieves."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sieve.value if sieve is not None else None
-        for texts in held_back(batches):
-            for lang in texts["lang"].unique():
-                of_lang = texts.filter(pc.equal(texts["lang"], lang))["text"].combine_chunks()
-                for some in slices(of_lang, SLICE_BYTES):
-                    parts, counts = count_phrases(some, length, bits)
-                    for start in range(0, len(counts), 100_000):
-                        rows = slice(start, start + 100_000)
-                        columns = [part[rows].cast(pa.string()) for part in parts]
-                        n = pa.array(counts[rows], pa.int64())
-                        langs = pa.array([lang.as_py()] * len(n), pa.string())
-                        yield pa.RecordBatch.from_arrays([langs, *columns, n], ["lang", *names, "n"])
-
-    schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n long"])
-    return docs.mapInArrow(count, schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+        for lang, some in by_language(batches):
+            for length, sieve in ((2, pairs), (3, triples)):
+                words, counts = count_phrases(some, length, sieve.value)
+                words += [pa.nulls(len(counts), pa.string())] * (3 - length)
+                columns = [pa.repeat(lang, len(counts)), *words, pa.array(counts, pa.int64())]
+                yield from rows_of(columns, ["lang", "w1", "w2", "w3", "n"])
+
+    counted = texts.mapInArrow(count, "lang string, w1 string, w2 string, w3 string, n long")
+    return counted.groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
+
+def rows_of(columns: list[pa.Array], names: list[str], size: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """The columns as batches of at most `size` rows."""
+    whole = pa.RecordBatch.from_arrays(columns, names)
+    for start in range(0, len(whole), size):
+        yield whole.slice(start, size)
+
+
+def by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Array]]:
+    """Slices of texts of one language, and that language."""
+    for table in held_back(batches):
+        for lang in table["lang"].unique():
+            of_lang = table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
+            for some in slices(of_lang, SLICE_BYTES):
+                yield lang, some
 
 
 def held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -134,10 +171,10 @@ def make_sieve(spark: SparkSession, hashed: DataFrame):
         hashed.select(F.shiftright(bit, 6).alias("place"), F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit"))
         .groupBy("place")
         .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     sieve = np.zeros(2 ** (SIEVE_BITS - 6), np.uint64)
-    sieve[words["place"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    sieve[words["place"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return spark.sparkContext.broadcast(sieve)
 
 
@@ -169,14 +206,16 @@ def mine_phrases(
     texts = docs.select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    words = reuse(count_stream(texts, 1))
+    words = reuse(count_words(texts))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     words = words.where(F.col("n") >= min_count)
     sieve = make_sieve(spark, words.select(F.xxhash64("w1").alias("h")))
-    pairs = reuse(count_stream(texts, 2, sieve).where(F.col("n") >= min_count))
-    pair_hashes = pairs.select(F.shiftleft(F.xxhash64("w1"), 1).bitwiseXOR(F.xxhash64("w2")).alias("h"))
-    triples = reuse(count_stream(texts, 3, make_sieve(spark, pair_hashes)).where(F.col("n") >= min_count))
-    return ranked_phrases(words, pairs, triples, totals, top, absorbed_percent)
+    pairs = make_sieve(spark, frequent_hashes(texts, 2, sieve, min_count))
+    triples = make_sieve(spark, frequent_hashes(texts, 3, pairs, min_count))
+    frequent = reuse(count_frequent(texts, pairs, triples, min_count))
+    return ranked_phrases(
+        words, frequent.where("w3 is null").drop("w3"), frequent.where("w3 is not null"), totals, top, absorbed_percent
+    )
 
 
 def ranked_phrases(
