@@ -28,6 +28,8 @@ SLICE_BYTES = 4_000_000
 #: Bits of the sieve that keeps phrases with a rare part from being counted (16 MB at any size of
 #: the corpus).  A phrase that slips through is counted and dropped later, so results stay exact.
 SIEVE_BITS = 27
+#: Bits of the hashes that are counted to fill a sieve; few, since most of the shuffled bytes are hashes.
+HASH_BITS = 36
 
 #: A-Z in lower case, ends of pieces as full stops, tabs as spaces.
 LETTERS = bytes.maketrans(
@@ -42,7 +44,11 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     words, codes = coded.dictionary, coded.indices.to_numpy()
     blank, stop = (words.index(pa.scalar(x, words.type)).as_py() for x in (b"", b"."))
     codes = codes[codes != blank]
-    return np.where(codes == stop, -1, codes), words
+    # Numbers in the order of the words put counts in prefix order, which also packs them well.
+    order = pc.array_sort_indices(words)
+    place = np.empty(len(words), np.int32)
+    place[order.to_numpy()] = np.arange(len(words), dtype=np.int32)
+    return np.where(codes == stop, -1, place[codes]), words.take(order)
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
@@ -57,7 +63,7 @@ def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
 
 
 def phrase_hashes(texts_words: tuple[np.ndarray, pa.Array], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of the `length` words from every place on, and whether they lie in one piece."""
+    """A hash of the `length` words from every place on, and whether they lie in one piece."""
     codes, words = texts_words
     hashed = np.array([xxhash.xxh64_intdigest(w, 42) for w in words.to_pylist()], np.uint64)[codes]
     n = max(len(codes) - length + 1, 0)
@@ -78,7 +84,8 @@ def count_hashes(texts: pa.Array, length: int, sieve: np.ndarray) -> tuple[np.nd
     coded = coded_words(texts)
     parts = passes(sieve, phrase_hashes(coded, length - 1)[0])
     hashed, inside = phrase_hashes(coded, length)
-    return np.unique(hashed[inside & parts[:-1] & parts[1:]], return_counts=True)
+    found = hashed[inside & parts[:-1] & parts[1:]] & np.uint64(2**HASH_BITS - 1)
+    return np.unique(found, return_counts=True)
 
 
 def count_phrases(texts: pa.Array, length: int, sieve: np.ndarray | None = None) -> tuple[list[pa.Array], np.ndarray]:
