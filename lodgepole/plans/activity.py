@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgepole.functions.values import is_live, month_start, nights, normalized_status, valid_checkout
+from lodgepole.functions.values import is_live, month_start, nights, normalized_status, ratio, valid_checkout
 from lodgepole.operators.percentiles import approx_group_stats, exact_group_stats
 from lodgepole.plans.current_state import bookings_current_state
 from lodgepole.plans.performance import mean_rating, review_side
@@ -430,3 +430,28 @@ def destination_occupancy(bookings: DataFrame, listings: DataFrame, silver_prope
         "listed_properties",
         (F.col("booked_nights") / (F.col("listed_properties") * days)).alias("occupancy"),
     )
+
+
+def host_portfolio_concentration(silver_properties_df: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per destination and host: the host's listings and revenue, and their share of the destination's.
+
+    A property counts once per host and destination that list it, however often its row repeats.
+    Revenue sums every valid booking row once.
+    """
+    listed = silver_properties_df.select("destination_id", "host_id", "property_id").where("property_id is not null")
+    paid = bookings.where(valid_checkout()).groupBy("property_id").agg(F.sum("total_amount").alias("amount"))
+
+    def portfolio(keys: list[str], properties: str, revenue: str) -> DataFrame:
+        held = listed.select(*keys, "property_id").distinct().join(paid, "property_id", "left")
+        return held.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(properties), F.coalesce(F.sum("amount"), F.lit(0.0)).alias(revenue)
+        )
+
+    hosts = portfolio(["destination_id", "host_id"], "property_count", "revenue").where("host_id is not null")
+    places = portfolio(["destination_id"], "all_properties", "all_revenue")
+    return hosts.join(places, "destination_id").select(
+        *("destination_id", "host_id", "property_count"),
+        ratio(F.col("property_count"), F.col("all_properties")).alias("property_share"),
+        "revenue",
+        ratio(F.col("revenue"), F.col("all_revenue")).alias("revenue_share"),
+    )

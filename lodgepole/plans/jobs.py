@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder of the four source tables.
 
-Every job reads the source tables, builds its result lazily and returns the DataFrame;
-nothing is collected.  The layer tables are composed in memory here; `refresh` writes the
-same tables to a catalog schema, each computed from the ones stored before it.
+Every job reads the source tables and returns a DataFrame; nothing is collected.  Jobs named
+after a stored table replace that table in a catalog schema and return it as stored.  Reports and
+checks build the layers they need lazily, in memory; `refresh` stores all layer tables, each
+computed from the ones stored before it, and `published` makes the reports from stored tables.
 """
 
 from __future__ import annotations
@@ -15,8 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgepole.functions.pricing import DOCUMENTED_RULES
 from lodgepole.operators.quality import expectation_counts as _expectation_counts
 from lodgepole.operators.quality import live_reviews as _live_reviews
-from lodgepole.plans import activity, current_state, layers, learned, performance, prediction, quality, refresh, reports
+from lodgepole.plans import (
+    activity,
+    bookings_history,
+    current_state,
+    layers,
+    learned,
+    nearby,
+    performance,
+    prediction,
+    published,
+    quality,
+    refresh,
+    reports,
+)
 from lodgepole.functions.values import valid_checkout
+from lodgepole.sources import catalog
 from lodgepole.sources.tables import Sources, load_sources
 
 
@@ -86,37 +101,48 @@ def build_layers(spark: SparkSession, source_dir: str) -> Layers:
 
 # ---- layer tables -----------------------------------------------------------------------
 
+DEFAULT_SCHEMA = "rental"
 
-def bronze_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw bookings with their ten columns and one ingest time."""
-    return build_layers(spark, source_dir).bronze_bookings
 
+def bronze_bookings(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store raw bookings with their ten columns and one ingest time."""
+    return refresh.publish_layer(spark, schema, "bronze_bookings", build_layers(spark, source_dir).bronze_bookings)
 
-def bronze_properties(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw listings with their thirteen columns and one ingest time."""
-    return build_layers(spark, source_dir).bronze_properties
 
+def bronze_properties(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store raw listings with their thirteen columns and one ingest time."""
+    return refresh.publish_layer(spark, schema, "bronze_properties", build_layers(spark, source_dir).bronze_properties)
 
-def bronze_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw reviews, deleted ones included, with one ingest time."""
-    return build_layers(spark, source_dir).bronze_reviews
 
+def bronze_reviews(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store raw reviews, deleted ones included, with one ingest time."""
+    return refresh.publish_layer(spark, schema, "bronze_reviews", build_layers(spark, source_dir).bronze_reviews)
 
-def silver_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bookings enriched with listing attributes, valid stays only."""
-    lay = build_layers(spark, source_dir)
-    return layers.silver_bookings(lay.bronze_bookings, lay.bronze_properties)
+
+def silver_bookings(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store bookings enriched with listing attributes, valid stays only, and log the rule's counts."""
+    lay, rule = build_layers(spark, source_dir), layers.valid_checkout_expectation()
+    rows = layers.silver_bookings(lay.bronze_bookings, lay.bronze_properties, rule)
+    return refresh.publish_layer(spark, schema, "silver_bookings", rows, rule)
 
 
-def silver_properties(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Listings enriched with their destination; unknown places dropped."""
+def silver_properties(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store listings enriched with their destination; unknown places dropped."""
     lay = build_layers(spark, source_dir)
-    return layers.silver_properties(lay.bronze_properties, lay.sources.destinations)
+    rows = layers.silver_properties(lay.bronze_properties, lay.sources.destinations)
+    return refresh.publish_layer(spark, schema, "silver_properties", rows)
+
+
+def gold_property_performance(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store per-property performance with the review-multiplied revenue."""
+    return refresh.publish_layer(
+        spark, schema, "gold_property_performance", build_layers(spark, source_dir).performance
+    )
 
 
-def gold_property_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-property performance with the stored (review-multiplied) revenue."""
-    return build_layers(spark, source_dir).performance
+def gold_price_prediction(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store the rule-based price recommendation table."""
+    return refresh.publish_layer(spark, schema, "gold_price_prediction", build_layers(spark, source_dir).prediction)
 
 
 def gold_property_performance_per_booking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,11 +150,6 @@ def gold_property_performance_per_booking(spark: SparkSession, source_dir: str)
     return build_layers(spark, source_dir).performance_per_booking
 
 
-def gold_price_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rule-based price recommendation table."""
-    return build_layers(spark, source_dir).prediction
-
-
 def gold_price_prediction_documented_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price recommendations with the rating premium clamped to the documented +-20%."""
     lay = build_layers(spark, source_dir)
@@ -189,10 +210,11 @@ def live_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return _live_reviews(load_sources(spark, source_dir).reviews)
 
 
-def booking_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bookings rows that never reach silver, with the reason."""
+def booking_quarantine(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store the bookings rows that never reach silver, with the reason."""
     src = load_sources(spark, source_dir)
-    return quality.booking_quarantine(src.bookings, src.listings)
+    lost = quality.booking_quarantine(src.bookings, src.listings)
+    return refresh.publish_layer(spark, schema, refresh.QUARANTINE_TABLE, lost)
 
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,14 +409,20 @@ def approx_booking_amount_quantiles(spark: SparkSession, source_dir: str) -> Dat
 
 # ---- publishing -------------------------------------------------------------------------
 
-DEFAULT_SCHEMA = "rental"
-
 
 def full_refresh(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Publish all seven layer tables into `schema`; returns rows stored per table."""
     return refresh.full_refresh(spark, source_dir, schema)
 
 
+def publish_reports(
+    spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA, source_schema: str = "rental_sources"
+) -> DataFrame:
+    """Name the source files in the catalog, refresh `schema` from those names, and store every report."""
+    sources = published.register_sources(spark, source_dir, source_schema)
+    return published.publish_reports(spark, schema, sources)
+
+
 def table_annotations(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Refresh `schema`, then list the comment and tags stored on each layer table."""
     refresh.full_refresh(spark, source_dir, schema)
@@ -414,6 +442,36 @@ def reviews_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_state.reviews_current_state(load_sources(spark, source_dir).reviews)
 
 
+def booking_version_history(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Store every version of every booking with the period in which it held."""
+    history = bookings_history.booking_version_history(load_sources(spark, source_dir).bookings)
+    catalog.materialize(spark, history, schema, "booking_version_history", bookings_history.HISTORY_INFO)
+    return catalog.read_published(spark, schema, "booking_version_history")
+
+
+def overbooked_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of nights for which a property is promised to several bookings."""
+    history = bookings_history.booking_version_history(load_sources(spark, source_dir).bookings)
+    return bookings_history.overbooked_periods(history)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The steps from the dashboard's total revenue to what current, uncancelled bookings amount to."""
+    lay = build_layers(spark, source_dir)
+    return bookings_history.revenue_reconciliation(lay.performance, lay.silver_properties, lay.sources.bookings)
+
+
+def host_portfolio_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each host's share of a destination's listings and revenue."""
+    lay = build_layers(spark, source_dir)
+    return activity.host_portfolio_concentration(lay.silver_properties, lay.sources.bookings)
+
+
+def nearby_price_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listing's price against the nearest similar listings, whatever their destination."""
+    return nearby.nearby_price_comparison(load_sources(spark, source_dir).listings)
+
+
 # ---- learned model ----------------------------------------------------------------------
 
 

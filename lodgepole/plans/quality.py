@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from lodgepole.functions.values import is_live, normalized_status, ratio, valid_checkout
 from lodgepole.sources import schemas
-from lodgepole.sources.tables import source_path
+from lodgepole.sources.tables import stored_source
 from lodgepole.plans.sqltext import SILVER_BOOKINGS_CTE, LIVE_REVIEWS_CTE
 
 
@@ -190,7 +190,7 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rows = []
     for table, declared in schemas.SOURCES.items():
-        found_schema = spark.read.parquet(source_path(source_dir, table)).schema
+        found_schema = stored_source(spark, source_dir, table).schema
         found = {f.name.lower(): f.dataType for f in found_schema.fields}
         for field in declared.fields:
             expected = _type_text(field.dataType)

@@ -18,12 +18,13 @@ from __future__ import annotations
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgepole.operators.quality import Expectation
 from lodgepole.plans import layers, performance, prediction, quality
 from lodgepole.sources import catalog
 from lodgepole.sources.catalog import TableInfo
@@ -46,7 +47,8 @@ _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
 
-def _schema_lock(schema: str) -> threading.Lock:
+def schema_lock(schema: str) -> threading.Lock:
+    """The lock that lets one refresh or report run at a time change a schema."""
     with _LOCKS_GUARD:
         return _LOCKS.setdefault(schema.lower(), threading.Lock())
 
@@ -97,9 +99,30 @@ def table_infos(project: str, team: str) -> dict[str, TableInfo]:
     }
 
 
+def publish_layer(
+    spark: SparkSession,
+    schema: str,
+    name: str,
+    df: DataFrame,
+    expectation: Expectation | None = None,
+    project: str = "rental_analytics",
+    team: str = "data_engineering",
+) -> DataFrame:
+    """Replace one layer table of `schema` by `df`, with its comment and tags, and return it as stored.
+
+    The passed and failed counts of `expectation`, which `df` must apply, go to the expectation log.
+    """
+    with schema_lock(schema):
+        version = uuid.uuid4().hex
+        catalog.materialize(spark, df, schema, name, table_infos(project, team)[name], version)
+        if expectation is not None:
+            _log_expectation(spark, schema, version, name, expectation)
+        return catalog.read_published(spark, schema, name)
+
+
 def full_refresh(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | Mapping[str, str],
     schema: str,
     tables: Sequence[str] | None = None,
     project: str = "rental_analytics",
@@ -108,14 +131,14 @@ def full_refresh(
 ) -> DataFrame:
     """Recompute and publish the layer tables into `schema`; returns (table_name, row_count).
 
-    `tables` limits the run to some of the seven tables (their inputs must already be
+    The sources are a folder or names of catalog tables.  `tables` limits the run to some of the seven tables (their inputs must already be
     published); by default all seven are written in dependency order.
     """
     wanted = list(LAYER_TABLES if tables is None else tables)
     unknown = [t for t in wanted if t not in LAYER_TABLES]
     if unknown:
         raise ValueError(f"unknown layer tables: {unknown}")
-    with _schema_lock(schema):
+    with schema_lock(schema):
         return _run(spark, source_dir, schema, wanted, project, team, quarantine)
 
 

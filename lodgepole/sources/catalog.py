@@ -4,7 +4,8 @@ Each write goes to a new folder under the schema's location and the table is the
 at it in one catalog operation.  Readers therefore see either the previous complete
 version or the new complete one, never a half-written table, and a run that stops in the
 middle of a write leaves the previous version in place; rerunning simply writes again.
-Earlier version folders are left untouched for the operator to expire.
+Earlier version folders are left untouched for the operator to expire; the latest ones can be
+listed and read by name.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ class TableInfo:
 
 
 GENERATION = "lodgepole.generation"
+#: Table property with the versions published so far, latest first, and how many it names.
+VERSIONS = "lodgepole.versions"
+NAMED_VERSIONS = 30
 
 
 def ensure_schema(spark: SparkSession, schema: str) -> str:
@@ -102,6 +106,7 @@ def materialize(
     df.write.mode("errorifexists").parquet(path)
 
     exists = table_exists(spark, schema, name)
+    earlier = published_versions(spark, schema, name) if exists else []
     if exists and spark.catalog.getTable(fq).tableType != "EXTERNAL":
         raise ValueError(f"{fq} is a managed table not published by this library; refusing to replace it")
     if exists and _columns(spark.table(fq).schema) == _columns(df.schema):
@@ -110,6 +115,8 @@ def materialize(
         # Published tables are external, so dropping one removes only its catalog entry.
         spark.sql(f"DROP TABLE IF EXISTS {fq}")
         spark.catalog.createTable(fq, path=path, source="parquet")
+    named = ",".join([version, *(v for v in earlier if v != version)][:NAMED_VERSIONS])
+    spark.sql(f"ALTER TABLE {fq} SET TBLPROPERTIES ({_quote(VERSIONS)} = {_quote(named)})")
     spark.sql(f"REFRESH TABLE {fq}")
     if info is not None:
         annotate(spark, schema, name, info)
@@ -127,6 +134,31 @@ def read_published(spark: SparkSession, schema: str, name: str) -> DataFrame:
     return spark.table(fq)
 
 
+def published_versions(spark: SparkSession, schema: str, name: str) -> list[str]:
+    """Versions published of a table, latest first."""
+    named = table_tags(spark, schema, name, keys=[VERSIONS]).get(VERSIONS, "")
+    return [version for version in named.split(",") if version]
+
+
+def read_version(spark: SparkSession, schema: str, name: str, version: str) -> DataFrame:
+    """Read one published version of a table; it stays the same when the table is replaced."""
+    if version not in published_versions(spark, schema, name):
+        raise ValueError(f"{schema}.{name} has no version {version!r}")
+    return spark.read.parquet(f"{ensure_schema(spark, schema)}/{name}/v_{version}")
+
+
+def register_files(spark: SparkSession, schema: str, name: str, path: str) -> str:
+    """Name existing Parquet files `schema.name` in the catalog, in place of an earlier such name."""
+    ensure_schema(spark, schema)
+    fq = f"{schema}.{_check_name(name)}"
+    if table_exists(spark, schema, name):
+        if spark.catalog.getTable(fq).tableType != "EXTERNAL":
+            raise ValueError(f"{fq} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {fq}")
+    spark.catalog.createTable(fq, path=path, source="parquet")
+    return fq
+
+
 def table_tags(spark: SparkSession, schema: str, name: str, keys: list[str] | None = None) -> dict[str, str]:
     """Comment and tags stored on a table; `keys` limits the tags to those named."""
     fq = f"{_check_name(schema)}.{_check_name(name)}"

@@ -1,8 +1,13 @@
-"""Reading the four source tables with their declared schemas."""
+"""Reading the four source tables with their declared schemas.
+
+A `source` is either a folder with one Parquet file or folder per table, or a mapping from table
+names to tables of the catalog, such as {"bookings": "raw.bookings", ...}.
+"""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +47,16 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def stored_source(spark: SparkSession, source: str | Mapping[str, str], name: str) -> DataFrame:
+    """One source table as it is stored, from its folder or from the catalog."""
+    if isinstance(source, Mapping):
+        return spark.table(source[name])
+    return spark.read.parquet(source_path(source, name))
+
+
+def read_source(spark: SparkSession, source: str | Mapping[str, str], name: str) -> DataFrame:
     """Full scan of one source table, conformed to its declared schema."""
-    return conform(spark.read.parquet(source_path(source_dir, name)), name)
+    return conform(stored_source(spark, source, name), name)
 
 
 @dataclass(frozen=True)
@@ -57,8 +69,8 @@ class Sources:
     destinations: DataFrame
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """Read all four source tables from `source_dir`."""
+def load_sources(spark: SparkSession, source_dir: str | Mapping[str, str]) -> Sources:
+    """Read all four source tables from a folder or the catalog."""
     return Sources(
         bookings=read_source(spark, source_dir, "bookings"),
         listings=read_source(spark, source_dir, "listings"),
