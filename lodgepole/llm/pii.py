@@ -61,7 +61,7 @@ ENTITY = re.compile(
     | (?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}(?!\d))
     | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
     | (?P<card>(?<!\w)(?:\d{{13,19}}|\d{{4}}(?P<gap>[ -])\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,4}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})(?!\w))
-    | (?i:key|passw(?:or)?d|secret|token)["']?\s?[ \t]*[:=](?:\s?[ \t]*(?P<quote>["'])|[ \t]*)
+    | (?P<label>(?i:(?<![^\W_])(?:api)?key|passw(?:or)?d|secret|token)|(?<=[a-z])Key)["']?\s?[ \t]*[:=](?:\s?[ \t]*(?P<quote>["'])|[ \t]*)
       (?P<secret>(?(quote)[^\s"']{{8,}}(?=["'])|[^\s"']\S{{7,}}))
     | (?<!\w)(?P<title>{"|".join(TITLES)})\.?\ (?P<name>{INITIALS}{PARTICLE}{NAME_WORD}(?:\ {INITIALS}{PARTICLE}{NAME_WORD})*)
     """,
@@ -70,6 +70,8 @@ ENTITY = re.compile(
 #: Characters of which every entity has at least one; texts without them are not searched.
 HINTS = re.compile("[@+0-9\"'=:]|" + "|".join(TITLES))
 
+#: Attempts at which the surrogate of a number keeps its length.
+NUMBER_ATTEMPTS = 4
 #: Most documents with redrawn surrogates for which these are broadcast.
 BROADCAST_ROWS = 100_000
 
@@ -182,7 +184,9 @@ def titled_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
             # Punctuation after an unquoted value belongs to the text around it.
             value = value.rstrip(".,;:!?)]}>\"'")
             end = begin + len(value)
-            if not value:
+            # In prose, a noun and a colon introduce ordinary words; only passwords may look like them.
+            spoken = value.isalpha() and text[begin - 1].isspace() and not match["label"].lower().startswith("pass")
+            if not value or spoken:
                 continue
         elif kind == "name":
             gender = "f" if match["title"] in FEMALE else "m" if match["title"] in MALE else "?"
@@ -210,26 +214,35 @@ def same_classes(value: str, stream: Iterator[int]) -> str:
 
 
 def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
-    """The identity that replaces an identity of the same kind."""
+    """The identity that replaces an identity of the same kind.
+
+    Later attempts give longer ones, so that there are always enough: names, addresses and secrets
+    grow at once, numbers only after a few attempts, as their length is part of their format.
+    """
     stream = draws(key, kind, value, attempt)
+    digits = "0" * max(0, attempt - NUMBER_ATTEMPTS)
     if kind == "email":
         user, _, domain = value.partition("@")
         labels = domain.split(".")
-        return f"{same_classes(user, stream)}@{same_classes(''.join(labels[:-1]) or 'mail', stream)}.example"
+        made = same_classes(user + "x" * attempt, stream)
+        return f"{made}@{same_classes(''.join(labels[:-1]) or 'mail', stream)}.example"
+    if kind == "ip" and digits:
+        # No free address of the short kind is left; this range is set aside for examples.
+        return "2001:db8:" + ":".join(f"{next(stream) << 8 | next(stream):04x}" for _ in range(6))
     if kind == "ip":
         return ".".join(str(1 + (next(stream) << 8 | next(stream)) % 254) for _ in range(4))
     if kind == "phone":
-        return value[:1] + same_classes(value[1:], stream)
+        return value[:1] + same_classes(value[1:] + digits, stream)
     if kind == "card":
-        body = value[:1] + same_classes(value[1:-1], stream)
+        body = value[:1] + same_classes(value[1:-1] + digits, stream)
         return next(body + d for d in "0123456789" if luhn_valid(body + d))
     if kind == "name":
         gender, _, name = value.partition(" ")
         script = "cyrillic" if re.search("[Ѐ-ӿ]", name) else "latin"
-        surname = "".join(pick(stream, SYLLABLES[script]) for _ in range(4)).capitalize()
+        surname = "".join(pick(stream, SYLLABLES[script]) for _ in range(4 + attempt)).capitalize()
         given = pick(stream, GIVEN[script, gender] if gender in "fm" else GIVEN[script, "f"] + GIVEN[script, "m"])
         return f"{gender} {given} {surname}" if " " in name else f"{gender} {surname}"
-    return same_classes(value, stream)
+    return same_classes(value + "x" * attempt, stream)
 
 
 def in_format(written: str, kind: str, value: str, identity: str) -> str:
@@ -239,7 +252,7 @@ def in_format(written: str, kind: str, value: str, identity: str) -> str:
     """
     if kind in ("card", "phone"):
         digits = iter(identity)
-        return "".join(next(digits) if c.isdigit() else c for c in written)
+        return "".join(next(digits) if c.isdigit() else c for c in written) + "".join(digits)
     if kind == "name":
         (_, *given, surname), words = identity.split(" "), name_words(written)
         if words[-1] != value.rpartition(" ")[2]:

@@ -289,3 +289,23 @@ def test_subword_ids_equal_the_library(spark, docs):
     back = by_id(subword_lattice.decode(encoded, file))
     assert {i: row.text for i, row in back.items()} == {i: text.replace("▁", " ") for i, text in texts.items()}
     assert subword_lattice.encode(docs.limit(0), file).count() == 0
+
+
+def test_there_are_always_enough_surrogates(spark):
+    # Made up: more addresses, numbers and surnames than surrogates of the first length.
+    texts = [f"write to a@b.{x}{y}" for x in "abcdefg" for y in "uvwxyz"]
+    texts += ["password: ********", "password: --------!", *(f"call +1 23 {i:02d}" for i in range(0, 100, 2))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(pii.with_surrogates(docs, "test key"))
+    assert all(found[i].n_replaced == 1 and found[i].text != text for i, text in enumerate(texts))
+    assert len({row.text for row in found.values()}) == len(texts)
+
+
+def test_ordinary_words_after_a_colon_stay():
+    texts = ["Turkey: Istanbul is large", "The key: understanding people", "my monkey: wonderful123", "secret: everything counts"]
+    assert [list(pii.entities(text)) for text in texts] == [[]] * 4
+    # Made up, as are all credentials here.
+    secrets = ["api_key: abcdefgh12", "apikey=abcdefghij", "accessKey: abcd-efgh-1", "KEY = 'abcdefgh'", "password: hunterhunter"]
+    assert [value for text in secrets for *_, value in pii.entities(text)] == [
+        "abcdefgh12", "abcdefghij", "abcd-efgh-1", "abcdefgh", "hunterhunter",
+    ]
