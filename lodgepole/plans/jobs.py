@@ -8,6 +8,7 @@ computed from the ones stored before it, and `published` makes the reports from
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,6 +21,7 @@ from lodgepole.plans import (
     activity,
     bookings_history,
     current_state,
+    forecast,
     layers,
     learned,
     nearby,
@@ -467,6 +469,14 @@ def host_portfolio_concentration(spark: SparkSession, source_dir: str) -> DataFr
     return activity.host_portfolio_concentration(lay.silver_properties, lay.sources.bookings)
 
 
+def demand_forecast(
+    spark: SparkSession, source_dir: str, first_month: datetime.date = datetime.date(2025, 7, 1)
+) -> DataFrame:
+    """Forecast and actual booked nights per destination for the half-year from `first_month` on."""
+    lay = build_layers(spark, source_dir)
+    return forecast.demand_forecast(lay.silver_bookings, lay.sources.destinations, first_month)
+
+
 def nearby_price_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listing's price against the nearest similar listings, whatever their destination."""
     return nearby.nearby_price_comparison(load_sources(spark, source_dir).listings)
