@@ -9,6 +9,7 @@ order changes the work and the rule that is named, never which texts are rejecte
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,16 +104,23 @@ def text_rules(text: Column, known: dict[str, Column] | None = None) -> list[Rul
     ]
 
 
-def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000, seed: int = 7) -> list[Rule]:
+def order_rules(
+    docs: DataFrame,
+    rules: list[Rule],
+    sample_rows: int = 2000,
+    seed: int = 7,
+    prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> list[Rule]:
     """The rules by descending rejections per second, measured on about `sample_rows` rows.
 
-    Without rows to measure, the given order stays.
+    `prepare` adds to the sampled rows what the rules need beside `docs`, so only the sample is
+    computed.  Without rows to measure, the given order stays.
     """
     total = docs.select().count()
     if not total:
         return list(rules)
     share = min(1.0, sample_rows / total)
-    sample = reuse(docs.sample(fraction=share, seed=seed))
+    sample = reuse(prepare(reuse(docs.sample(fraction=share, seed=seed))))
 
     def measure(condition: Column) -> tuple[float, float]:
         """Share of rejected rows and seconds; the second run counts, as its code is compiled."""
@@ -156,20 +164,25 @@ def quality_report(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    measured = docs.select("doc_id", "text", words(text).alias("words")).select(
-        *("doc_id", "text"),
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        n_symbols(text).alias("n_symbols"),
-        n_dup_lines(text).alias("n_dup_lines"),
-        n_repeat_words(F.col("words")).alias("n_repeat_words"),
-    )
     base, rest = [], []
     for rule in text_rules(text, {name: F.col(name) for name in counts}):
         (base if rule.name in ("too_short", "repeated_passages") else rest).append(rule)
+
+    def measured(some: DataFrame) -> DataFrame:
+        split = some.select("doc_id", "text", words(text).alias("words"))
+        return split.select(
+            *("doc_id", "text"),
+            F.size("words").cast("long").alias("n_words"),
+            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            n_symbols(text).alias("n_symbols"),
+            n_dup_lines(text).alias("n_dup_lines"),
+            n_repeat_words(F.col("words")).alias("n_repeat_words"),
+        ).withColumn("base", first_rejection(base))
+
+    ordered = order_rules(docs.select("doc_id", "text"), [Rule("base", F.col("base").isNotNull()), *rest], prepare=measured)
     return (
-        cascade(measured.withColumn("base", first_rejection(base)), [Rule("base", F.col("base").isNotNull()), *rest])
-        .withColumn("rejected_by", F.coalesce("base", "rejected_by"))
+        measured(docs)
+        .withColumn("rejected_by", F.coalesce("base", first_rejection(ordered)))
         .select(
             *("doc_id", *counts),
             F.col("base").isNotNull().alias("base_failed"),

@@ -12,6 +12,7 @@ of lost or repeated attempts are never in the index and can be removed by age.
 from __future__ import annotations
 
 import functools
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -37,7 +38,7 @@ class WordMemo:
 
     A byte-level tokenizer that splits before single spaces and line ends encodes the pieces
     between them independently, so the ids equal those of the whole text.  Texts with any other
-    white space are encoded whole.
+    white space, or with a special token written out, are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -45,7 +46,8 @@ class WordMemo:
 
         self.ids: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         #: Whether an id begins a piece: byte-level tokens write a space as G-dot and a line end as C-dot.
@@ -75,7 +77,8 @@ class WordMemo:
         split, new = [], set()
         for text in texts:
             # Equal lists: every white space character is a single space or line end between two words.
-            if "\0" not in text and text.replace("\n", " ").split(" ") == text.split():
+            plain = "\0" not in text and not self.special.search(text)
+            if plain and text.replace("\n", " ").split(" ") == text.split():
                 split.append(text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0"))
                 new.update(split[-1])
             else:

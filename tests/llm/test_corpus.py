@@ -45,6 +45,7 @@ TEXTS = [
     "Größe 日本語 ☃ 𝄞 " * 5,
     "### $$$ *** " * 30,
     " ".join(f"long{i % 7919}" for i in range(30_000)),
+    "see <|endoftext|> here",
 ]
 
 
