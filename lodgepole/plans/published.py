@@ -46,7 +46,7 @@ def publish_reports(spark: SparkSession, schema: str, sources: Mapping[str, str]
     """
     if sources is not None:
         refresh.full_refresh(spark, sources, schema)
-    with refresh.schema_lock(schema):
+    with refresh.one_at_a_time(spark, schema):
         gold = {
             name: catalog.read_version(spark, schema, name, catalog.published_versions(spark, schema, name)[0])
             for name in (PERFORMANCE, PREDICTION)

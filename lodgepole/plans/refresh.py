@@ -10,7 +10,7 @@ on the way to silver are published as a quarantine table.
 
 A refresh that stops part-way leaves every table either at its previous version or at its
 new one, so rerunning the refresh needs no cleanup and ends with exactly the tables of an
-uninterrupted run.  Refreshes of one schema within a process run one at a time.
+uninterrupted run.  Refreshes of one schema run one at a time, also from different processes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from __future__ import annotations
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from lodgepole.operators.quality import Expectation
 from lodgepole.plans import layers, performance, prediction, quality
 from lodgepole.sources import catalog
 from lodgepole.sources.catalog import TableInfo
+from lodgepole.sources.lease import Lease
 from lodgepole.sources.tables import read_source
 
 LAYER_TABLES = [
@@ -47,10 +49,13 @@ _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
 
-def schema_lock(schema: str) -> threading.Lock:
-    """The lock that lets one refresh or report run at a time change a schema."""
+@contextmanager
+def one_at_a_time(spark: SparkSession, schema: str) -> Iterator[None]:
+    """Let one refresh or report run at a time change a schema, whatever process it runs in."""
     with _LOCKS_GUARD:
-        return _LOCKS.setdefault(schema.lower(), threading.Lock())
+        lock = _LOCKS.setdefault(schema.lower(), threading.Lock())
+    with lock, Lease(spark, f"{catalog.ensure_schema(spark, schema)}/_turns"):
+        yield
 
 
 def table_infos(project: str, team: str) -> dict[str, TableInfo]:
@@ -112,7 +117,7 @@ def publish_layer(
 
     The passed and failed counts of `expectation`, which `df` must apply, go to the expectation log.
     """
-    with schema_lock(schema):
+    with one_at_a_time(spark, schema):
         version = uuid.uuid4().hex
         catalog.materialize(spark, df, schema, name, table_infos(project, team)[name], version)
         if expectation is not None:
@@ -138,7 +143,7 @@ def full_refresh(
     unknown = [t for t in wanted if t not in LAYER_TABLES]
     if unknown:
         raise ValueError(f"unknown layer tables: {unknown}")
-    with schema_lock(schema):
+    with one_at_a_time(spark, schema):
         return _run(spark, source_dir, schema, wanted, project, team, quarantine)
 
 

@@ -24,17 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgepole.functions.values import nights, valid_checkout
-from lodgepole.plans import current_state, layers, prediction
+from lodgepole.plans import current_state, layers, prediction, refresh
 from lodgepole.plans.activity import utc_date
 from lodgepole.sources import catalog, schemas
 from lodgepole.sources.tables import read_source
 from lodgepole.streaming.common import checkpoint_root, data_path, run_to_end, source_stream, stream_schema
 from lodgepole.streaming.totals import PerformanceTotals, run_all, start_update
 
+
 def _resolve(source_dir: str, schema: str | None) -> str:
     return schema or stream_schema(source_dir)
 
 
+def _sink_table(spark: SparkSession, schema: str, table: str) -> DataFrame:
+    """Name a stream's sink folder in the catalog, with comment and tags, and read it by that name.
+
+    The file sink's commit log tells which files count, also when the table is read.
+    """
+    catalog.register_files(spark, schema, table, data_path(spark, schema, table))
+    catalog.annotate(spark, schema, table, refresh.table_infos("rental_analytics", "data_engineering")[table])
+    return catalog.read_published(spark, schema, table)
+
+
 def _bronze_stream(spark, source_dir, name, table, schema, max_files_per_trigger) -> DataFrame:
     schema = _resolve(source_dir, schema)
     path = data_path(spark, schema, table)
@@ -50,7 +61,7 @@ def _bronze_stream(spark, source_dir, name, table, schema, max_files_per_trigger
         .start()
     )
     run_to_end(query)
-    return spark.read.parquet(path)
+    return _sink_table(spark, schema, table)
 
 
 def stream_bronze_bookings(
@@ -97,7 +108,7 @@ def stream_silver_bookings(
         F.count_if(rule).alias("passed_rows"), F.count_if(~rule).alias("failed_rows")
     )
     run_all([rows, start_update(counts, schema, EXPECTATIONS, ["expectation"], f"{root}/{EXPECTATIONS}")])
-    return spark.read.parquet(rows_path)
+    return _sink_table(spark, schema, "silver_bookings")
 
 
 EXPECTATIONS = "silver_bookings_expectations"

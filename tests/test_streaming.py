@@ -118,3 +118,12 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         streams.stream_bronze_bookings(spark, str(tmp_path))
+
+
+def test_sink_tables_are_named_in_the_catalog(spark):
+    schema = f"t_sink_{uuid.uuid4().hex[:8]}"
+    returned = streams.stream_bronze_bookings(spark, data_dir("sf0.001"), schema=schema)
+    again = streams.stream_bronze_bookings(spark, data_dir("sf0.001"), schema=schema)
+    stored = catalog.read_published(spark, schema, "bronze_bookings")
+    assert stored.count() == returned.count() == again.count() > 0
+    assert catalog.table_tags(spark, schema, "bronze_bookings")["layer"] == "bronze"
