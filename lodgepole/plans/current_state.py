@@ -6,9 +6,9 @@ the same ordering, so a newer batch row replaces the stored one, a new key is in
 an older version arriving late never wins, a soft delete is just a newer version, and
 merging the same batch twice leaves the table unchanged.
 
-Tables are Parquet without row-level updates, so a merge publishes a new version of the
-whole table (copy-on-write) through the catalog's atomic version swap; the merge reads the
-previous version while writing the next, and readers never see a half-merged table.
+Tables are Parquet without row-level updates, so they are split into buckets by key, and a merge
+writes new versions of the buckets that the batch touches (see `lodgepole.sources.buckets`).
+Readers never see a half-merged table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgepole.operators.versions import latest_version
-from lodgepole.sources import catalog, schemas
+from lodgepole.sources import buckets, catalog, schemas
 from lodgepole.sources.tables import conform
 
 BOOKING_KEY = "booking_id"
@@ -41,12 +41,11 @@ def merged(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def upsert(spark: SparkSession, schema: str, table: str, batch: DataFrame, key: str) -> DataFrame:
     """Merge `batch` into the published table `schema.table` by `key`; returns the new table."""
-    target = catalog.read_published(spark, schema, table)
-    catalog.materialize(spark, merged(target, batch, key), schema, table)
+    buckets.merge(spark, batch, schema, table, lambda stored, new: merged(stored, new, key))
     return catalog.read_published(spark, schema, table)
 
 
-def publish_current_state(spark: SparkSession, schema: str, table: str, df: DataFrame) -> DataFrame:
-    """Publish an initial current-state table and return it as stored."""
-    catalog.materialize(spark, df, schema, table)
+def publish_current_state(spark: SparkSession, schema: str, table: str, df: DataFrame, key: str, n: int = 32) -> DataFrame:
+    """Publish an initial current-state table in `n` buckets of its `key` and return it as stored."""
+    buckets.publish(spark, df, schema, table, key, n)
     return catalog.read_published(spark, schema, table)

@@ -150,7 +150,7 @@ def test_upsert_reaches_the_current_state_and_reruns_are_no_ops(spark, kind):
     }[kind]
     early = F.coalesce(F.col("updated_at") < F.lit("2025-01-01").cast("timestamp"), F.lit(True))
     schema = fresh_schema("t_merge")
-    current_state.publish_current_state(spark, schema, "current", build(rows.where(early)))
+    current_state.publish_current_state(spark, schema, "current", build(rows.where(early)), key)
     once = current_state.upsert(spark, schema, "current", rows.where(~early), key).collect()
     twice = current_state.upsert(spark, schema, "current", rows.where(~early), key)
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, twice.collect()), key=str)
