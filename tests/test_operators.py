@@ -89,3 +89,17 @@ def test_latest_version_equals_brute_force(spark, rows):
             assert g_upd.replace(tzinfo=None) == upd.replace(tzinfo=None)
         if cre is not None:
             assert g_cre.replace(tzinfo=None) == cre.replace(tzinfo=None)
+
+
+def test_quantiles_of_a_large_group_are_sorted_in_parts(spark):
+    """One group of 40,000 distinct prices and heavy ties: right values, and no sort by group alone."""
+    prices = [round(10 + (i * 7919 % 40_000) / 100, 2) for i in range(40_000)] + [99.5] * 25_000
+    df = spark.createDataFrame([("a", p) for p in prices] + [("b", 5.0), ("b", None)], "k string, v double")
+    stats = exact_group_stats(df, ["k"], "v", QUANTILES)
+    got = {row.k: row for row in stats.collect()}
+    for name, q in QUANTILES.items():
+        assert math.isclose(got["a"][name], interpolated(prices, q), rel_tol=1e-12) and got["b"][name] == 5.0
+    assert (got["a"].rows, got["b"].rows) == (65_000, 2)
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Window [" in line and " v#" in line]
+    assert sorts and all("_part#" in line.split("], [")[1] for line in sorts)
