@@ -31,6 +31,7 @@ from lodgepole.plans import (
     quality,
     refresh,
     reports,
+    timing,
 )
 from lodgepole.functions.values import valid_checkout
 from lodgepole.sources import catalog
@@ -477,6 +478,24 @@ def demand_forecast(
     return forecast.demand_forecast(lay.silver_bookings, lay.sources.destinations, first_month)
 
 
+def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How booked nights build up before each arrival month, per destination."""
+    lay = build_layers(spark, source_dir)
+    return timing.booking_pace(bookings_history.booking_version_history(lay.sources.bookings), lay.silver_properties)
+
+
+def booking_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known about a property each time it was booked, with the rate paid."""
+    src = load_sources(spark, source_dir)
+    return timing.booking_time_features(bookings_history.booking_version_history(src.bookings), src.bookings, src.reviews)
+
+
+def seasonal_price_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve monthly prices per property that follow its destination's season."""
+    lay = build_layers(spark, source_dir)
+    return timing.seasonal_price_calendar(lay.scored, lay.silver_bookings)
+
+
 def nearby_price_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listing's price against the nearest similar listings, whatever their destination."""
     return nearby.nearby_price_comparison(load_sources(spark, source_dir).listings)
