@@ -3,6 +3,9 @@
 Listed rules name a host and a path prefix and always win.  For all other URLs, FP-growth mines
 combinations of URL tokens that mostly occur on bad pages; a URL that holds all tokens of such a
 combination is blocked.  Mined rules are matched through an index from their rarest token.
+
+Tokens found on exactly the same bad pages count as one, named by the one on the fewest pages.
+Otherwise every subset of a long URL that many bad pages share would be a combination of its own.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ LISTED = [
 MIN_PAGES = 25
 #: Share of bad pages among those with the combination, and its most tokens.
 MIN_CONFIDENCE, MAX_TOKENS = 0.7, 4
+#: Most rows of a table of tokens or rules that is sent to all executors.
+MAX_BROADCAST = 1_000_000
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -66,7 +71,7 @@ def url_tokens(url: Column) -> Column:
     )
 
 
-def holding(pages: DataFrame, rules: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def holding(pages: DataFrame, rules: DataFrame, max_rows: int = MAX_BROADCAST) -> DataFrame:
     """Pairs of a page and a rule all of whose `tokens` are in the page's `found`, with both sides' other columns.
 
     Pages and rules meet at the rule's `rarest` token only, so common tokens make no pairs.
@@ -75,6 +80,21 @@ def holding(pages: DataFrame, rules: DataFrame, max_rows: int = 1_000_000) -> Da
     return met.where(F.size(F.array_except("tokens", "found")) == 0)
 
 
+def told_apart(judged: DataFrame, min_pages: int) -> DataFrame:
+    """`page` and `items` of the bad pages, without rare tokens and with one token for those that always go together.
+
+    Sets of pages are compared by their size and two hashes over them.
+    """
+    page = F.when(F.col("bad"), F.col("page"))
+    tokens = judged.select("bad", "page", F.explode("found").alias("token")).groupBy("token").agg(
+        F.count("*").alias("pages"),
+        F.struct(F.count(page).alias("n"), F.bit_xor(F.when(F.col("bad"), F.xxhash64("page"))), F.bit_xor(F.when(F.col("bad"), F.xxhash64("page", F.lit(1))))).alias("where"),
+    )
+    kept = reuse(tokens.where(F.col("where.n") >= min_pages).groupBy("where").agg(F.min_by("token", F.struct("pages", "token")).alias("token")).select("token"))
+    found = judged.where("bad").select("page", F.explode("found").alias("token"))
+    return found.join(broadcast_if_small(kept, MAX_BROADCAST), "token").groupBy("page").agg(F.collect_list("token").alias("items"))
+
+
 def mine_rules(
     labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE, max_tokens: int = MAX_TOKENS
 ) -> DataFrame:
@@ -84,15 +104,16 @@ def mine_rules(
     combination needs `min_pages` bad pages, however many pages there are.  Combinations are mined
     from the bad pages; all labelled pages count for their confidence.
     """
-    judged = reuse(labelled.where("bad is not null").select("bad", url_tokens(F.col("url")).alias("found")))
-    bad = judged.where("bad").select(F.col("found").alias("items"))
+    judged = reuse(labelled.where("bad is not null").select("bad", url_tokens(F.col("url")).alias("found"), F.monotonically_increasing_id().alias("page")))
+    bad = reuse(told_apart(judged, min_pages).select("items"))
     # Half a page less, as the share is multiplied by the number of pages and rounded up again.
     support = min(1.0, (min_pages - 0.5) / max(bad.count(), 1))
     sets = FPGrowth(itemsCol="items", minSupport=support).fit(bad).freqItemsets.where((F.col("freq") >= min_pages) & (F.size("items") <= max_tokens))
     sets = reuse(sets.select(F.monotonically_increasing_id().alias("rule_id"), F.col("items").alias("tokens"), "freq"))
 
     each = sets.select("rule_id", F.explode("tokens").alias("token"))
-    counts = judged.select(F.explode("found").alias("token")).join(F.broadcast(each.select("token").distinct()), "token").groupBy("token").count()
+    ruling = broadcast_if_small(reuse(each.select("token").distinct()), MAX_BROADCAST)
+    counts = judged.select(F.explode("found").alias("token")).join(ruling, "token").groupBy("token").count()
     rarest = each.join(counts, "token").groupBy("rule_id").agg(F.min_by("token", F.struct("count", "token")).alias("rarest"))
     sets = reuse(sets.join(rarest, "rule_id"))
     good = holding(judged.where("not bad"), sets).groupBy("rule_id").agg(F.count("*").alias("good"))

@@ -192,6 +192,53 @@ def test_license_notices_across_lines_and_near_equal_ones(spark):
     assert found[0].score == 1.0
 
 
+def test_prose_with_the_words_of_a_notice_is_none(spark):
+    texts = ["Researchers at MIT released the data under a license of their own", "Released, in 2020, under the MIT open license"]
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert [found[i].labels for i in range(2)] == ["", "mit"]
+
+
+def longest_in_order(a: list[str], b: list[str]) -> int:
+    """Length of the longest common subsequence."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        above, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+    return row[-1]
+
+
+def test_notices_equal_a_comparison_of_every_block(spark):
+    """Templates with words swapped, lost and put in, between other words."""
+    rng = np.random.default_rng(5)
+    split = re.compile(license_scan.SEPARATORS).split
+    templates = [(label, [w for w in split(text.lower()) if w], telling) for label, text, telling in license_scan.TEMPLATES]
+    texts = []
+    for _, notice, _ in templates * 8:
+        items = [w for w in notice if rng.random() > 0.08]
+        for _ in range(rng.integers(0, 3)):
+            i, j = rng.integers(0, len(items), 2)
+            items[i], items[j] = items[j], items[i]
+        for _ in range(rng.integers(0, len(notice))):
+            items.insert(rng.integers(0, len(items) + 1), "other")
+        texts.append(" ".join(["start"] * rng.integers(0, 30) + items + ["end"] * rng.integers(0, 30)))
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    hits = 0
+    for i, text in enumerate(texts):
+        items, labels = text.split(), set(filter(None, found[i].base_labels.split(",")))
+        for label, notice, telling in templates:
+            length = 2 * len(notice)
+            for start in range(max(1, len(items) - length + 1)):
+                block = items[start : start + length]
+                enough = len(set(block) & set(notice)) >= 0.8 * len(set(notice)) and (not telling or telling in block)
+                if enough and longest_in_order(block, notice) >= 0.8 * len(notice):
+                    labels.add(label)
+                    break
+        hits += bool(labels)
+        assert found[i].labels == ",".join(sorted(labels)), text
+    assert 0 < hits < len(texts)
+
+
 def test_items_below_a_shingle_are_found_as_runs(spark):
     docs = spark.createDataFrame([(1, PROSE + " Blue whale song " + PROSE), (2, "blue song whale"), (3, "whale"), (4, PROSE)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "blue whale song"), (2, "Whale")], "item_id long, text string")
@@ -276,6 +323,17 @@ def test_support_of_mined_rules_does_not_grow_with_the_table(spark):
     assert url_filter.mine_rules(bad.limit(24)).count() == url_filter.mine_rules(bad.limit(0)).count() == 0
 
 
+def test_long_urls_shared_by_many_bad_pages(spark):
+    """24 query names on the same 25 bad pages are one token, not millions of combinations."""
+    url = "https://bad.net/?" + "&".join(f"name{chr(97 + i)}=1" for i in range(24))
+    labelled = spark.createDataFrame([(url, True)] * 25 + [("https://fine.net/?namea=1", False)] * 20 + [(None, False), (url, None)], "url string, bad boolean")
+    (rule,) = url_filter.mine_rules(labelled).collect()
+    assert rule.confidence == 1.0 and len(rule.tokens) == 1 and rule.tokens != ["query:namea"]
+    pages = spark.createDataFrame([(1, url), (2, "https://fine.net/?namea=1")], "page_id int, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labelled).collect()} == {1: "block", 2: "allow"}
+    assert url_filter.judge_urls(pages.limit(0), labelled.limit(0)).count() == 0
+
+
 def test_subword_ids_equal_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
