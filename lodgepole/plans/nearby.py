@@ -3,11 +3,14 @@
 Places are found through a grid of latitude bands, each cut into cells of about equal width, at
 several sizes.  A listing is compared within the finest cells that are sure to hold enough others,
 so crowded neighbourhoods are searched in small steps and lonely ones up to the full distance.
+Neighbours meet in one task, so only listings are shuffled and never the pairs of them.
 The grid closes at the 180th meridian and holds few cells near the poles.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,16 +20,24 @@ from lodgepole.operators.lineage import reuse
 EARTH_KM = 6371.0
 #: Cell sizes: the search distance, and then a quarter of the size before.
 LEVELS = 6
+#: Distances compared at once, which bounds the memory of a task.
+PAIRS_AT_ONCE = 1_000_000
 PLACE = ["property_type", "bedrooms", "property_latitude", "property_longitude"]
 ROW = ["property_id", *PLACE, "base_price"]
 CELL = ["property_type", "bedrooms", "level", "band", "cell"]
 
 
-def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Great-circle distance of two points in degrees (haversine formula)."""
-    half_lat, half_lon = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
-    chord = half_lat * half_lat + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half_lon * half_lon
-    return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+def distance_km(lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray) -> np.ndarray:
+    """Great-circle distance of points in degrees (haversine formula)."""
+    half_lat, half_lon = np.sin(np.radians(lat_b - lat_a) / 2), np.sin(np.radians(lon_b - lon_a) / 2)
+    chord = half_lat * half_lat + np.cos(np.radians(lat_a)) * np.cos(np.radians(lat_b)) * half_lon * half_lon
+    return 2 * EARTH_KM * np.arcsin(np.sqrt(np.minimum(chord, 1.0)))
+
+
+def on_sphere(lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The points on a globe of radius 1."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
 
 
 def band_height(level: Column, km: float) -> Column:
@@ -34,27 +45,24 @@ def band_height(level: Column, km: float) -> Column:
     return F.degrees(F.lit(km / EARTH_KM)) / F.pow(F.lit(4.0), level)
 
 
-def band_edges(band: Column, height: Column) -> tuple[Column, Column]:
-    """Distance from the equator, in degrees, of a band's nearest and farthest point."""
-    south, north = F.abs(band * height - 90), F.abs((band + 1) * height - 90)
-    crosses = (band * height < 90) & ((band + 1) * height > 90)
-    return F.when(crosses, 0.0).otherwise(F.least(south, north)), F.least(F.greatest(south, north), F.lit(90.0))
-
-
 def cells_in_band(band: Column, height: Column) -> Column:
     """Cells around the globe such that none is narrower than the band is high."""
-    return F.greatest(F.floor(360 * F.cos(F.radians(band_edges(band, height)[1])) / height), F.lit(1))
+    farthest = F.least(F.greatest(F.abs(band * height - 90), F.abs((band + 1) * height - 90)), F.lit(90.0))
+    return F.greatest(F.floor(360 * F.cos(F.radians(farthest)) / height), F.lit(1))
 
 
-def with_cells(places: DataFrame, km: float) -> DataFrame:
-    """The places once per level, with the `band` and `cell` that hold them."""
-    levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-    banded = levels.withColumn("band", F.floor((F.col("property_latitude") + 90) / band_height(F.col("level"), km)))
+def with_levels(places: DataFrame) -> DataFrame:
+    return places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+
+
+def with_cell(places: DataFrame, km: float) -> DataFrame:
+    """The places with the `band` and `cell` of their `level` that hold them."""
+    banded = places.withColumn("band", F.floor((F.col("property_latitude") + 90) / band_height(F.col("level"), km)))
     around = cells_in_band(F.col("band"), band_height(F.col("level"), km))
     return banded.withColumn("cell", F.floor((F.col("property_longitude") + 180) / 360 * around) % around)
 
 
-def with_search_cells(places: DataFrame, km: float) -> DataFrame:
+def with_cells_around(places: DataFrame, km: float) -> DataFrame:
     """The places once per cell of their `level` that lies within `radius` degrees of them."""
     lat, lon, radius = F.col("property_latitude"), F.col("property_longitude"), F.col("radius")
     height = band_height(F.col("level"), km)
@@ -84,28 +92,60 @@ def first_of_each_place(listings: DataFrame, n: int) -> DataFrame:
     return ranked.where(F.col("nth") <= n + 1).drop("nth")
 
 
-def search_radius(candidates: DataFrame, places: DataFrame, n: int, km: float) -> DataFrame:
-    """Every place with the finest `level` whose cell has more than `n` properties, and the `radius`.
+def search_level(candidates: DataFrame, places: DataFrame, n: int, km: float) -> DataFrame:
+    """Every place with the finest `level` whose cell has more than `n` properties, or else the coarsest."""
+    crowded = with_cell(with_levels(candidates), km).groupBy(*CELL).agg(F.count_distinct("property_id").alias("n")).where(F.col("n") > n)
+    found = with_cell(with_levels(places), km).join(crowded.select(*CELL), CELL).groupBy(*PLACE).agg(F.max("level").alias("level"))
+    return places.join(found, PLACE, "left").select(*PLACE, F.coalesce("level", F.lit(0)).alias("level"))
+
+
+def search_radius(km: float) -> Column:
+    """Degrees around a place of a `level` that are sure to hold its nearest others.
 
-    The radius, in degrees, spans that cell, so the `n` nearest others lie within it.  Places
-    without such a cell are searched at the coarsest level up to the full distance.
+    That is the diagonal of a cell, which is wider near the poles, and at most the full distance.
     """
-    full = F.degrees(F.lit(km / EARTH_KM))
-    crowded = with_cells(candidates, km).groupBy(*CELL).agg(F.count_distinct("property_id").alias("n")).where(F.col("n") > n)
-    height = band_height(F.col("level"), km)
-    nearest, _ = band_edges(F.col("band"), height)
-    span = height + 360 / cells_in_band(F.col("band"), height) * F.cos(F.radians(nearest))
-    found = (
-        with_cells(places, km)
-        .join(crowded.select(*CELL), CELL)
-        .groupBy(*PLACE)
-        .agg(F.max(F.struct("level", span.alias("span"))).alias("finest"))
-    )
-    return places.join(found, PLACE, "left").select(
-        *PLACE,
-        F.coalesce("finest.level", F.lit(0)).alias("level"),
-        (F.least(F.coalesce("finest.span", full), full) * (1 + 1e-9)).alias("radius"),
+    diagonal = F.when(F.abs("property_latitude") > 85, 3.2).otherwise(1.6) * band_height(F.col("level"), km)
+    return F.least(diagonal, band_height(F.lit(0), km)) * (1 + 1e-9)
+
+
+def nearest_others(wanted: pa.Table, others: pa.Table, n: int, km: float) -> pa.Table:
+    """`wanted` with the count, median price and largest distance of the `n` nearest `others`."""
+    ids, lat, lon = (wanted[c].to_numpy() for c in ("property_id", "property_latitude", "property_longitude"))
+    others = others.sort_by("other_property_latitude")
+    other_id, other_lat, other_lon, price = (
+        others[f"other_{c}"].to_numpy() for c in ("property_id", "property_latitude", "property_longitude", "base_price")
     )
+    points, other_points = on_sphere(lat, lon), on_sphere(other_lat, other_lon)
+    count, median, farthest = np.zeros(len(ids), np.int64), np.full(len(ids), np.nan), np.full(len(ids), np.nan)
+    order = np.argsort(lat)
+    reach = np.degrees(km / EARTH_KM) * (1 + 1e-9)
+    for rows in np.array_split(order, max(1, len(ids) * len(other_id) // PAIRS_AT_ONCE)):
+        if not len(rows):
+            continue
+        near = slice(*np.searchsorted(other_lat, [lat[rows[0]] - reach, lat[rows[-1]] + reach]))
+        # Straight lines through the globe are quick to compare; only the shortest are measured along it.
+        line = sum((a[rows, None] - b[None, near]) ** 2 for a, b in zip(points, other_points, strict=True))
+        line[ids[rows, None] == other_id[None, near]] = np.inf
+        if not line.size:
+            continue
+        last = np.partition(line, min(n, line.shape[1]) - 1, axis=1)[:, min(n, line.shape[1]) - 1]
+        row, other = np.nonzero((line <= (np.sqrt(last) + 1e-13)[:, None] ** 2) & np.isfinite(line))
+        other += near.start
+        far = distance_km(lat[rows[row]], lon[rows[row]], other_lat[other], other_lon[other])
+        row, other, far = (x[far <= km] for x in (row, other, far))
+        first = np.lexsort((price[other], other_id[other], far, row))
+        row, other, far = row[first], other[first], far[first]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < n
+        row, far, cost = row[kept], far[kept], price[other[kept]]
+        found, start, size = np.unique(row, return_index=True, return_counts=True)
+        cost = cost[np.lexsort((cost, row))]
+        count[rows[found]] = size
+        median[rows[found]] = (cost[start + (size - 1) // 2] + cost[start + size // 2]) / 2
+        farthest[rows[found]] = far[start + size - 1]
+    none = count == 0
+    for name, column in (("comparable_count", pa.array(count)), ("median_price", pa.array(median, mask=none)), ("farthest_km", pa.array(farthest, mask=none))):
+        wanted = wanted.append_column(name, column)
+    return wanted.select([*ROW, "comparable_count", "median_price", "farthest_km"])
 
 
 def nearby_price_comparison(listings: DataFrame, comparables: int = 10, km: float = 25.0) -> DataFrame:
@@ -117,31 +157,17 @@ def nearby_price_comparison(listings: DataFrame, comparables: int = 10, km: floa
     lat, lon = F.col("property_latitude"), F.col("property_longitude")
     rows = reuse(listings.select(*ROW).dropna().where((F.abs(lat) <= 90) & (F.abs(lon) <= 180)).distinct())
     candidates = reuse(first_of_each_place(rows, comparables))
-    searched = search_radius(candidates, rows.select(*PLACE).distinct(), comparables, km)
-    wanted = with_search_cells(rows.join(searched, PLACE), km)
-    other = with_cells(candidates, km).select(
-        *CELL,
-        F.col("property_id").alias("other_id"),
-        F.col("base_price").alias("other_price"),
-        lat.alias("other_latitude"),
-        lon.alias("other_longitude"),
-    )
-    pairs = (
-        wanted.join(other, CELL)
-        .where("other_id != property_id")
-        .withColumn("km", distance_km(lat, lon, F.col("other_latitude"), F.col("other_longitude")))
-        .where(F.col("km") <= km)
-    )
-    nearest_first = Window.partitionBy(*ROW).orderBy("km", "other_id", "other_price")
-    nearest = pairs.withColumn("nth", F.row_number().over(nearest_first)).where(F.col("nth") <= comparables)
-    compared = nearest.groupBy(*ROW).agg(
-        F.count(F.lit(1)).alias("comparable_count"),
-        F.median("other_price").alias("median_price"),
-        F.max("km").alias("farthest_km"),
-    )
-    return rows.join(compared, ROW, "left").select(
-        *ROW,
-        F.coalesce("comparable_count", F.lit(0)).cast("long").alias("comparable_count"),
-        *("median_price", "farthest_km"),
-        ratio(F.col("base_price"), F.col("median_price")).alias("price_ratio"),
-    )
+    levels = search_level(candidates, rows.select(*PLACE).distinct(), comparables, km)
+    # Places are searched together with all others in the cell of the next coarser level.
+    wanted = reuse(with_cell(rows.join(levels, PLACE).withColumn("level", F.col("level") - 1), km))
+    reaching = with_levels(candidates).withColumn("radius", search_radius(km)).withColumn("level", F.col("level") - 1)
+    others = with_cells_around(reaching, km).join(wanted.select(*CELL).distinct(), CELL, "left_semi")
+    others = others.select(*(F.col(c).alias(f"other_{c}") for c in [*CELL, "property_id", *PLACE[2:], "base_price"]))
+
+    def compare(places: pa.Table, around: pa.Table) -> pa.Table:
+        return nearest_others(places, around, comparables, km)
+
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    schema = ", ".join(f"{name} {kinds[name]}" for name in ROW) + ", comparable_count long, median_price double, farthest_km double"
+    compared = wanted.groupBy(*CELL).cogroup(others.groupBy(*(f"other_{c}" for c in CELL))).applyInArrow(compare, schema)
+    return compared.withColumn("price_ratio", ratio(F.col("base_price"), F.col("median_price")))

@@ -73,3 +73,10 @@ def test_odd_listings_equal_all_pairs(spark):
     got = jobs.nearby_price_comparison(spark, data_dir("odd")).collect()
     want = all_pairs([tuple(row[:6]) for row in got])
     assert all((row.comparable_count, row.median_price) == want[tuple(row[:6])][:2] for row in got)
+
+
+def test_pairs_of_listings_stay_in_their_task(spark):
+    compared = nearby.nearby_price_comparison(spark.createDataFrame(scattered(), SCHEMA))
+    steps = compared._jdf.queryExecution().executedPlan().toString()
+    after_comparing = steps[: steps.index("FlatMapCoGroupsInArrow")]
+    assert not any(step in after_comparing for step in ("Exchange", "Sort", "Window", "Join"))
