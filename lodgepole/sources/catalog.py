@@ -43,6 +43,8 @@ GENERATION = "lodgepole.generation"
 #: Table property with the versions published so far, latest first, and how many it names.
 VERSIONS = "lodgepole.versions"
 NAMED_VERSIONS = 30
+#: Codec of stored tables.  Every version is written whole, so size matters more than speed.
+COMPRESSION = "zstd"
 
 
 def ensure_schema(spark: SparkSession, schema: str) -> str:
@@ -103,7 +105,7 @@ def materialize(
     fq = f"{schema}.{_check_name(name)}"
     version = version or uuid.uuid4().hex
     path = f"{root}/{name}/v_{version}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
 
     exists = table_exists(spark, schema, name)
     earlier = published_versions(spark, schema, name) if exists else []

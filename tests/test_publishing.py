@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
+import glob
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import assert_frames_equal, data_dir, duck
 from pyspark.sql import functions as F
@@ -174,3 +176,11 @@ def test_publishing_never_replaces_a_managed_table(spark):
     with pytest.raises(ValueError, match="managed table"):
         catalog.materialize(spark, spark.range(5), schema, "kept")
     assert spark.table(f"{schema}.kept").count() == 3
+
+
+def test_stored_tables_are_packed_tightly(spark):
+    rows = spark.range(1000).selectExpr("id", "concat('listing ', id) AS title")
+    folder = catalog.materialize(spark, rows, "t_packed", "packed").removeprefix("file:")
+    files = [pq.ParquetFile(f) for f in glob.glob(f"{folder}/*.parquet")]
+    assert {f.metadata.row_group(0).column(1).compression for f in files} == {"ZSTD"}
+    assert catalog.read_published(spark, "t_packed", "packed").count() == 1000
