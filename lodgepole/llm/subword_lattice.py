@@ -1,27 +1,23 @@
-"""SentencePiece encoding and decoding as joins with the piece table.
+"""SentencePiece encoding and decoding through the lattice of pieces inside each word.
 
-Texts fall into words that no piece crosses.  Each distinct word is encoded once: its substrings
-of bounded length are joined to the piece table, which gives the lattice of pieces inside the
-word, and a fold over the lattice picks the segmentation.  The fold applies the merges of a BPE
+Texts fall into words that no piece crosses.  The characters of all new words of a few documents
+are joined to the piece table, one longer prefix at a time, which gives the lattice of pieces inside
+each word, and a fold over the lattice picks the segmentation.  The fold applies the merges of a BPE
 model once in rank order, so the ids equal the library's; characters without a piece become bytes.
 One pass is enough because no merge makes room for one of lower rank, which `load_pieces` checks.
 
-Documents are put together in blocks of neighbouring ids, each of which needs a word only once.
+Documents stay in the task that reads them, so neither texts nor words are shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from lodgepole.llm.text import let
+from pyspark.sql import DataFrame
 
 #: Letters, with all of the scripts beyond Latin and none of the general punctuation.
 LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u1fff\u2c00-\ud7ff\uf900-\U0010ffff"
@@ -29,8 +25,10 @@ LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u1fff\u2c00-\ud7ff\uf900-\U0010ffff"
 WORD = f"\n|[0-9]| *[{LETTERS}]+| *[^{LETTERS}0-9 \n]+| +"
 #: Longest word encoded by the fold, whose state is one bit per character boundary.
 FOLD_CHARS = 60
-#: Neighbouring document ids in a block.
-BLOCK = 4096
+#: Documents whose new words are encoded together.
+TOGETHER = 1000
+#: Words that a task remembers before it starts afresh, which bounds its memory.
+REMEMBERED = 200_000
 SPACE = "▁"
 #: Models give all longer runs of spaces one rank, so words with such a run need more than one pass.
 INDENT = "   "
@@ -46,10 +44,6 @@ class Pieces:
     rows: list[tuple[int, str, float]]
     byte_zero: int
 
-    @property
-    def longest(self) -> int:
-        return max(len(piece) for _, piece, _ in self.rows)
-
 
 def load_pieces(model_file: str) -> Pieces:
     """Read a SentencePiece BPE model with byte fallback."""
@@ -79,89 +73,111 @@ def merges_to_one(piece: str, ranks: dict[str, float]) -> bool:
     return len(cuts) == 2
 
 
-def text_words(text: Column) -> Column:
-    """The words of a text as the model sees it: one space is put before it, if it is not empty."""
-    spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE), F.lit(" ")))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(spaced, F.lit(WORD), F.lit(0)))
-
+class Prefixes:
+    """The piece table as steps from a prefix and one more character to the longer prefix.
 
-def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Every `word` with its `edges`: rank, begin, end and id of each piece found in it.
-
-    Characters without a piece have an edge without id.  Substrings are taken only up to the
-    length of the longest piece that starts with the same three characters.
-    """
-    spark = words.sparkSession
-    # Both tables are as large as the vocabulary, whatever the corpus.
-    table = F.broadcast(spark.createDataFrame(pieces.rows, "id int, piece string, rank double"))
-    reach: dict[str, int] = {}
-    for _, piece, _ in pieces.rows:
-        reach[piece[:3]] = max(reach.get(piece[:3], 2), len(piece))
-    longest = F.broadcast(spark.createDataFrame(list(reach.items()), "start string, reach int"))
-
-    rests = F.transform(F.sequence(F.lit(1), F.length("word")), lambda k: F.substring("word", k, F.lit(pieces.longest)))
-    begins = words.select("word", F.posexplode(rests).alias("begin", "rest"))
-    begins = begins.withColumn("start", F.substring("rest", 1, 3)).join(longest, "start", "left")
-    sizes = F.sequence(F.lit(1), F.least(F.coalesce("reach", F.lit(2)), F.length("rest")))
-    parts = begins.select("word", "begin", "rest", F.explode(sizes).alias("size"))
-    spans = parts.select(
-        "word", "begin", (F.col("begin") + F.col("size")).alias("end"), F.substring("rest", F.lit(1), F.col("size")).alias("piece")
-    )
-    edges = spans.join(table, "piece", "left").where("id is not null or end = begin + 1")
-    return edges.groupBy("word").agg(F.collect_list(F.struct("rank", "begin", "end", "id")).alias("edges"))
-
-
-def bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
-def merged(edges: Column, size: Column) -> Column:
-    """The boundaries left after all merges, as a bit set.
-
-    All boundaries are set at first.  Edges come by rank, then from the left; one that spans
-    exactly two symbols clears the boundary between them.
+    Prefix 0 is empty.  `ids` and `ranks` belong to the prefixes that are pieces; others have id -1.
     """
 
-    def step(cuts: Column, e: Column) -> Column:
-        outer, inner = bit(e["begin"]).bitwiseOR(bit(e["end"])), bit(e["end"]) - bit(e["begin"] + 1)
-        fits = (cuts.bitwiseAND(outer) == outer) & (F.bit_count(cuts.bitwiseAND(inner)) == 1)
-        return F.when(fits, cuts.bitwiseAND(F.bitwise_not(inner))).otherwise(cuts)
-
-    merges = F.sort_array(F.filter(edges, lambda e: e["end"] - e["begin"] > 1))
-    return F.aggregate(merges, bit(size + 1) - F.lit(1).cast("long"), step)
-
-
-def foldable(word: Column) -> Column:
+    def __init__(self, pieces: Pieces) -> None:
+        steps: dict[int, int] = {}
+        ends = {}
+        for i, piece, rank in pieces.rows:
+            at = 0
+            for char in piece:
+                at = steps.setdefault(at << 21 | ord(char), len(steps) + 1)
+            ends[at] = (i, rank)
+        self.steps = np.array(sorted(steps), np.int64)
+        self.after = np.array([steps[step] for step in self.steps.tolist()], np.int64)
+        self.ids = np.full(len(steps) + 1, -1, np.int64)
+        self.ranks = np.zeros(len(steps) + 1)
+        for at, (i, rank) in ends.items():
+            self.ids[at], self.ranks[at] = i, rank
+
+    def longer(self, prefix: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which prefixes go on with these characters, and the longer prefixes of those that do."""
+        wanted = prefix << 21 | chars
+        place = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+        found = self.steps[place] == wanted
+        return found, self.after[place[found]]
+
+
+def lattice(chars: np.ndarray, rest: np.ndarray, prefixes: Prefixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First character, length and prefix of every piece found, given the characters left in each word."""
+    start, prefix = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+    edges, size = [], 0
+    while len(start):
+        found, prefix = prefixes.longer(prefix, chars[start + size])
+        start, size = start[found], size + 1
+        whole = prefixes.ids[prefix] >= 0
+        edges.append((start[whole], np.full(whole.sum(), size), prefix[whole]))
+        more = rest[start] > size
+        start, prefix = start[more], prefix[more]
+    return tuple(np.concatenate(part) for part in zip(*edges, strict=True))
+
+
+def bit(place: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << place.astype(np.uint64)
+
+
+def merged(sizes: np.ndarray, word: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The boundaries left in each word after all merges, as a bit set.
+
+    All boundaries are set at first.  Edges come by word, by rank, then from the left; one that spans
+    exactly two symbols clears the boundary between them.  Every step takes the next edge of all words.
+    """
+    cuts = bit(sizes + 1) - np.uint64(1)
+    outer, inner = bit(begin) | bit(end), bit(end) - bit(begin + 1)
+    nth = np.arange(len(word)) - np.searchsorted(word, word)
+    order = np.argsort(nth, kind="stable")
+    for now in np.split(order, np.cumsum(np.bincount(nth))[:-1]) if len(order) else ():
+        left = cuts[word[now]]
+        fits = ((left & outer[now]) == outer[now]) & (np.bitwise_count(left & inner[now]) == 1)
+        cuts[word[now[fits]]] &= ~inner[now[fits]]
+    return cuts
+
+
+def encode_words(words: list[str], prefixes: Prefixes, byte_zero: int) -> list[bytes]:
+    """The ids of foldable words, four bytes each."""
+    text = "".join(words)
+    chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    sizes = np.array([len(word) for word in words], np.int64)
+    first = np.cumsum(sizes) - sizes
+    word_of = np.repeat(np.arange(len(words)), sizes)
+    begin_of = np.arange(len(chars)) - first[word_of]
+    start, size, prefix = lattice(chars, sizes[word_of] - begin_of, prefixes)
+
+    long = np.flatnonzero(size > 1)
+    long = long[np.lexsort((begin_of[start[long]], prefixes.ranks[prefix[long]], word_of[start[long]]))]
+    begin = begin_of[start[long]]
+    cuts = merged(sizes, word_of[start[long]], begin, begin + size[long])
+
+    # Symbols are what lies between two boundaries; those without a piece are single characters.
+    ids = np.full(len(chars), -1, np.int64)
+    left, begin = cuts[word_of[start]], begin_of[start]
+    kept = (left & (bit(begin + size + 1) - bit(begin))) == (bit(begin) | bit(begin + size))
+    ids[start[kept]] = prefixes.ids[prefix[kept]]
+    symbols = np.flatnonzero(cuts[word_of] & bit(begin_of))
+    ids, unknown = ids[symbols], ids[symbols] < 0
+    code = chars[symbols]
+    octets = np.where(unknown, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF), 1)
+    found = np.repeat(ids, octets).astype("<i4")
+    found[np.repeat(unknown, octets)] = byte_zero + np.frombuffer("".join(map(chr, code[unknown])).encode(), np.uint8).astype("<i4")
+    ends = 4 * np.cumsum(np.bincount(word_of[symbols], octets, len(words)).astype(np.int64))
+    stored = found.tobytes()
+    return [stored[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+
+def foldable(word: str) -> bool:
     """Whether a word is encoded by the fold, as all but very long and indented ones are."""
-    return (F.length(word) <= FOLD_CHARS) & ~word.startswith(INDENT)
-
-
-def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Distinct foldable words (`word`) with their `ids`."""
-    short = lattice(words, pieces)
-
-    def kept(e: Column, cuts: Column) -> Column:
-        # Of the boundaries from begin to end, only these two are left.
-        return cuts.bitwiseAND(bit(e["end"] + 1) - bit(e["begin"])) == bit(e["begin"]).bitwiseOR(bit(e["end"]))
-
-    def ids(e: Column) -> Column:
-        code = F.hex(F.encode(F.substring("word", e["begin"] + 1, F.lit(1)), "UTF-8"))
-        octets = F.transform(
-            F.sequence(F.lit(1), F.length(code), F.lit(2)),
-            lambda k: F.conv(F.substring(code, k, F.lit(2)), 16, 10).cast("int") + pieces.byte_zero,
-        )
-        return F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(octets)
-
-    path = let(merged(F.col("edges"), F.length("word")), lambda cuts: F.filter("edges", lambda e: kept(e, cuts)))
-    chosen = F.sort_array(F.transform(path, lambda e: F.struct(e["begin"].alias("begin"), ids(e).alias("ids"))))
-    return short.select("word", F.flatten(F.transform(chosen, lambda e: e["ids"])).alias("ids"))
+    return len(word) <= FOLD_CHARS and not word.startswith(INDENT)
 
 
 class Book(dict):
-    """The ids of words, as bytes.  It asks the library for those that `encode_words` leaves out."""
+    """The ids of words, as bytes.  It asks the library for those that are not `foldable`."""
 
-    def __init__(self, known: Iterable[tuple[str, bytes]], model_file: str) -> None:
-        super().__init__(known)
+    def __init__(self, model_file: str) -> None:
+        super().__init__()
         self.model_file, self.model = model_file, None
 
     def __missing__(self, word: str) -> bytes:
@@ -177,24 +193,26 @@ class Book(dict):
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """`doc_id` and the `ids` of its whole text; NULL and empty texts have none."""
     pieces = load_pieces(model_file)
-    tagged = docs.select(F.floor(F.col("doc_id") / BLOCK).alias("block"), "doc_id", "text")
-    uses = tagged.select("block", F.explode(text_words(F.col("text"))).alias("word")).where(foldable(F.col("word"))).distinct()
-    encoded = encode_words(uses.select("word").distinct(), pieces)
-    known = uses.join(encoded, "word").select(F.col("block").alias("used_in"), "word", "ids")
-
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids = words["ids"].combine_chunks()
-        flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy() - (ids.offsets[0].as_py() if len(ids) else 0)
-        stored = flat.astype("<i4").tobytes()
-        spans = map(slice, (offsets[:-1] * 4).tolist(), (offsets[1:] * 4).tolist())
-        book = Book(zip(words["word"].to_pylist(), map(stored.__getitem__, spans), strict=True), model_file)
-        split = re.compile(WORD).findall
-        found = [b"".join(map(book.__getitem__, split(" " + text.replace(SPACE, " ")))) if text else b"" for text in texts["text"].to_pylist()]
-        ends = pa.array([0, *pc.cumulative_sum(pa.array([len(x) // 4 for x in found], pa.int32())).to_pylist()], pa.int32())
-        values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(found))])
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(ends, values)})
-
-    return tagged.groupBy("block").cogroup(known.groupBy("used_in")).applyInArrow(assemble, "doc_id long, ids array<int>")
+    prefixes, byte_zero = Prefixes(pieces), pieces.byte_zero
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, book = re.compile(WORD).findall, Book(model_file)
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER):
+                some = batch.slice(at, TOGETHER)
+                # The model sees one space before a text that is not empty.
+                texts = [split(" " + text.replace(SPACE, " ")) if text else [] for text in some["text"].to_pylist()]
+                if len(book) > REMEMBERED:
+                    book.clear()
+                new = [word for word in set().union(*texts).difference(book) if foldable(word)]
+                if new:
+                    book.update(zip(new, encode_words(new, prefixes, byte_zero), strict=True))
+                found = [b"".join(map(book.__getitem__, words)) for words in texts]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
+                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
+                yield pa.record_batch([some["doc_id"], pa.ListArray.from_arrays(pa.array(ends), values)], names=["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -209,5 +227,3 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array([text[1:] for text in texts], pa.string())], names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(join, "doc_id long, text string")
-
-

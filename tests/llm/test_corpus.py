@@ -350,6 +350,13 @@ def test_subword_ids_equal_the_library(spark, docs):
     assert subword_lattice.encode(docs.limit(0), file).count() == 0
 
 
+def test_subword_encoding_shuffles_neither_texts_nor_words(spark, docs):
+    encoded = subword_lattice.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    steps = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in steps and "Exchange" not in steps.split("MapInArrow")[0]
+    assert encoded.count() == docs.count()
+
+
 def test_there_are_always_enough_surrogates(spark):
     # Made up: more addresses, numbers and surnames than surrogates of the first length.
     texts = [f"write to a@b.{x}{y}" for x in "abcdefg" for y in "uvwxyz"]
