@@ -6,6 +6,10 @@ both pairs are, and only phrases with a frequent hash are counted word by word.
 with the streams of their parts, once in the order of their first words (prefix order) and once in
 the order of their last words (suffix order): sorted streams that advance together give the counts
 of both parts, and of longer phrases around them, without a table in memory.
+
+Most of what is counted is rare, so hashes and phrases leave their tasks sorted and compressed, one
+row for each part of the range of hashes.  Equal ones meet in the same part, where they are added up.
+The number of parts follows the number of words.
 """
 
 from __future__ import annotations
@@ -24,12 +28,12 @@ from lodgepole.operators.lineage import reuse
 MIN_COUNT = 10
 TOP = 2000
 #: Texts are counted together up to this many bytes before counts leave the task.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 16_000_000
 #: Bits of the sieve that keeps phrases with a rare part from being counted (16 MB at any size of
 #: the corpus).  A phrase that slips through is counted and dropped later, so results stay exact.
 SIEVE_BITS = 27
-#: Bits of the hashes that are counted to fill a sieve; few, since most of the shuffled bytes are hashes.
-HASH_BITS = 36
+#: Phrases of about this many words of text are added up together.
+PART_WORDS = 4_000_000
 
 #: A-Z in lower case, ends of pieces as full stops, tabs as spaces.
 LETTERS = bytes.maketrans(
@@ -79,17 +83,40 @@ def passes(sieve: np.ndarray, hashed: np.ndarray) -> np.ndarray:
     return (sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def count_hashes(texts: pa.Array, length: int, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the phrases of `length` words whose two parts, one word shorter, pass the sieve."""
+def find_hashes(texts: pa.Array, length: int, sieve: np.ndarray, most: int) -> np.ndarray:
+    """Sorted short hashes of the phrases of `length` words whose two parts, one word shorter, pass the sieve.
+
+    A hash is repeated as often as it occurs, up to `most` times.
+    """
     coded = coded_words(texts)
     parts = passes(sieve, phrase_hashes(coded, length - 1)[0])
     hashed, inside = phrase_hashes(coded, length)
-    found = hashed[inside & parts[:-1] & parts[1:]] & np.uint64(2**HASH_BITS - 1)
-    return np.unique(found, return_counts=True)
+    found = np.sort(hashed[inside & parts[:-1] & parts[1:]].astype(np.uint32))
+    return np.concatenate([found[:most], found[most:][found[most:] != found[:-most]]])
+
+
+def part_of(hashed: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the range of short hashes, of `parts` equal ones, that each hash lies in."""
+    return hashed.astype(np.uint32) // np.uint32(2**32 // parts)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits, compressed with their high bytes apart from the low ones."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def count_phrases(texts: pa.Array, length: int, sieve: np.ndarray | None = None) -> tuple[list[pa.Array], np.ndarray]:
-    """The words and counts of all phrases of `length` words that pass the sieve, if there is one."""
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(decompressed(data), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+def decompressed(data: bytes) -> bytes:
+    return pa.input_stream(pa.py_buffer(data), compression="zstd").read()
+
+
+def count_phrases(
+    texts: pa.Array, length: int, sieve: np.ndarray | None = None
+) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
+    """The words, counts and hashes of all phrases of `length` words that pass the sieve, if there is one."""
     codes, words = coded = coded_words(texts)
     hashed, inside = phrase_hashes(coded, length)
     if sieve is not None:
@@ -100,7 +127,7 @@ def count_phrases(texts: pa.Array, length: int, sieve: np.ndarray | None = None)
         # Numbers of the phrases so far stay small enough to combine with one more word.
         keys = np.unique(keys, return_inverse=True)[1] * len(words) + part
     _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-    return [words.take(pa.array(part[firsts])).cast(pa.string()) for part in parts], counts
+    return [words.take(pa.array(part[firsts])).cast(pa.string()) for part in parts], counts, hashed[inside][firsts]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -108,38 +135,67 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, some in by_language(batches):
-            (words,), counts = count_phrases(some, 1)
+            (words,), counts, _ = count_phrases(some, 1)
             yield from rows_of([pa.repeat(lang, len(counts)), words, pa.array(counts, pa.int64())], ["lang", "w1", "n"])
 
     return texts.mapInArrow(count, "lang string, w1 string, n long").groupBy("lang", "w1").agg(F.sum("n").alias("n"))
 
 
-def frequent_hashes(texts: DataFrame, length: int, sieve, min_count: int) -> DataFrame:
-    """`h`, the hashes of phrases of `length` words that occur often enough in all languages together."""
+def frequent_hashes(texts: DataFrame, length: int, sieve, min_count: int, parts: int) -> DataFrame:
+    """`h`, the short hashes of phrases of `length` words that occur often enough in all languages together."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in held_back(batches):
             for some in slices(table["text"].combine_chunks(), SLICE_BYTES):
-                hashed, counts = count_hashes(some, length, sieve.value)
-                yield from rows_of([pa.array(hashed.view(np.int64)), pa.array(counts, pa.int64())], ["h", "n"])
+                found = find_hashes(some, length, sieve.value, min_count)
+                ends = np.searchsorted(part_of(found, parts), np.arange(1, parts))
+                gaps = [packed(np.diff(hashed, prepend=np.uint32(0))) for hashed in np.split(found, ends)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(gaps)], ["part", "gaps"])
+
+    def often(part: pa.Table) -> pa.Table:
+        found = [np.cumsum(unpacked(gaps), dtype=np.uint32) for gaps in part["gaps"].to_pylist()]
+        found = np.sort(np.concatenate(found))
+        last = found[min_count - 1 :]
+        return pa.table({"h": np.unique(last[last == found[: len(last)]]).astype(np.int64)})
 
-    counted = texts.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= min_count).select("h")
+    return texts.mapInArrow(find, "part int, gaps binary").groupBy("part").applyInArrow(often, "h long")
 
 
-def count_frequent(texts: DataFrame, pairs, triples, min_count: int) -> DataFrame:
+def count_frequent(texts: DataFrame, pairs, triples, min_count: int, parts: int) -> DataFrame:
     """`lang`, `w1`, `w2`, `w3` (NULL for pairs) and `n` of all frequent phrases, given their sieves."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, some in by_language(batches):
             for length, sieve in ((2, pairs), (3, triples)):
-                words, counts = count_phrases(some, length, sieve.value)
-                words += [pa.nulls(len(counts), pa.string())] * (3 - length)
-                columns = [pa.repeat(lang, len(counts)), *words, pa.array(counts, pa.int64())]
-                yield from rows_of(columns, ["lang", "w1", "w2", "w3", "n"])
-
-    counted = texts.mapInArrow(count, "lang string, w1 string, w2 string, w3 string, n long")
-    return counted.groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+                words, counts, hashed = count_phrases(some, length, sieve.value)
+                part = part_of(hashed, parts)
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(parts + 1))
+                # No word holds a space or a line end.
+                phrases = pc.binary_join_element_wise(*words, " ").take(pa.array(order))
+                lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), phrases), "\n")
+                columns = [
+                    pa.array(range(parts), pa.int32()),
+                    pa.repeat(lang, parts),
+                    pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in lines]),
+                    pa.array([packed(x) for x in np.split(counts[order].astype(np.uint32), ends[1:-1])]),
+                ]
+                some_rows = pa.RecordBatch.from_arrays(columns, ["part", "lang", "phrases", "counts"])
+                yield some_rows.filter(pa.array(np.diff(ends) > 0))
+
+    def add_up(part: pa.Table) -> pa.Table:
+        tables = []
+        for row in part.to_pylist():
+            phrases = pc.split_pattern(pa.array([decompressed(row["phrases"]).decode()]), "\n").values
+            langs = pa.repeat(pa.scalar(row["lang"], pa.string()), len(phrases))
+            tables.append(pa.table({"lang": langs, "phrase": phrases, "n": unpacked(row["counts"]).astype(np.int64)}))
+        counted = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        return counted.filter(pc.field("n_sum") >= min_count).select(["lang", "phrase", "n_sum"])
+
+    counted = texts.mapInArrow(count, "part int, lang string, phrases binary, counts binary")
+    counted = counted.groupBy("part").applyInArrow(add_up, "lang string, phrase string, n_sum long")
+    words = F.split("phrase", " ")
+    return counted.select("lang", *(F.get(words, F.lit(k)).alias(f"w{k + 1}") for k in range(3)), F.col("n_sum").alias("n"))
 
 
 def rows_of(columns: list[pa.Array], names: list[str], size: int = 100_000) -> Iterator[pa.RecordBatch]:
@@ -215,11 +271,12 @@ def mine_phrases(
     )
     words = reuse(count_words(texts))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    parts = 2 ** max(4, ((words.agg(F.sum("n")).first()[0] or 0) // PART_WORDS).bit_length())
     words = words.where(F.col("n") >= min_count)
     sieve = make_sieve(spark, words.select(F.xxhash64("w1").alias("h")))
-    pairs = make_sieve(spark, frequent_hashes(texts, 2, sieve, min_count))
-    triples = make_sieve(spark, frequent_hashes(texts, 3, pairs, min_count))
-    frequent = reuse(count_frequent(texts, pairs, triples, min_count))
+    pairs = make_sieve(spark, frequent_hashes(texts, 2, sieve, min_count, parts))
+    triples = make_sieve(spark, frequent_hashes(texts, 3, pairs, min_count, parts))
+    frequent = reuse(count_frequent(texts, pairs, triples, min_count, parts))
     return ranked_phrases(
         words, frequent.where("w3 is null").drop("w3"), frequent.where("w3 is not null"), totals, top, absorbed_percent
     )

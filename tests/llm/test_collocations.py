@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -63,3 +64,21 @@ def test_nothing_frequent(spark):
     docs = spark.createDataFrame(TEXTS, "lang string, text string")
     assert collocations.mine_phrases(docs.limit(0)).count() == 0
     assert collocations.mine_phrases(docs.where("lang = 'de'")).count() == 0
+
+
+def shuffled_bytes(spark) -> int:
+    """Bytes that all stages of the session so far have written for a shuffle."""
+    context = spark.sparkContext
+    jvm = context._jvm
+    quantiles = context._gateway.new_array(jvm.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(None, False, False, quantiles, jvm.java.util.ArrayList())
+    return sum(stages.apply(i).shuffleWriteBytes() for i in range(stages.size()))
+
+
+def test_rare_phrases_of_frequent_words_shuffle_less_than_their_text(spark):
+    chance = random.Random(5)
+    texts = [" ".join(f"w{chance.randrange(3000)}" for _ in range(5000)) for _ in range(80)]
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").coalesce(2)
+    before = shuffled_bytes(spark)
+    collocations.mine_phrases(docs).collect()
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, texts))
