@@ -12,13 +12,16 @@ of lost or repeated attempts are never in the index and can be removed by age.
 from __future__ import annotations
 
 import functools
-import re
+import itertools
+import json
+import string
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,16 +32,36 @@ SEQUENCE = 2048
 BATCH = 512
 #: Words whose ids a worker remembers, about 150 MB.
 MEMO = 1_000_000
+#: Characters of the longest remembered word.
+LONGEST = 64
+#: Bytes of the documents encoded at a time.
+SLICE = 8_000_000
 
 INDEX = "doc_id long, part int, file string, offset long, n_tokens long"
 
 
+def flags(*groups: Iterable[int]) -> np.ndarray:
+    """For every byte the number of the group that holds it as a bit: 1, 2, and so on."""
+    found = np.zeros(256, np.uint8)
+    for bit, group in enumerate(groups):
+        found[list(group)] |= 1 << bit
+    return found
+
+
+LETTERS = string.ascii_letters.encode()
+#: First and second byte of a pair that is cut: before a white space ahead of another character, and
+#: between a letter and another ASCII character.  Left out are lead bytes that white space can have.
+FIRST = flags(b"\t\n\v\f\r ", LETTERS)
+SECOND = flags({*range(33, 256)} - {0xC2, 0xE1, 0xE2, 0xE3}, {*range(128)} - {*LETTERS})
+
+
 class WordMemo:
     """Encodes texts with one tokenizer, remembering the ids of words.
 
-    A byte-level tokenizer that splits before single spaces and line ends encodes the pieces
-    between them independently, so the ids equal those of the whole text.  Texts with any other
-    white space, or with a special token written out, are encoded whole.
+    The byte-level splitting rule always begins a token at the last white space before other
+    characters and behind a run of letters.  Texts are cut at such places, and every distinct piece
+    is encoded once, so the ids equal those of the whole text.  Texts with a special token written
+    out stay whole, and so do all texts if the tokenizer splits by another rule.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -46,50 +69,80 @@ class WordMemo:
 
         self.ids: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content for token in special]
+        rules = json.loads(self.tokenizer.to_str())
+        split = rules["pre_tokenizer"] or {}
+        byte_level = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        spaced = any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in special)
+        self.cuts = byte_level and rules["normalizer"] is None and not spaced
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
-        #: Whether an id begins a piece: byte-level tokens write a space as G-dot and a line end as C-dot.
+        #: Whether the text of an id begins with a space, which byte-level tokens write as G-dot.
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.begins[[i for token, i in vocabulary.items() if token[0] in "\u0120\u010a"]] = True
-
-    def whole(self, text: str) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, self.dtype)
-
-    def learn(self, pieces: list[str]) -> None:
-        """Encode pieces that start with white space together and cut the ids where one begins."""
-        for k in range(0, len(pieces), 1000):
-            some = pieces[k : k + 1000]
-            ids = self.whole("".join(some))
-            cuts = (np.flatnonzero(self.begins[ids]) * self.dtype.itemsize).tolist()
-            if len(cuts) == len(some):
-                stored = ids.tobytes()
-                self.ids.update(zip(some, map(stored.__getitem__, map(slice, cuts, [*cuts[1:], len(stored)])), strict=True))
-            else:
-                self.ids.update((piece, self.whole(piece).tobytes()) for piece in some)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as bytes of `dtype`."""
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def cut(self, texts: pa.LargeStringArray, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Where the pieces of the texts begin in their joint bytes, and the end of the last one."""
+        whole = np.full(len(texts), not self.cuts)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        pairs = FIRST[data[:-1]] & SECOND[data[1:]]
+        starts = np.unique(offsets)
+        pairs[starts[1:-1] - 1] = 0
+        begins = np.zeros(len(data) + 1, bool)
+        begins[:-2] = pairs == 1
+        begins[1:-1] |= pairs == 2
+        for i in np.flatnonzero(whole):
+            begins[offsets[i] : offsets[i + 1]] = False
+        begins[starts] = True
+        return np.flatnonzero(begins)
+
+    def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """New pieces with their ids, encoded many at a time."""
+        # Pieces whose only white space is a space at the start need no marks between them.
+        joint = [piece for piece in pieces if self.cuts and piece[0] == " " and piece.split() == [piece[1:]]]
+        for some in itertools.batched(joint, 200):
+            (encoded,) = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)
+            ids = np.array(encoded.ids, self.dtype)
+            yield from zip(some, self.parts(ids, np.flatnonzero(self.begins[ids])), strict=True)
+        for some in itertools.batched(set(pieces).difference(joint), 200):
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            starts = np.searchsorted(encoded.word_ids, np.arange(len(some)))
+            yield from zip(some, self.parts(np.array(encoded.ids, self.dtype), starts), strict=True)
+
+    def parts(self, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        stored, at = ids.tobytes(), (starts * self.dtype.itemsize).tolist()
+        return [stored[start:end] for start, end in itertools.pairwise([*at, len(stored)])]
+
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of every piece; new ones are remembered if they are short."""
         if len(self.ids) > MEMO:
-            self.ids.clear()
-        split, new = [], set()
-        for text in texts:
-            # Equal lists: every white space character is a single space or line end between two words.
-            plain = "\0" not in text and not self.special.search(text)
-            if plain and text.replace("\n", " ").split(" ") == text.split():
-                split.append(text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0"))
-                new.update(split[-1])
-            else:
-                split.append(None)
-        new = new.difference(self.ids)
-        self.learn([piece for piece in new if piece[0] in " \n"])
-        self.ids.update((piece, self.whole(piece).tobytes()) for piece in new if piece[0] not in " \n")
-        return [
-            self.whole(text).tobytes() if pieces is None else b"".join(map(self.ids.__getitem__, pieces))
-            for text, pieces in zip(texts, split, strict=True)
-        ]
+            # Words met first are the frequent ones.
+            self.ids = dict(itertools.islice(self.ids.items(), MEMO // 2))
+        found = list(map(self.ids.get, pieces))
+        new = dict(self.learn([piece for piece, ids in zip(pieces, found, strict=True) if ids is None]))
+        self.ids.update((piece, ids) for piece, ids in new.items() if len(piece) <= LONGEST)
+        return [new[piece] if ids is None else ids for piece, ids in zip(pieces, found, strict=True)]
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """The ids of every text as bytes of `dtype`; none for NULL."""
+        texts = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        offsets = np.frombuffer(texts.buffers()[1], "<i8")[texts.offset :][: len(texts) + 1]
+        if len(texts) == 0 or offsets[0] == offsets[-1]:
+            return [b""] * len(texts)
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        begins = self.cut(texts, offsets, data)
+        pieces = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), pa.py_buffer(data))
+        pieces = pieces.dictionary_encode()
+        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self.look_up(words), pa.large_binary()).take(pieces.indices)
+        ends = np.frombuffer(ids.buffers()[1], "<i8")[np.searchsorted(begins, offsets)].tolist()
+        stored = memoryview(ids.buffers()[2] or b"")
+        return [bytes(stored[start:end]) for start, end in itertools.pairwise(ends)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -163,10 +216,11 @@ def write_token_files(
             if memo is None:
                 memo, path = word_memo(tokenizer_file), f"{folder}/ids/{part:06}-{uuid.uuid4().hex}.arrow"
                 out, end = SequenceFile(path, memo.dtype, length), np.array([end_id], memo.dtype).tobytes()
-            for k in range(0, len(batch), 256):
-                some = batch.slice(k, 256)
+            step = 1 + len(batch) * SLICE // (batch.nbytes + SLICE)
+            for k in range(0, len(batch), step):
+                some = batch.slice(k, step)
                 offsets, sizes = [], []
-                for ids in memo.encode([text or "" for text in some["text"].to_pylist()]):
+                for ids in memo.encode(some["text"]):
                     offsets.append(out.total)
                     out.add(ids)
                     out.add(end)

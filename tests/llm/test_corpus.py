@@ -6,7 +6,9 @@ those the operators use themselves.
 
 from __future__ import annotations
 
+import json
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -131,6 +133,32 @@ def test_word_memo_equals_the_tokenizer_on_any_white_space():
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_word_memo_equals_the_tokenizer_on_mixed_characters(tmp_path):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file) as source:
+        rules = json.load(source)
+    rules["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "prefixed.json").write_text(json.dumps(rules))
+    # Made up: characters whose order decides where tokens begin.
+    some = [*" \n\t\r\v\f\0\x1c\x85\u00a0\u2003\u2028\u3000aB1.'é日。“", "  ", "'s", "it", "\u0301", "<|endoftext|>"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(some, k=draw.randrange(12))) for _ in range(5000)]
+    for path in (file, str(tmp_path / "prefixed.json")):
+        tokenizer, memo = Tokenizer.from_file(path), token_files.WordMemo(path)
+        for k in range(0, len(texts), 500):
+            found = [np.frombuffer(ids, memo.dtype).tolist() for ids in memo.encode(texts[k : k + 500])]
+            assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts[k : k + 500]]
+
+
+def test_known_words_are_not_encoded_again():
+    memo = token_files.WordMemo(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    memo.encode(["One two three, four.\n\nOne"])
+    memo.tokenizer = None
+    assert len(memo.encode(["One four, two.\n\nOne three two", "One two"])) == 2
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     found = by_id(simhash.near_duplicates(docs))
     prints = []
