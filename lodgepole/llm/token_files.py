@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 SEQUENCE = 2048
 #: Sequences in one record batch of a file.
 BATCH = 512
-#: Words whose ids a worker remembers, about 150 MB.
-MEMO = 1_000_000
+#: Words whose ids a worker remembers, about 60 MB.
+MEMO = 400_000
 #: Characters of the longest remembered word.
 LONGEST = 64
 #: Bytes of the documents encoded at a time.
-SLICE = 8_000_000
+SLICE = 2_000_000
 
 INDEX = "doc_id long, part int, file string, offset long, n_tokens long"
 
